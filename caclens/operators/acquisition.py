@@ -9,7 +9,7 @@ Channel values are compared exactly as delivered.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from caclens.functions import count_flag, ratio, safe_divide, week_start
@@ -157,3 +157,60 @@ def spend_reconciliation(signups: DataFrame, spend: DataFrame) -> DataFrame:
         F.coalesce(sums["unmatched"], zero).cast("decimal(22,2)").alias("unmatched_spend_usd"),
     )
     return out.withColumn("unmatched_share", ratio("unmatched_spend_usd", "total_spend_usd", 4))
+
+
+def cac_rolling_4w(signups: DataFrame, spend: DataFrame, weeks: int = 4) -> DataFrame:
+    """Trailing four-week cost per signup per channel, at each week with signups.
+
+    Both sides are reduced to (channel, week) first; the window then runs
+    over at most one row per channel and week.
+    """
+    s = (signups.where(F.col("referral_source").isNotNull() & F.col("signup_date").isNotNull())
+         .groupBy(F.col("referral_source").alias("channel"), week_start("signup_date").alias("week"))
+         .agg(F.count(F.lit(1)).alias("n")))
+    p = (spend.where(F.col("channel").isNotNull() & F.col("spend_date").isNotNull())
+         .groupBy("channel", week_start("spend_date").alias("week"))
+         .agg(F.sum("spend_usd").alias("amount")))
+    both = s.join(p, ["channel", "week"], "full_outer")
+    span = 7 * (weeks - 1)
+    w = (Window.partitionBy("channel").orderBy(F.unix_date("week"))
+         .rangeBetween(-span, 0))
+    rolled = both.select(
+        "channel", "week", "n",
+        F.sum("n").over(w).cast("bigint").alias("signups_4w"),
+        F.sum("amount").over(w).cast("decimal(22,2)").alias("spend_4w"),
+    )
+    return rolled.where(F.col("n").isNotNull()).select(
+        "channel", F.col("week").alias("signup_week"), "signups_4w", "spend_4w",
+        ratio("spend_4w", "signups_4w", 2).alias("rolling_cac"),
+    )
+
+
+def cac_week_over_week(cac_weekly: DataFrame) -> DataFrame:
+    """Change of weekly cost per signup against the same channel's previous calendar week."""
+    rows = cac_weekly.where(F.col("channel").isNotNull() & F.col("signup_week").isNotNull())
+    w = Window.partitionBy("channel").orderBy("signup_week")
+    prev_week = F.lag("signup_week").over(w)
+    prev_cac = F.when(F.datediff(F.col("signup_week"), prev_week) == 7, F.lag("cac_all").over(w))
+    out = rows.select("channel", "signup_week", "cac_all", prev_cac.alias("prev_cac_all"))
+    return out.withColumn(
+        "change_pct", ratio(F.col("cac_all") - F.col("prev_cac_all"), F.col("prev_cac_all"), 4))
+
+
+def cac_rank_by_metric(summary: DataFrame) -> DataFrame:
+    """Rank of each channel by raw, insurance-adjusted and mission-adjusted cost."""
+    # One row per channel spelling: a small table, ranked in one window partition.
+    def rank_of(metric: str) -> F.Column:
+        w = Window.orderBy(F.asc_nulls_last(metric))
+        return F.when(F.col(metric).isNotNull(), F.rank().over(w)).cast("int")
+
+    ranked = summary.select("channel", rank_of("cac_raw").alias("rank_raw"),
+                            rank_of("cac_insurance_adjusted").alias("rank_insurance"),
+                            rank_of("cac_mission_adjusted").alias("rank_mission"))
+    return ranked.withColumn("rank_shift", (F.col("rank_raw") - F.col("rank_mission")).cast("int"))
+
+
+def spend_by_campaign_weekly(spend: DataFrame) -> DataFrame:
+    """Spend lines and exact spend per campaign and week."""
+    return (spend.groupBy("campaign", week_start("spend_date").alias("spend_week"))
+            .agg(F.count(F.lit(1)).alias("n_lines"), F.sum("spend_usd").alias("total_spend_usd")))

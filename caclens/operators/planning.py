@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from caclens.functions import md5_uniform, ratio, week_start
@@ -101,3 +101,79 @@ def budget_vs_actual(budgets: DataFrame, spend: DataFrame) -> DataFrame:
         "*",
         (F.col("actual_usd") - F.col("planned_usd")).cast("decimal(23,2)").alias("variance_usd"),
     ).withColumn("variance_pct", ratio("variance_usd", "planned_usd", 4))
+
+
+# Assumed elasticity of mission signups to spend: signups grow with spend ** 0.5.
+RESPONSE_ELASTICITY = 0.5
+
+
+def channel_response(current_signups: DataFrame, spend: DataFrame) -> DataFrame:
+    """Per clean channel: weekly spend and weekly mission signups, and the response scale.
+
+    Mission signups are providers who accept insurance and are retained.
+    With signups = a * spend ** e, the scale a is mission signups per week
+    over (average weekly spend) ** e.
+    """
+    from caclens.functions import clean_channel
+
+    s = (current_signups.select(clean_channel("referral_source").alias("channel"),
+                                week_start("signup_date").alias("week"), "insurance_accepted", "active_6m")
+         .where(F.col("channel").isNotNull() & F.col("week").isNotNull())
+         .groupBy("channel").agg(
+             F.count_if(F.col("insurance_accepted") & F.col("active_6m")).alias("mission_signups"),
+             F.countDistinct("week").alias("signup_weeks")))
+    p = (spend.select(clean_channel("channel").alias("channel"), week_start("spend_date").alias("week"),
+                      "spend_usd")
+         .where(F.col("channel").isNotNull() & F.col("week").isNotNull() & F.col("spend_usd").isNotNull())
+         .groupBy("channel").agg(F.sum("spend_usd").alias("spend"), F.countDistinct("week").alias("spend_weeks")))
+    j = s.join(p, "channel", "inner").where((F.col("spend") > 0) & (F.col("mission_signups") > 0))
+    weekly_spend = F.col("spend").cast("double") / F.col("spend_weeks")
+    weekly_mission = F.col("mission_signups").cast("double") / F.col("signup_weeks")
+    return j.select("channel", weekly_spend.alias("weekly_spend"), weekly_mission.alias("weekly_mission"),
+                    (weekly_mission / F.pow(weekly_spend, F.lit(RESPONSE_ELASTICITY))).alias("scale"))
+
+
+def budget_reallocation(current_signups: DataFrame, spend: DataFrame, budgets: DataFrame,
+                        max_iterations: int = 200, tolerance: float = 0.005) -> DataFrame:
+    """Move a fixed weekly budget between channels to lower the mission-adjusted cost.
+
+    Starting from the planned budgets, each round shifts budget towards the
+    channels whose next dollar buys the most mission signups (a
+    multiplicative update on the marginal returns) and stops when no
+    channel's allocation moves by more than ``tolerance`` dollars.  The
+    state is one row per channel; each round's result is checkpointed to
+    the cluster's checkpoint folder, which cuts the lineage of the loop.
+    """
+    from caclens.session import checkpoint_root
+
+    spark = budgets.sparkSession
+    checkpoint_root(spark)
+    e = RESPONSE_ELASTICITY
+    planned = budgets.groupBy("channel").agg(F.sum("weekly_budget").cast("double").alias("planned_weekly"))
+    resp = channel_response(current_signups, spend)
+    state = resp.join(planned, "channel", "inner").withColumn("alloc", F.col("planned_weekly"))
+    total = state.agg(F.sum("alloc")).scalar()
+    everything = Window.partitionBy()
+    iterations = 0
+    state = state.checkpoint()
+    for iterations in range(1, max_iterations + 1):
+        marginal = F.col("scale") * F.lit(e) * F.pow(F.col("alloc"), F.lit(e - 1.0))
+        weight = F.col("alloc") * marginal
+        nxt = state.withColumn("new_alloc", total * weight / F.sum(weight).over(everything))
+        nxt = nxt.withColumn("moved", F.abs(F.col("new_alloc") - F.col("alloc"))).checkpoint()
+        moved = nxt.agg(F.max("moved")).first()[0]
+        state = nxt.drop("alloc", "moved").withColumnRenamed("new_alloc", "alloc")
+        if moved is None or moved < tolerance:
+            break
+    mission_now = F.col("scale") * F.pow(F.col("planned_weekly"), F.lit(e))
+    mission_new = F.col("scale") * F.pow(F.col("alloc"), F.lit(e))
+    return state.select(
+        "channel",
+        F.round("planned_weekly", 2).alias("planned_weekly_usd"),
+        F.round("alloc", 2).alias("proposed_weekly_usd"),
+        F.round(mission_now, 4).alias("mission_signups_planned"),
+        F.round(mission_new, 4).alias("mission_signups_proposed"),
+        F.round(F.col("planned_weekly") / mission_now, 2).alias("cac_mission_planned"),
+        F.round(F.col("alloc") / mission_new, 2).alias("cac_mission_proposed"),
+        F.lit(iterations).alias("iterations"),
+    )

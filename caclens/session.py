@@ -59,10 +59,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     survive the loss of an executor, so none is invented here.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set on this session")
-    spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+    if root:
+        spark.sparkContext.setCheckpointDir(root)
+        return root.rstrip("/")
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
+    raise RuntimeError("spark.checkpoint.dir is not set on this session")
 
 
 def new_run_id() -> str:

@@ -29,6 +29,7 @@ _COMMIT_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType(), False),
     T.StructField("version", T.StringType(), False),
     T.StructField("committed_at", T.TimestampType(), False),
+    T.StructField("watermark", T.TimestampType(), True),
 ])
 
 
@@ -52,10 +53,18 @@ class TableStore:
         writer.parquet(self.path(name, version))
         return version
 
-    def commit(self, versions: dict[str, str]) -> None:
-        """Make the staged snapshots current, all in one append."""
+    def commit(self, versions: dict[str, str], watermark=None) -> None:
+        """Make the staged snapshots current, all in one append.
+
+        ``watermark`` optionally records how far the input was processed,
+        for jobs that resume from where the last commit stopped.
+        """
         now = datetime.now(timezone.utc)
-        rows = [(name, version, now) for name, version in sorted(versions.items())]
+        if isinstance(watermark, str):
+            watermark = datetime.fromisoformat(watermark)
+        if watermark is not None and watermark.tzinfo is None:
+            watermark = watermark.replace(tzinfo=timezone.utc)
+        rows = [(name, version, now, watermark) for name, version in sorted(versions.items())]
         (self.spark.createDataFrame(rows, _COMMIT_SCHEMA)
          .coalesce(1).write.mode("append").parquet(self._commit_log()))
 
@@ -65,14 +74,34 @@ class TableStore:
         self.commit({name: version})
         return self.spark.read.parquet(self.path(name, version))
 
-    def current_version(self, name: str) -> str | None:
+    def _log(self, name: str) -> DataFrame | None:
         try:
             log = self.spark.read.schema(_COMMIT_SCHEMA).parquet(self._commit_log())
         except AnalysisException:
             return None
-        row = log.where(F.col("table_name") == name).agg(F.max("version").alias("v")).first()
+        return log.where(F.col("table_name") == name)
+
+    def current_version(self, name: str) -> str | None:
+        log = self._log(name)
+        if log is None:
+            return None
+        row = log.agg(F.max("version").alias("v")).first()
         return row["v"] if row else None
 
+    def committed_versions(self, name: str) -> list[str]:
+        """Every committed part of an append-only table, oldest first."""
+        log = self._log(name)
+        if log is None:
+            return []
+        return sorted(r["version"] for r in log.select("version").distinct().collect())
+
+    def last_watermark(self, name: str):
+        """The greatest processing bound committed for a table, or None."""
+        log = self._log(name)
+        if log is None:
+            return None
+        return log.agg(F.max("watermark")).first()[0]
+
     def exists(self, name: str) -> bool:
         return self.current_version(name) is not None
 

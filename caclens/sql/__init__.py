@@ -1,0 +1 @@
+"""DuckDB SQL stating what each deterministic query returns, used to test the Spark plans."""

@@ -1,0 +1,3 @@
+"""DuckDB SQL for the queries, over views named after the landing tables."""
+
+ORACLE_SQL: dict[str, str] = {}

@@ -1,0 +1,38 @@
+"""Per-micro-batch state tables for ``foreachBatch`` jobs.
+
+State is stored as Parquet partitioned by ``batch_id``.  Batch N reads the
+partitions below N and writes partition N with dynamic partition
+overwrite, which makes a replay of batch N idempotent.
+"""
+
+from __future__ import annotations
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+class BatchState:
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def path(self, name: str) -> str:
+        return f"{self.root}/{name}"
+
+    def write(self, df: DataFrame, name: str, batch_id: int) -> None:
+        (df.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch_id").parquet(self.path(name)))
+
+    def read(self, name: str, schema: T.StructType, before: int | None = None) -> DataFrame:
+        """Rows of all batches, or of the batches before ``before``."""
+        full = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
+        try:
+            df = self.spark.read.schema(full).parquet(self.path(name))
+        except AnalysisException:
+            return self.spark.createDataFrame([], schema)
+        if before is not None:
+            df = df.where(F.col("batch_id") < F.lit(int(before)))
+        return df.drop("batch_id")
