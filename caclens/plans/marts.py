@@ -164,3 +164,166 @@ def contacts_with_channel(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def cohort_assign(spark: SparkSession, source_dir: str) -> DataFrame:
     return cohorts.cohort_assign(_signups(spark, source_dir))
+
+
+# ---------------------------------------------------------------------------
+# DuckDB statements of what the jobs above return, over views named after the
+# landing tables.  Ratios are quotients of doubles, scaled, rounded half away
+# from zero and scaled back; weeks start on Monday.
+
+STAGE_SIGNUPS_SQL = """
+SELECT therapist_id, signup_date, referral_source, state, insurance_accepted, active_6m
+FROM therapist_signups
+"""
+
+STAGE_SESSIONS_SQL = """
+SELECT session_id, therapist_id, session_date, channel, page_views FROM directory_sessions
+"""
+
+STAGE_CONTACTS_SQL = """
+SELECT request_id, therapist_id, session_id, request_date, converted FROM contact_requests
+"""
+
+STAGE_SPEND_SQL = """
+SELECT spend_id, channel, spend_date, spend_usd, campaign FROM marketing_spend
+"""
+
+FUNNEL_EVENTS_SQL = """
+SELECT s.session_id, s.therapist_id, s.session_date, s.channel, s.page_views,
+       c.request_id, c.request_date, c.converted, c.request_id IS NOT NULL AS has_contact_request
+FROM directory_sessions s LEFT JOIN contact_requests c ON s.session_id = c.session_id
+"""
+
+CAC_BY_CHANNEL_SQL = """
+WITH spend AS (
+  SELECT channel, CAST(date_trunc('week', spend_date) AS DATE) AS spend_week,
+         CAST(sum(spend_usd) AS DECIMAL(22,2)) AS total_spend_usd
+  FROM marketing_spend GROUP BY 1, 2),
+signups AS (
+  SELECT referral_source AS channel, CAST(date_trunc('week', signup_date) AS DATE) AS signup_week,
+         count(*) AS therapists_acquired,
+         CAST(sum(CASE WHEN insurance_accepted THEN 1 ELSE 0 END) AS BIGINT) AS insurance_accepting_signups,
+         CAST(sum(CASE WHEN active_6m THEN 1 ELSE 0 END) AS BIGINT) AS retained_6m_signups
+  FROM therapist_signups GROUP BY 1, 2)
+SELECT s.channel, s.signup_week, p.total_spend_usd, s.therapists_acquired,
+       s.insurance_accepting_signups, s.retained_6m_signups,
+       round(CAST(p.total_spend_usd AS DOUBLE) / nullif(CAST(s.therapists_acquired AS DOUBLE), 0) * 100) / 100 AS cac_all,
+       round(CAST(p.total_spend_usd AS DOUBLE) / nullif(CAST(s.insurance_accepting_signups AS DOUBLE), 0) * 100) / 100 AS cac_insurance_accepting,
+       round(CAST(p.total_spend_usd AS DOUBLE) / nullif(CAST(s.retained_6m_signups AS DOUBLE), 0) * 100) / 100 AS cac_retained_6m,
+       round(CAST(s.insurance_accepting_signups AS DOUBLE) / nullif(CAST(s.therapists_acquired AS DOUBLE), 0) * 10000) / 10000 AS insurance_acceptance_rate,
+       round(CAST(s.retained_6m_signups AS DOUBLE) / nullif(CAST(s.therapists_acquired AS DOUBLE), 0) * 10000) / 10000 AS retention_rate_6m
+FROM signups s LEFT JOIN spend p ON s.channel = p.channel AND s.signup_week = p.spend_week
+ORDER BY s.channel NULLS LAST, s.signup_week NULLS LAST
+"""
+
+FUNNEL_CONVERSION_SQL = """
+WITH ses AS (
+  SELECT channel, CAST(date_trunc('week', session_date) AS DATE) AS session_week, count(*) AS total_sessions
+  FROM directory_sessions GROUP BY 1, 2),
+con AS (
+  SELECT s.channel, CAST(date_trunc('week', c.request_date) AS DATE) AS request_week,
+         count(*) AS contact_requests, CAST(sum(CASE WHEN c.converted THEN 1 ELSE 0 END) AS BIGINT) AS booked_sessions
+  FROM contact_requests c JOIN directory_sessions s ON c.session_id = s.session_id GROUP BY 1, 2),
+j AS (
+  SELECT ses.channel, ses.session_week, ses.total_sessions,
+         coalesce(con.contact_requests, 0) AS contact_requests, coalesce(con.booked_sessions, 0) AS booked_sessions
+  FROM ses LEFT JOIN con ON ses.channel = con.channel AND ses.session_week = con.request_week)
+SELECT channel, session_week, total_sessions, contact_requests, booked_sessions,
+       round(CAST(contact_requests AS DOUBLE) / nullif(CAST(total_sessions AS DOUBLE), 0) * 10000) / 10000 AS session_to_contact_rate,
+       round(CAST(booked_sessions AS DOUBLE) / nullif(CAST(contact_requests AS DOUBLE), 0) * 10000) / 10000 AS contact_to_booked_rate,
+       round(CAST(booked_sessions AS DOUBLE) / nullif(CAST(total_sessions AS DOUBLE), 0) * 10000) / 10000 AS full_funnel_rate
+FROM j ORDER BY channel NULLS LAST, session_week NULLS LAST
+"""
+
+COHORT_GROWTH_SQL = """
+WITH g AS (
+  SELECT CAST(date_trunc('month', signup_date) AS DATE) AS cohort_month, referral_source AS channel,
+         count(*) AS cohort_size, CAST(sum(CASE WHEN insurance_accepted THEN 1 ELSE 0 END) AS BIGINT) AS insurance_accepting,
+         CAST(sum(CASE WHEN active_6m THEN 1 ELSE 0 END) AS BIGINT) AS retained_6m,
+         sum(CASE WHEN insurance_accepted AND active_6m THEN 1 ELSE 0 END) AS both_flags
+  FROM therapist_signups GROUP BY 1, 2)
+SELECT cohort_month, channel, cohort_size, insurance_accepting, retained_6m,
+       round(CAST(insurance_accepting AS DOUBLE) / nullif(CAST(cohort_size AS DOUBLE), 0) * 10000) / 10000 AS insurance_acceptance_rate,
+       round(CAST(retained_6m AS DOUBLE) / nullif(CAST(cohort_size AS DOUBLE), 0) * 10000) / 10000 AS retention_rate_6m,
+       round(CAST(both_flags AS DOUBLE) / nullif(CAST(retained_6m AS DOUBLE), 0) * 10000) / 10000 AS retained_insurance_rate
+FROM g ORDER BY cohort_month NULLS LAST, channel NULLS LAST
+"""
+
+_CHANNEL_SUMMARY_TEMPLATE = """
+WITH p AS (SELECT channel, CAST(sum(spend_usd) AS DECIMAL(22,2)) AS total_spend_usd
+           FROM marketing_spend {spend_filter} GROUP BY 1),
+s AS (SELECT referral_source AS channel, count(*) AS total_signups,
+             CAST(sum(CASE WHEN insurance_accepted THEN 1 ELSE 0 END) AS BIGINT) AS insurance_accepting,
+             CAST(sum(CASE WHEN active_6m THEN 1 ELSE 0 END) AS BIGINT) AS retained_6m,
+             CAST(sum(CASE WHEN insurance_accepted AND active_6m THEN 1 ELSE 0 END) AS BIGINT) AS retained_and_insurance
+      FROM therapist_signups {signup_filter} GROUP BY 1),
+j AS (SELECT s.*, p.total_spend_usd, CAST(p.total_spend_usd AS DOUBLE) AS spend_d FROM s LEFT JOIN p ON s.channel = p.channel)
+SELECT channel, total_spend_usd, total_signups, insurance_accepting, retained_6m, retained_and_insurance,
+       round(spend_d / nullif(CAST(total_signups AS DOUBLE), 0)) AS cac_raw,
+       round(spend_d / nullif(CAST(insurance_accepting AS DOUBLE), 0)) AS cac_insurance_adjusted,
+       round(spend_d / nullif(CAST(retained_and_insurance AS DOUBLE), 0)) AS cac_mission_adjusted,
+       round(CAST(insurance_accepting AS DOUBLE) / nullif(CAST(total_signups AS DOUBLE), 0) * 10000) / 10000 AS insurance_acceptance_rate,
+       round(CAST(retained_6m AS DOUBLE) / nullif(CAST(total_signups AS DOUBLE), 0) * 10000) / 10000 AS retention_rate_6m,
+       round((spend_d / nullif(CAST(retained_and_insurance AS DOUBLE), 0))
+             / nullif(spend_d / nullif(CAST(total_signups AS DOUBLE), 0), 0) * 100) / 100 AS cac_inflation_factor
+FROM j ORDER BY cac_mission_adjusted ASC NULLS LAST, channel NULLS LAST
+"""
+
+CHANNEL_SUMMARY_SQL = _CHANNEL_SUMMARY_TEMPLATE.format(spend_filter="", signup_filter="")
+
+CHANNEL_SUMMARY_FOR_PERIOD_SQL = _CHANNEL_SUMMARY_TEMPLATE.format(
+    spend_filter="WHERE spend_date BETWEEN DATE '2024-04-01' AND DATE '2024-06-30'",
+    signup_filter="WHERE signup_date BETWEEN DATE '2024-04-01' AND DATE '2024-06-30'")
+
+BUILD_MARTS_SQL = f"""
+SELECT 'cac_by_channel' AS mart_name, count(*) AS n_rows FROM ({CAC_BY_CHANNEL_SQL})
+UNION ALL SELECT 'funnel_conversion', count(*) FROM ({FUNNEL_CONVERSION_SQL})
+UNION ALL SELECT 'cohort_growth', count(*) FROM ({COHORT_GROWTH_SQL})
+"""
+
+SPEND_WEEKLY_SQL = """
+SELECT channel, CAST(date_trunc('week', spend_date) AS DATE) AS spend_week,
+       CAST(sum(spend_usd) AS DECIMAL(22,2)) AS total_spend_usd
+FROM marketing_spend GROUP BY 1, 2
+"""
+
+SIGNUPS_WEEKLY_SQL = """
+SELECT referral_source AS channel, CAST(date_trunc('week', signup_date) AS DATE) AS signup_week,
+       count(*) AS therapists_acquired, CAST(sum(CASE WHEN insurance_accepted THEN 1 ELSE 0 END) AS BIGINT) AS insurance_accepting_signups,
+       CAST(sum(CASE WHEN active_6m THEN 1 ELSE 0 END) AS BIGINT) AS retained_6m_signups
+FROM therapist_signups GROUP BY 1, 2
+"""
+
+SPEND_TOTAL_SQL = """
+SELECT channel, CAST(sum(spend_usd) AS DECIMAL(22,2)) AS total_spend_usd FROM marketing_spend GROUP BY 1
+"""
+
+SIGNUPS_TOTAL_SQL = """
+SELECT referral_source AS channel, count(*) AS total_signups,
+       CAST(sum(CASE WHEN insurance_accepted THEN 1 ELSE 0 END) AS BIGINT) AS insurance_accepting,
+       CAST(sum(CASE WHEN active_6m THEN 1 ELSE 0 END) AS BIGINT) AS retained_6m,
+       CAST(sum(CASE WHEN insurance_accepted AND active_6m THEN 1 ELSE 0 END) AS BIGINT) AS retained_and_insurance
+FROM therapist_signups GROUP BY 1
+"""
+
+SESSIONS_WEEKLY_SQL = """
+SELECT channel, CAST(date_trunc('week', session_date) AS DATE) AS session_week, count(*) AS total_sessions
+FROM directory_sessions GROUP BY 1, 2
+"""
+
+CONTACTS_WEEKLY_SQL = """
+SELECT s.channel, CAST(date_trunc('week', c.request_date) AS DATE) AS request_week,
+       count(*) AS contact_requests, CAST(sum(CASE WHEN c.converted THEN 1 ELSE 0 END) AS BIGINT) AS booked_sessions
+FROM contact_requests c JOIN directory_sessions s ON c.session_id = s.session_id GROUP BY 1, 2
+"""
+
+CONTACTS_WITH_CHANNEL_SQL = """
+SELECT c.request_id, c.therapist_id, c.session_id, c.request_date, c.converted, s.channel
+FROM contact_requests c JOIN directory_sessions s ON c.session_id = s.session_id
+"""
+
+COHORT_ASSIGN_SQL = """
+SELECT therapist_id, referral_source AS channel, CAST(date_trunc('month', signup_date) AS DATE) AS cohort_month,
+       insurance_accepted, active_6m
+FROM therapist_signups
+"""
