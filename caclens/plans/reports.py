@@ -15,7 +15,8 @@ from caclens.operators import (
     sketches,
     statistics,
 )
-from caclens.plans.marts import _contacts, _sessions, _signups, _spend
+from caclens.plans.checks import _CURRENT_SIGNUPS
+from caclens.plans.marts import CAC_BY_CHANNEL_SQL, CHANNEL_SUMMARY_SQL, _contacts, _sessions, _signups, _spend
 from caclens.sources.raw import Sources
 
 
@@ -149,3 +150,270 @@ def spend_response_fit(spark: SparkSession, source_dir: str) -> DataFrame:
               .select("channel", F.col("total_spend_usd").cast("double").alias("x"),
                       F.col("therapists_acquired").cast("double").alias("y")))
     return statistics.spend_response_fit(points)
+
+
+# ---------------------------------------------------------------------------
+# DuckDB statements of what the jobs above return.
+
+def _r(num: str, den: str, digits: int) -> str:
+    """Rounded ratio of doubles, NULL for a zero or NULL divisor."""
+    scale = 10 ** digits
+    return f"round(CAST({num} AS DOUBLE) / nullif(CAST({den} AS DOUBLE), 0) * {scale}) / {scale}"
+
+
+_CHANNEL_RATES = """
+rates AS (
+  SELECT referral_source AS channel, count(*) AS signups,
+         CAST(sum(CASE WHEN insurance_accepted THEN 1 ELSE 0 END) AS DOUBLE) / count(*) AS ins,
+         CAST(sum(CASE WHEN active_6m THEN 1 ELSE 0 END) AS DOUBLE) / count(*) AS ret
+  FROM therapist_signups GROUP BY 1)
+"""
+
+CHANNEL_QUALITY_RANKING_SQL = f"""
+WITH {_CHANNEL_RATES}
+SELECT channel, signups, round(ins * 10000) / 10000 AS insurance_acceptance_rate,
+       round(ret * 10000) / 10000 AS retention_rate_6m,
+       CAST(rank() OVER (ORDER BY ins DESC, ret DESC) AS INTEGER) AS quality_rank
+FROM rates
+"""
+
+CHANNEL_LIFT_SQL = f"""
+WITH {_CHANNEL_RATES},
+base AS (SELECT max(ins) AS b_ins, max(ret) AS b_ret FROM rates WHERE channel = 'paid_search')
+SELECT channel,
+       round((ins / nullif(b_ins, 0) - 1) * 10000) / 10000 AS insurance_lift,
+       round((ret / nullif(b_ret, 0) - 1) * 10000) / 10000 AS retention_lift
+FROM rates, base
+"""
+
+QUALITY_BY_STATE_SQL = f"""
+SELECT state, referral_source AS channel, count(*) AS signups,
+       {_r("sum(CASE WHEN insurance_accepted THEN 1 ELSE 0 END)", "count(*)", 4)} AS insurance_acceptance_rate,
+       {_r("sum(CASE WHEN active_6m THEN 1 ELSE 0 END)", "count(*)", 4)} AS retention_rate_6m
+FROM therapist_signups GROUP BY 1, 2
+"""
+
+COHORT_GROWTH_BY_STATE_SQL = f"""
+SELECT CAST(date_trunc('month', signup_date) AS DATE) AS cohort_month, state, referral_source AS channel,
+       count(*) AS cohort_size,
+       {_r("sum(CASE WHEN insurance_accepted THEN 1 ELSE 0 END)", "count(*)", 4)} AS insurance_acceptance_rate,
+       {_r("sum(CASE WHEN active_6m THEN 1 ELSE 0 END)", "count(*)", 4)} AS retention_rate_6m
+FROM therapist_signups GROUP BY 1, 2, 3
+"""
+
+INSURANCE_RETENTION_CROSSTAB_SQL = """
+SELECT referral_source AS channel, insurance_accepted, active_6m, count(*) AS n_rows
+FROM therapist_signups GROUP BY 1, 2, 3
+"""
+
+
+def _u(key: str, seed: str) -> str:
+    """DuckDB form of the md5 uniform draw."""
+    return f"(('0x' || substr(md5('{seed}:' || {key}), 1, 8))::BIGINT / 4294967296.0)"
+
+
+WEIGHTED_ASSIGN_SQL = f"""
+WITH ids AS (SELECT DISTINCT therapist_id FROM therapist_signups WHERE therapist_id IS NOT NULL),
+u AS (SELECT therapist_id, {_u("therapist_id", "42")} AS u FROM ids)
+SELECT therapist_id,
+       CASE WHEN u <= 0.35 THEN 'paid_search' WHEN u <= 0.35 + 0.28 THEN 'organic'
+            WHEN u <= 0.35 + 0.28 + 0.18 THEN 'referral' WHEN u <= 0.35 + 0.28 + 0.18 + 0.12 THEN 'partner'
+            WHEN u <= 0.35 + 0.28 + 0.18 + 0.12 + 0.07 THEN 'social' ELSE 'social' END AS assigned_channel
+FROM u
+"""
+
+STRATIFIED_SAMPLE_SQL = f"""
+SELECT session_id, therapist_id, session_date, channel, page_views FROM directory_sessions
+WHERE {_u("session_id", "43")} < CASE channel WHEN 'paid_search' THEN 0.12 WHEN 'organic' THEN 0.17
+      WHEN 'referral' THEN 0.21 WHEN 'partner' THEN 0.16 WHEN 'social' THEN 0.10 ELSE 0 END
+"""
+
+BUDGET_CALENDAR_SQL = """
+SELECT b.channel, b.campaign, CAST(w AS DATE) AS spend_date,
+       CAST(round(CASE WHEN w >= DATE '2024-10-01' THEN b.weekly_budget * 1.15 ELSE b.weekly_budget END, 2)
+            AS DECIMAL(12,2)) AS spend_usd
+FROM channel_budgets b, generate_series(DATE '2024-01-01', DATE '2024-12-30', INTERVAL 7 DAY) g(w)
+"""
+
+BUDGET_VS_ACTUAL_SQL = f"""
+WITH cal AS ({BUDGET_CALENDAR_SQL}),
+planned AS (SELECT channel, CAST(date_trunc('week', spend_date) AS DATE) AS week, sum(spend_usd) AS planned
+            FROM cal GROUP BY 1, 2),
+actual AS (SELECT channel, CAST(date_trunc('week', spend_date) AS DATE) AS week, sum(spend_usd) AS actual
+           FROM marketing_spend GROUP BY 1, 2),
+j AS (SELECT coalesce(p.channel, a.channel) AS channel, coalesce(p.week, a.week) AS week,
+             CAST(coalesce(p.planned, 0) AS DECIMAL(22,2)) AS planned_usd,
+             CAST(coalesce(a.actual, 0) AS DECIMAL(22,2)) AS actual_usd
+      FROM planned p FULL OUTER JOIN actual a
+        ON p.channel IS NOT DISTINCT FROM a.channel AND p.week IS NOT DISTINCT FROM a.week)
+SELECT channel, week, planned_usd, actual_usd, CAST(actual_usd - planned_usd AS DECIMAL(23,2)) AS variance_usd,
+       {_r("actual_usd - planned_usd", "planned_usd", 4)} AS variance_pct
+FROM j
+"""
+
+SPEND_RECONCILIATION_SQL = f"""
+WITH weeks AS (SELECT DISTINCT referral_source AS channel, CAST(date_trunc('week', signup_date) AS DATE) AS week
+               FROM therapist_signups WHERE referral_source IS NOT NULL AND signup_date IS NOT NULL),
+p AS (SELECT s.channel, s.spend_usd,
+             EXISTS (SELECT 1 FROM weeks w WHERE w.channel = s.channel
+                     AND w.week = CAST(date_trunc('week', s.spend_date) AS DATE)) AS matched
+      FROM marketing_spend s),
+t AS (SELECT channel,
+             CAST(coalesce(sum(spend_usd), 0) AS DECIMAL(22,2)) AS total_spend_usd,
+             CAST(coalesce(sum(CASE WHEN matched THEN spend_usd END), 0) AS DECIMAL(22,2)) AS matched_spend_usd,
+             CAST(coalesce(sum(CASE WHEN NOT matched THEN spend_usd END), 0) AS DECIMAL(22,2)) AS unmatched_spend_usd
+      FROM p GROUP BY 1)
+SELECT *, {_r("unmatched_spend_usd", "total_spend_usd", 4)} AS unmatched_share FROM t
+"""
+
+CAC_ROLLING_4W_SQL = f"""
+WITH s AS (SELECT referral_source AS channel, CAST(date_trunc('week', signup_date) AS DATE) AS week, count(*) AS n
+           FROM therapist_signups WHERE referral_source IS NOT NULL AND signup_date IS NOT NULL GROUP BY 1, 2),
+p AS (SELECT channel, CAST(date_trunc('week', spend_date) AS DATE) AS week, spend_usd
+      FROM marketing_spend WHERE channel IS NOT NULL AND spend_date IS NOT NULL),
+x AS (SELECT s.channel, s.week,
+             (SELECT sum(s2.n) FROM s s2 WHERE s2.channel = s.channel AND s2.week BETWEEN s.week - 21 AND s.week) AS signups_4w,
+             (SELECT CAST(sum(p.spend_usd) AS DECIMAL(22,2)) FROM p
+              WHERE p.channel = s.channel AND p.week BETWEEN s.week - 21 AND s.week) AS spend_4w
+      FROM s)
+SELECT channel, week AS signup_week, CAST(signups_4w AS BIGINT) AS signups_4w, spend_4w,
+       {_r("spend_4w", "signups_4w", 2)} AS rolling_cac
+FROM x
+"""
+
+CUMULATIVE_SIGNUPS_SQL = """
+WITH w AS (SELECT referral_source AS channel, CAST(date_trunc('week', signup_date) AS DATE) AS signup_week,
+                  count(*) AS signups, sum(CASE WHEN active_6m THEN 1 ELSE 0 END) AS ret
+           FROM therapist_signups WHERE signup_date IS NOT NULL GROUP BY 1, 2)
+SELECT channel, signup_week, signups,
+       CAST(sum(signups) OVER (PARTITION BY channel ORDER BY signup_week) AS BIGINT) AS cumulative_signups,
+       CAST(sum(ret) OVER (PARTITION BY channel ORDER BY signup_week) AS BIGINT) AS cumulative_retained
+FROM w
+"""
+
+WEEKLY_CHANNEL_MIX_SQL = f"""
+WITH w AS (SELECT CAST(date_trunc('week', signup_date) AS DATE) AS signup_week, referral_source AS channel,
+                  count(*) AS signups
+           FROM therapist_signups WHERE signup_date IS NOT NULL GROUP BY 1, 2)
+SELECT signup_week, channel, signups,
+       {_r("signups", "sum(signups) OVER (PARTITION BY signup_week)", 4)} AS share
+FROM w
+"""
+
+WEEKLY_KPI_SNAPSHOT_SQL = f"""
+WITH r AS (
+  SELECT CAST(date_trunc('week', spend_date) AS DATE) AS week, spend_usd, 0 AS su, 0 AS se, 0 AS rq, 0 AS bk
+  FROM marketing_spend WHERE spend_date IS NOT NULL
+  UNION ALL SELECT CAST(date_trunc('week', signup_date) AS DATE), NULL, 1, 0, 0, 0
+  FROM therapist_signups WHERE signup_date IS NOT NULL
+  UNION ALL SELECT CAST(date_trunc('week', session_date) AS DATE), NULL, 0, 1, 0, 0
+  FROM directory_sessions WHERE session_date IS NOT NULL
+  UNION ALL SELECT CAST(date_trunc('week', request_date) AS DATE), NULL, 0, 0, 1, CASE WHEN converted THEN 1 ELSE 0 END
+  FROM contact_requests WHERE request_date IS NOT NULL),
+g AS (SELECT week, CAST(coalesce(sum(spend_usd), 0) AS DECIMAL(22,2)) AS spend_usd,
+             CAST(sum(su) AS BIGINT) AS signups, CAST(sum(se) AS BIGINT) AS sessions,
+             CAST(sum(rq) AS BIGINT) AS requests, CAST(sum(bk) AS BIGINT) AS bookings
+      FROM r GROUP BY 1)
+SELECT *, {_r("spend_usd", "bookings", 2)} AS cost_per_booking FROM g
+"""
+
+THERAPIST_ENGAGEMENT_SQL = """
+WITH s AS (SELECT therapist_id, count(*) AS sessions, sum(page_views) AS page_views_total,
+                  min(session_date) AS first_session_date, max(session_date) AS last_session_date
+           FROM directory_sessions WHERE therapist_id IS NOT NULL GROUP BY 1),
+c AS (SELECT therapist_id, count(*) AS requests, sum(CASE WHEN converted THEN 1 ELSE 0 END) AS bookings
+      FROM contact_requests WHERE therapist_id IS NOT NULL GROUP BY 1)
+SELECT coalesce(s.therapist_id, c.therapist_id) AS therapist_id, CAST(coalesce(s.sessions, 0) AS BIGINT) AS sessions,
+       CAST(s.page_views_total AS BIGINT) AS page_views_total, s.first_session_date, s.last_session_date,
+       CAST(coalesce(c.requests, 0) AS BIGINT) AS requests, CAST(coalesce(c.bookings, 0) AS BIGINT) AS bookings
+FROM s FULL OUTER JOIN c ON s.therapist_id = c.therapist_id
+"""
+
+TOP_THERAPISTS_BY_BOOKINGS_SQL = """
+WITH b AS (SELECT therapist_id, CAST(sum(CASE WHEN converted THEN 1 ELSE 0 END) AS BIGINT) AS bookings
+           FROM contact_requests WHERE therapist_id IS NOT NULL GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY bookings DESC, therapist_id) AS INTEGER) AS rank, therapist_id, bookings
+FROM b WHERE bookings > 0 ORDER BY bookings DESC, therapist_id LIMIT 20
+"""
+
+DAYS_TO_FIRST_SESSION_SQL = """
+WITH s AS (SELECT therapist_id, min(signup_date) AS signup_date FROM therapist_signups
+           WHERE therapist_id IS NOT NULL AND signup_date IS NOT NULL GROUP BY 1),
+v AS (SELECT therapist_id, min(session_date) AS first_session_date FROM directory_sessions
+      WHERE therapist_id IS NOT NULL AND session_date IS NOT NULL GROUP BY 1)
+SELECT s.therapist_id, s.signup_date, v.first_session_date,
+       CAST(v.first_session_date - s.signup_date AS INTEGER) AS days_to_first_session
+FROM s JOIN v ON s.therapist_id = v.therapist_id
+"""
+
+SESSION_COHORT_FUNNEL_SQL = f"""
+WITH per AS (SELECT session_id, count(*) AS n_req, sum(CASE WHEN converted THEN 1 ELSE 0 END) AS n_booked
+             FROM contact_requests WHERE session_id IS NOT NULL GROUP BY 1),
+g AS (SELECT s.channel, CAST(date_trunc('week', s.session_date) AS DATE) AS session_week, count(*) AS total_sessions,
+             CAST(sum(CASE WHEN per.n_req IS NOT NULL THEN 1 ELSE 0 END) AS BIGINT) AS sessions_with_request,
+             CAST(coalesce(sum(per.n_req), 0) AS BIGINT) AS contact_requests,
+             CAST(coalesce(sum(per.n_booked), 0) AS BIGINT) AS booked_sessions
+      FROM directory_sessions s LEFT JOIN per ON s.session_id = per.session_id GROUP BY 1, 2)
+SELECT *, {_r("sessions_with_request", "total_sessions", 4)} AS request_rate,
+       {_r("booked_sessions", "total_sessions", 4)} AS booking_rate
+FROM g
+"""
+
+FUNNEL_DROPPED_REQUESTS_SQL = """
+WITH weeks AS (SELECT DISTINCT channel, CAST(date_trunc('week', session_date) AS DATE) AS w FROM directory_sessions
+               WHERE channel IS NOT NULL AND session_date IS NOT NULL)
+SELECT 'no_session' AS reason, count(*) AS n_rows FROM contact_requests c
+WHERE c.session_id IS NULL OR NOT EXISTS (SELECT 1 FROM directory_sessions s WHERE s.session_id = c.session_id)
+UNION ALL
+SELECT 'week_without_sessions', count(*) FROM contact_requests c JOIN directory_sessions s ON c.session_id = s.session_id
+WHERE NOT EXISTS (SELECT 1 FROM weeks WHERE weeks.channel = s.channel
+                  AND weeks.w = CAST(date_trunc('week', c.request_date) AS DATE))
+"""
+
+REQUESTS_PER_SESSION_HISTOGRAM_SQL = """
+WITH ids AS (SELECT DISTINCT session_id FROM directory_sessions WHERE session_id IS NOT NULL),
+per AS (SELECT session_id, count(*) AS k FROM contact_requests WHERE session_id IS NOT NULL GROUP BY 1)
+SELECT CAST(coalesce(per.k, 0) AS BIGINT) AS requests_per_session, count(*) AS n_sessions
+FROM ids LEFT JOIN per ON ids.session_id = per.session_id GROUP BY 1
+"""
+
+CAC_RANK_BY_METRIC_SQL = f"""
+WITH s AS ({CHANNEL_SUMMARY_SQL}),
+r AS (SELECT channel,
+             CASE WHEN cac_raw IS NOT NULL THEN rank() OVER (ORDER BY cac_raw ASC NULLS LAST) END AS rank_raw,
+             CASE WHEN cac_insurance_adjusted IS NOT NULL THEN rank() OVER (ORDER BY cac_insurance_adjusted ASC NULLS LAST) END AS rank_insurance,
+             CASE WHEN cac_mission_adjusted IS NOT NULL THEN rank() OVER (ORDER BY cac_mission_adjusted ASC NULLS LAST) END AS rank_mission
+      FROM s)
+SELECT channel, CAST(rank_raw AS INTEGER) AS rank_raw, CAST(rank_insurance AS INTEGER) AS rank_insurance,
+       CAST(rank_mission AS INTEGER) AS rank_mission, CAST(rank_raw - rank_mission AS INTEGER) AS rank_shift
+FROM r
+"""
+
+CAC_WEEK_OVER_WEEK_SQL = f"""
+WITH c AS ({CAC_BY_CHANNEL_SQL}),
+x AS (SELECT a.channel, a.signup_week, a.cac_all, b.cac_all AS prev_cac_all
+      FROM c a LEFT JOIN c b ON a.channel = b.channel AND b.signup_week = a.signup_week - 7
+      WHERE a.channel IS NOT NULL AND a.signup_week IS NOT NULL)
+SELECT *, {_r("cac_all - prev_cac_all", "prev_cac_all", 4)} AS change_pct FROM x
+"""
+
+SPEND_BY_CAMPAIGN_WEEKLY_SQL = """
+SELECT campaign, CAST(date_trunc('week', spend_date) AS DATE) AS spend_week, count(*) AS n_lines,
+       CAST(sum(spend_usd) AS DECIMAL(22,2)) AS total_spend_usd
+FROM marketing_spend GROUP BY 1, 2
+"""
+
+EARLY_ENGAGEMENT_RETENTION_SQL = f"""
+WITH {_CURRENT_SIGNUPS},
+units AS (SELECT * FROM current_signups WHERE signup_date IS NOT NULL),
+v AS (SELECT u.therapist_id, count(*) AS visits
+      FROM units u JOIN directory_sessions s ON s.therapist_id = u.therapist_id
+       AND s.session_date BETWEEN u.signup_date AND u.signup_date + 60 GROUP BY 1),
+b AS (SELECT u.referral_source AS channel, u.active_6m, coalesce(v.visits, 0) AS n FROM units u
+      LEFT JOIN v ON u.therapist_id = v.therapist_id),
+g AS (SELECT channel, CASE WHEN n = 0 THEN '0' WHEN n < 10 THEN '1-9' WHEN n < 20 THEN '10-19'
+                           WHEN n < 30 THEN '20-29' ELSE '30+' END AS bucket,
+             count(*) AS providers, CAST(sum(CASE WHEN active_6m THEN 1 ELSE 0 END) AS BIGINT) AS retained
+      FROM b GROUP BY 1, 2)
+SELECT *, {_r("retained", "providers", 4)} AS retention_rate FROM g
+"""
