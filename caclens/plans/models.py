@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from caclens.operators import clean, models, planning, statistics
-from caclens.plans.marts import _contacts, _sessions, _spend
+from caclens.plans.checks import clean_channel_sql
+from caclens.plans.marts import CAC_BY_CHANNEL_SQL, CHANNEL_SUMMARY_SQL, FUNNEL_CONVERSION_SQL, _contacts, _sessions, _spend
+from caclens.plans.storage import FIRST_CONTACTS_SQL, SESSIONS_INCREMENTAL_LOAD_SQL, SIGNUPS_UPSERT_SQL
 from caclens.plans.reports import _current
 from caclens.sources.raw import Sources
 from caclens.sources.tables import store_for
@@ -51,3 +53,38 @@ def funnel_conversion_clean(spark: SparkSession, source_dir: str) -> DataFrame:
     return clean.funnel_conversion_clean(src.sessions, src.contacts)
 
 
+
+
+# ---------------------------------------------------------------------------
+# DuckDB statements of what the corrected marts return.
+
+_CLEAN_INPUTS = f"""
+signups_clean AS (
+  SELECT therapist_id, signup_date, {clean_channel_sql('referral_source')} AS referral_source,
+         insurance_accepted, active_6m
+  FROM ({SIGNUPS_UPSERT_SQL})),
+spend_clean AS (
+  SELECT {clean_channel_sql('channel')} AS channel, spend_date, spend_usd
+  FROM (SELECT DISTINCT * FROM marketing_spend))
+"""
+
+CAC_BY_CHANNEL_CLEAN_SQL = f"""
+WITH {_CLEAN_INPUTS}
+""" + CAC_BY_CHANNEL_SQL.replace("WITH spend AS", ", spend AS").replace(
+    "FROM marketing_spend", "FROM spend_clean WHERE channel IS NOT NULL").replace(
+    "FROM therapist_signups", "FROM signups_clean WHERE referral_source IS NOT NULL")
+
+CHANNEL_SUMMARY_CLEAN_SQL = f"""
+WITH {_CLEAN_INPUTS}
+""" + CHANNEL_SUMMARY_SQL.replace("WITH p AS", ", p AS").replace(
+    "FROM marketing_spend", "FROM spend_clean WHERE channel IS NOT NULL").replace(
+    "FROM therapist_signups", "FROM signups_clean WHERE referral_source IS NOT NULL")
+
+FUNNEL_CONVERSION_CLEAN_SQL = f"""
+WITH sessions_clean AS (
+  SELECT session_id, session_date, {clean_channel_sql('channel')} AS channel FROM ({SESSIONS_INCREMENTAL_LOAD_SQL})),
+sessions_kept AS (SELECT * FROM sessions_clean WHERE channel IS NOT NULL),
+contacts_first AS ({FIRST_CONTACTS_SQL})
+""" + FUNNEL_CONVERSION_SQL.replace("WITH ses AS", ", ses AS").replace(
+    "FROM directory_sessions GROUP BY", "FROM sessions_kept GROUP BY").replace(
+    "FROM contact_requests c JOIN directory_sessions s", "FROM contacts_first c JOIN sessions_kept s")

@@ -161,3 +161,65 @@ def sessions_partitioned_store(spark: SparkSession, source_dir: str) -> DataFram
     store_sessions_by_month(staged, path)
     return (spark.read.parquet(path).groupBy("session_month")
             .agg(F.count(F.lit(1)).alias("n_rows")))
+
+
+# ---------------------------------------------------------------------------
+# DuckDB statements of what the jobs above return.
+
+LOAD_RAW_SOURCES_SQL = """
+SELECT 'therapist_signups' AS table_name, count(*) AS n_rows FROM therapist_signups
+UNION ALL SELECT 'directory_sessions', count(*) FROM directory_sessions
+UNION ALL SELECT 'contact_requests', count(*) FROM contact_requests
+UNION ALL SELECT 'marketing_spend', count(*) FROM marketing_spend
+"""
+
+EXPORT_SOURCES_CSV_SQL = LOAD_RAW_SOURCES_SQL
+
+SIGNUPS_UPSERT_SQL = """
+SELECT therapist_id, signup_date, referral_source, state, insurance_accepted, active_6m, loaded_at
+FROM therapist_signups WHERE therapist_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY therapist_id ORDER BY loaded_at DESC, signup_date DESC NULLS LAST,
+        referral_source DESC NULLS LAST, state DESC NULLS LAST, insurance_accepted DESC NULLS LAST,
+        active_6m DESC NULLS LAST) = 1
+"""
+
+SESSIONS_INCREMENTAL_LOAD_SQL = """
+SELECT session_id, therapist_id, session_date, channel, page_views, loaded_at
+FROM directory_sessions WHERE session_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY session_id ORDER BY loaded_at, therapist_id NULLS FIRST,
+        session_date NULLS FIRST, channel NULLS FIRST, page_views NULLS FIRST) = 1
+"""
+
+FIRST_CONTACTS_SQL = """
+SELECT request_id, therapist_id, session_id, request_date, converted, loaded_at
+FROM contact_requests WHERE request_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY loaded_at, therapist_id NULLS FIRST,
+        session_id NULLS FIRST, request_date NULLS FIRST, converted NULLS FIRST) = 1
+"""
+
+SIGNUPS_HISTORY_SQL = """
+WITH per_load AS (
+  SELECT therapist_id, signup_date, referral_source, state, insurance_accepted, active_6m, loaded_at
+  FROM therapist_signups WHERE therapist_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY therapist_id, loaded_at ORDER BY signup_date DESC NULLS LAST,
+          referral_source DESC NULLS LAST, state DESC NULLS LAST, insurance_accepted DESC NULLS LAST,
+          active_6m DESC NULLS LAST) = 1),
+marked AS (
+  SELECT *, lag(struct_pack(signup_date, referral_source, state, insurance_accepted, active_6m))
+              OVER (PARTITION BY therapist_id ORDER BY loaded_at) AS prev,
+            row_number() OVER (PARTITION BY therapist_id ORDER BY loaded_at) AS i
+  FROM per_load),
+starts AS (
+  SELECT * FROM marked
+  WHERE i = 1 OR prev IS DISTINCT FROM struct_pack(signup_date, referral_source, state, insurance_accepted, active_6m))
+SELECT therapist_id, signup_date, referral_source, state, insurance_accepted, active_6m,
+       loaded_at AS valid_from,
+       lead(loaded_at) OVER (PARTITION BY therapist_id ORDER BY loaded_at) AS valid_to,
+       lead(loaded_at) OVER (PARTITION BY therapist_id ORDER BY loaded_at) IS NULL AS is_current
+FROM starts
+"""
+
+SESSIONS_PARTITIONED_STORE_SQL = """
+SELECT CAST(date_trunc('month', session_date) AS DATE) AS session_month, count(*) AS n_rows
+FROM directory_sessions GROUP BY 1
+"""

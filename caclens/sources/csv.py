@@ -23,6 +23,9 @@ _CSV_OPTIONS = {
     "escape": '"',
     "multiLine": "true",
     "nullValue": "",
+    # Values keep their own leading and trailing spaces, on write and on read.
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 
