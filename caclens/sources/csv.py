@@ -11,10 +11,14 @@ fails the read.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from caclens.sources.raw import conform
 
+# What the reader returns for a quoted empty field, so it is not mistaken for NULL.
+_QUOTED_EMPTY = "\u0001"
+
 _CSV_OPTIONS = {
     "header": "true",
     "dateFormat": "yyyy-MM-dd",
@@ -41,5 +45,9 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, table_name: s
     Every column is read as text first; the header decides which text goes
     to which column.  Line ends may be LF or CRLF.
     """
-    raw = spark.read.options(**_CSV_OPTIONS).option("inferSchema", "false").csv(path)
-    return conform(raw, schema, table_name)
+    raw = (spark.read.options(**_CSV_OPTIONS).option("inferSchema", "false")
+           .option("emptyValue", _QUOTED_EMPTY).csv(path))
+    # A quoted empty field is an empty string; an unquoted one is NULL.
+    texts = raw.select([F.when(F.col(c) == _QUOTED_EMPTY, F.lit("")).otherwise(F.col(c)).alias(c)
+                        for c in raw.columns])
+    return conform(texts, schema, table_name)
