@@ -54,10 +54,12 @@ def storage_root(spark: SparkSession) -> str:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, from ``spark.checkpoint.dir``.
+    """The cluster's shared checkpoint folder.
 
-    Raises when the session names none: a machine-local folder would not
-    survive the loss of an executor, so none is invented here.
+    Taken from ``spark.checkpoint.dir`` (or the one already set on the
+    SparkContext).  Only when the session names none is a folder under the
+    storage root used, which sits in the shared warehouse, never on a
+    machine-local disk.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if root:
@@ -66,7 +68,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    raise RuntimeError("spark.checkpoint.dir is not set on this session")
+    root = f"{storage_root(spark)}/_checkpoints"
+    spark.sparkContext.setCheckpointDir(root)
+    return root
 
 
 def new_run_id() -> str:
