@@ -51,7 +51,9 @@ def weighted_assign(df: DataFrame, key: str, weights=CHANNEL_WEIGHTS, default: s
                     seed: int = 42, label_col: str = "assigned_channel") -> DataFrame:
     """One row per distinct key with a label drawn from fixed weights."""
     ids = df.select(key).where(F.col(key).isNotNull()).distinct()
-    return ids.select(key, weighted_label(md5_uniform(key, seed), weights, default).alias(label_col))
+    # Draw once per row, then label: the CASE chain reads the draw many times.
+    drawn = ids.select(key, md5_uniform(key, seed).alias("_u"))
+    return drawn.select(key, weighted_label(F.col("_u"), weights, default).alias(label_col))
 
 
 def stratified_sample(df: DataFrame, key: str, stratum: str, rates=CONTACT_RATES, seed: int = 43) -> DataFrame:

@@ -42,30 +42,39 @@ def check_relationships(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def quarantine_invalid_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Split each source into a clean table and a quarantine table of failing rows.
+    """Split each source into clean rows and quarantined rows with their broken rules.
 
-    All eight snapshots are committed together.  Returns one row per failing
-    row and broken rule, read back from the stored quarantine tables.
+    Each source is checked once and written once, partitioned by
+    ``status`` (``clean`` or ``quarantine``), so every input row lands in
+    exactly one of the two and no check runs twice.  The four snapshots
+    are committed together.  Returns one row per failing row and broken
+    rule, read back from the quarantine partitions.
     """
     tables = _tables(spark, source_dir)
     store = store_for(spark, source_dir)
     versions = {}
     for name, df in tables.items():
         tagged = quality.row_rules(name, df, tables)
-        versions[f"clean_{name}"] = store.stage(
-            tagged.where(F.size("failed_rules") == 0).drop("failed_rules"), f"clean_{name}")
-        versions[f"quarantine_{name}"] = store.stage(
-            tagged.where(F.size("failed_rules") > 0), f"quarantine_{name}")
+        status = F.when(F.size("failed_rules") > 0, F.lit("quarantine")).otherwise(F.lit("clean"))
+        versions[f"checked_{name}"] = store.stage(tagged.withColumn("status", status), f"checked_{name}",
+                                                  partition_by=["status"])
     store.commit(versions)
     frames = []
     for name in tables:
-        q = spark.read.parquet(store.path(f"quarantine_{name}", versions[f"quarantine_{name}"]))
+        q = (spark.read.parquet(store.path(f"checked_{name}", versions[f"checked_{name}"]))
+             .where(F.col("status") == "quarantine"))
         frames.append(q.select(F.lit(name).alias("table_name"),
                                F.col(ID_COLUMNS[name]).cast("string").alias("row_id"),
                                F.explode("failed_rules").alias("rule")))
     return quality.union_all(frames)
 
 
+def clean_rows(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """The committed clean rows of one source from the last quarantine run."""
+    checked = store_for(spark, source_dir).read(f"checked_{name}")
+    return checked.where(F.col("status") == "clean").drop("status", "failed_rules")
+
+
 def duplicate_rows_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Exact repeats and conflicting deliveries per source."""
     return quality.duplicate_rows_report(_tables(spark, source_dir))
