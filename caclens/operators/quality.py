@@ -129,7 +129,7 @@ def check_accepted_values(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def check_relationships(tables: dict[str, DataFrame]) -> DataFrame:
-    """Child rows whose reference points to no parent row."""
+    """Child rows whose key points to no parent row."""
     frames = []
     for child, column, parent, parent_column in RELATIONSHIP_LINKS:
         c, p = tables[child], tables[parent]

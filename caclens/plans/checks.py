@@ -37,7 +37,7 @@ def check_accepted_values(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def check_relationships(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Child rows whose reference has no parent row."""
+    """Child rows whose key matches no parent row."""
     return quality.check_relationships(_tables(spark, source_dir, (SIGNUPS, SESSIONS, CONTACTS)))
 
 

@@ -1,4 +1,4 @@
-"""Typed contracts of the raw landing tables and their staged forms."""
+"""Typed layouts of the raw landing tables and their staged forms."""
 
 from __future__ import annotations
 
