@@ -25,8 +25,9 @@ _SENSITIVE = re.compile(r"passw|pwd|secret|token|api_?key|access_?key|private_?k
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 #: Characters before a candidate that must hold a sensitive word, and around it that prime the compressor.
 NEAR, AROUND = 48, 400
-#: Marginal compressed bytes for each character from which a string counts as random; hexadecimal digits take 0.5.
-NOVELTY = 0.45
+#: Marginal compressed bytes for each character from which a string counts as random, and the same for
+#: hexadecimal digits.  Random ones take about 0.8 and 0.5; joined-up names stay below 0.7.
+NOVELTY, HEX_NOVELTY = 0.7, 0.45
 
 #: Common names in code and settings: what is made of them is no secret.
 IDENTIFIERS = """
@@ -93,7 +94,8 @@ def find_secrets(text: str, novelty: Novelty) -> list[tuple[int, int, int, int]]
             done = end
             own = text[start:end]
             if re.search("[0-9]", own) and re.search("[A-Za-z]", own):
-                if (extra := novelty(text, start, end)) >= NOVELTY * len(own):
+                least = HEX_NOVELTY if re.fullmatch("[0-9A-Fa-f-]+", own) else NOVELTY
+                if (extra := novelty(text, start, end)) >= least * len(own):
                     spans.append((start, 3, end, extra))
     return sorted(spans)
 

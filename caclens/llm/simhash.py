@@ -140,10 +140,8 @@ def one_per_group(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> DataF
     ``docs`` must be read from files, whose names and row numbers tell
     repeated rows apart.  A NULL doc_id sorts last.
     """
-    keyed = docs.withColumn("_row", F.struct(
-        F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("doc"),
-        F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")))
-    kept = near_duplicates(keyed, "_row", "text", shingle, max_bits).where("id = component")
-    kept = kept.select(F.col("id.file").alias("_file"), F.col("id.row").alias("_at"))
-    return keyed.withColumns({"_file": F.col("_row.file"), "_at": F.col("_row.row")}) \
-        .join(kept, ["_file", "_at"], "left_semi").select(*docs.columns)
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("doc"),
+                   F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("at"))
+    keyed = docs.select(F.struct(*docs.columns).alias("doc"), row.alias("row"))
+    kept = near_duplicates(keyed, "row", "doc.text", shingle, max_bits).where("id = component").select("id.file", "id.at")
+    return keyed.select("doc", "row.file", "row.at").join(kept, ["file", "at"], "left_semi").select("doc.*")
