@@ -64,7 +64,8 @@ def retention_features(current_signups: DataFrame, sessions: DataFrame, contacts
     # Requests of sessions dated 0-60 days after signup: per session first, then per provider.
     req_per_session = (contacts.where(F.col("session_id").isNotNull()).groupBy("session_id")
                        .agg(F.count(F.lit(1)).alias("nr")))
-    s = sessions.select("session_id", "therapist_id", "session_date").join(req_per_session, "session_id", "inner")
+    s = (sessions.select("session_id", "therapist_id", "session_date").join(req_per_session, "session_id", "inner")
+         .groupBy("therapist_id", "session_date").agg(F.sum("nr").alias("nr")))
     u = units.select("therapist_id", F.col("signup_date").alias("sd"))
     early_req = (s.join(u, "therapist_id", "inner")
                  .where((F.col("session_date") >= F.col("sd")) & (F.col("session_date") <= F.date_add("sd", 60)))
@@ -94,10 +95,11 @@ def conversion_features(sessions: DataFrame, contacts: DataFrame) -> DataFrame:
     one_session = (sessions.where(F.col("session_id").isNotNull())
                    .groupBy("session_id")
                    .agg(F.min(F.struct("channel", "page_views", "session_date")).alias("s")))
-    firsts = (contacts.where(F.col("request_id").isNotNull())
-              .groupBy("request_id")
-              .agg(F.min(F.struct("session_id", "request_date", "converted")).alias("r")))
-    j = firsts.select("request_id", "r.*").join(one_session, "session_id", "inner")
+    # Of a request's deliveries only those with a known session count, so the join comes first.
+    j = (contacts.where(F.col("request_id").isNotNull()).join(one_session, "session_id", "inner")
+         .groupBy("request_id")
+         .agg(F.min(F.struct("session_id", "request_date", "converted", "s")).alias("r"))
+         .select("request_id", "r.*"))
     lag = days_between("request_date", F.col("s.session_date"))
     return j.select(
         "request_id",

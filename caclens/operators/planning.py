@@ -136,46 +136,48 @@ def channel_response(current_signups: DataFrame, spend: DataFrame) -> DataFrame:
 
 
 def budget_reallocation(current_signups: DataFrame, spend: DataFrame, budgets: DataFrame,
-                        max_iterations: int = 200, tolerance: float = 0.005) -> DataFrame:
+                        tolerance: float = 0.005) -> DataFrame:
     """Move a fixed weekly budget between channels to lower the mission-adjusted cost.
 
-    Starting from the planned budgets, each round shifts budget towards the
-    channels whose next dollar buys the most mission signups (a
-    multiplicative update on the marginal returns) and stops when no
-    channel's allocation moves by more than ``tolerance`` dollars.  The
-    state is one row per channel; each round's result is checkpointed to
-    the cluster's checkpoint folder, which cuts the lineage of the loop.
+    Each round gives a channel the share of the budget that it has of the
+    mission signups bought by the last split, until no channel moves by
+    ``tolerance`` dollars.  With the assumed response every round halves the
+    distance (in logarithms) to the best split, so the rounds always end.  A
+    planned channel without measured spend and mission signups keeps its
+    budget.  The state is one row per channel, checkpointed each round.
     """
+    from caclens.functions import clean_channel
     from caclens.session import checkpoint_root
 
-    spark = budgets.sparkSession
-    checkpoint_root(spark)
-    e = RESPONSE_ELASTICITY
-    planned = budgets.groupBy("channel").agg(F.sum("weekly_budget").cast("double").alias("planned_weekly"))
-    resp = channel_response(current_signups, spend)
-    state = resp.join(planned, "channel", "inner").withColumn("alloc", F.col("planned_weekly"))
-    total = state.agg(F.sum("alloc")).scalar()
-    everything = Window.partitionBy()
-    iterations = 0
-    state = state.checkpoint()
-    for iterations in range(1, max_iterations + 1):
-        marginal = F.col("scale") * F.lit(e) * F.pow(F.col("alloc"), F.lit(e - 1.0))
-        weight = F.col("alloc") * marginal
-        nxt = state.withColumn("new_alloc", total * weight / F.sum(weight).over(everything))
-        nxt = nxt.withColumn("moved", F.abs(F.col("new_alloc") - F.col("alloc"))).checkpoint()
-        moved = nxt.agg(F.max("moved")).first()[0]
-        state = nxt.drop("alloc", "moved").withColumnRenamed("new_alloc", "alloc")
-        if moved is None or moved < tolerance:
-            break
-    mission_now = F.col("scale") * F.pow(F.col("planned_weekly"), F.lit(e))
-    mission_new = F.col("scale") * F.pow(F.col("alloc"), F.lit(e))
+    checkpoint_root(budgets.sparkSession)
+    e = F.lit(RESPONSE_ELASTICITY)
+    planned = (budgets.groupBy(F.coalesce(clean_channel("channel"), "channel").alias("channel"))
+               .agg(F.coalesce(F.sum("weekly_budget").cast("double"), F.lit(0.0)).alias("planned_weekly")))
+    response = channel_response(current_signups, spend).select("channel", "scale")
+    measured = F.col("scale").isNotNull()
+    every = Window.partitionBy(measured)
+    state = (planned.join(response, "channel", "left")
+             .withColumn("total", F.sum("planned_weekly").over(every))
+             .withColumn("alloc", F.when(measured, F.avg("planned_weekly").over(every)).otherwise(F.col("planned_weekly")))
+             .checkpoint())
+    iterations, moved = 0, tolerance
+    while moved >= tolerance:
+        bought = F.col("scale") * F.pow("alloc", e)
+        share = F.coalesce(F.try_divide(bought, F.sum(bought).over(every)), F.lit(0.0))
+        state = (state.withColumn("new", F.when(measured, F.col("total") * share).otherwise(F.col("alloc")))
+                 .withColumn("moved", F.abs(F.col("new") - F.col("alloc")))
+                 .drop("alloc").withColumnRenamed("new", "alloc").checkpoint())
+        moved = state.agg(F.max("moved")).first()[0] or 0.0
+        iterations += 1
+    mission_now = F.col("scale") * F.pow("planned_weekly", e)
+    mission_new = F.col("scale") * F.pow("alloc", e)
     return state.select(
         "channel",
         F.round("planned_weekly", 2).alias("planned_weekly_usd"),
         F.round("alloc", 2).alias("proposed_weekly_usd"),
         F.round(mission_now, 4).alias("mission_signups_planned"),
         F.round(mission_new, 4).alias("mission_signups_proposed"),
-        F.round(F.col("planned_weekly") / mission_now, 2).alias("cac_mission_planned"),
-        F.round(F.col("alloc") / mission_new, 2).alias("cac_mission_proposed"),
+        F.round(F.try_divide(F.col("planned_weekly"), mission_now), 2).alias("cac_mission_planned"),
+        F.round(F.try_divide(F.col("alloc"), mission_new), 2).alias("cac_mission_proposed"),
         F.lit(iterations).alias("iterations"),
     )

@@ -75,9 +75,16 @@ def cohort_growth_frame(spark: SparkSession, source_dir: str) -> DataFrame:
     return cohorts.cohort_growth(_signups(spark, source_dir))
 
 
+#: The order in which each stored mart is read back.
+MART_ORDER = {
+    "cac_by_channel": ["channel", "signup_week"],
+    "funnel_conversion": ["channel", "session_week"],
+    "cohort_growth": ["cohort_month", "channel"],
+}
+
+
 def _store_one(spark: SparkSession, source_dir: str, name: str, df: DataFrame) -> DataFrame:
-    out = store_for(spark, source_dir).write(df, name)
-    return out
+    return store_for(spark, source_dir).write(df, name).orderBy(*map(F.asc_nulls_last, MART_ORDER[name]))
 
 
 def cac_by_channel(spark: SparkSession, source_dir: str) -> DataFrame:

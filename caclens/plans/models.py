@@ -13,19 +13,26 @@ from caclens.sources.raw import Sources
 from caclens.sources.tables import store_for
 
 
+def _store_quality(spark: SparkSession, source_dir: str, model: str, auc: float) -> None:
+    """Keep a model's holdout AUC beside it, as the table ``<model>_quality``."""
+    store_for(spark, source_dir).write(spark.createDataFrame([(model, auc)], "model string, holdout_auc double"), f"{model}_quality")
+
+
 def retention_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
     """Six-month retention scores per provider; the fitted model is saved for new signups."""
     path = f"{store_for(spark, source_dir).root}/models/retention_classifier"
-    scores, _model, _auc = models.retention_classifier(_current(spark, source_dir), _sessions(spark, source_dir),
+    scores, _model, auc = models.retention_classifier(_current(spark, source_dir), _sessions(spark, source_dir),
                                                        _contacts(spark, source_dir), model_path=path)
+    _store_quality(spark, source_dir, "retention_classifier", auc)
     return scores
 
 
 def contact_conversion_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Booking probability per contact request; the fitted model is saved."""
     path = f"{store_for(spark, source_dir).root}/models/contact_conversion"
-    scores, _model, _auc = models.contact_conversion_model(_sessions(spark, source_dir),
+    scores, _model, auc = models.contact_conversion_model(_sessions(spark, source_dir),
                                                            _contacts(spark, source_dir), model_path=path)
+    _store_quality(spark, source_dir, "contact_conversion", auc)
     return scores
 
 

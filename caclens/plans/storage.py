@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from caclens.functions import month_start
 from caclens.operators import current_state, staging
@@ -70,10 +69,12 @@ def merge_latest_signups(store: TableStore, batch: DataFrame, name: str = "signu
     applied in any order.
     """
     cols = current_state.SIGNUP_COLUMNS
-    merged = batch.select(*cols)
-    if store.exists(name):
-        merged = store.read(name).select(*cols).unionByName(merged)
-    return store.write(current_state.latest_signups(merged), name)
+
+    def merged(stored: DataFrame | None) -> DataFrame:
+        rows = batch.select(*cols)
+        return current_state.latest_signups(stored.select(*cols).unionByName(rows) if stored is not None else rows)
+
+    return store.merge(name, merged)
 
 
 def signups_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -83,10 +84,9 @@ def signups_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 SESSIONS_STORE = "sessions_loaded"
-_PROGRESS_SCHEMA = T.StructType([T.StructField("batch_end", T.TimestampType())])
 
 
-def load_sessions_batch(store: TableStore, batch: DataFrame, batch_end=None) -> str:
+def load_sessions_batch(store: TableStore, batch: DataFrame, batch_end: int | None = None) -> str:
     """Append a batch's new session ids to the stored sessions; return the part's version.
 
     Only ids absent from every committed part are appended, each as its
@@ -116,20 +116,19 @@ def stored_sessions(store: TableStore) -> DataFrame:
 def sessions_incremental_load(spark: SparkSession, source_dir: str, upto: str | None = None) -> DataFrame:
     """Append sessions landed since the last committed batch (up to ``upto``).
 
-    The resume point is the greatest committed landing-time bound; rows at
-    or before it were handled by an earlier batch.
+    The next batch starts at the latest landing time loaded so far, that
+    instant included: rows may still arrive with it, and ids that are stored
+    already are left out.  Rows without a landing time are always looked at.
     """
     store = store_for(spark, source_dir)
     sessions = Sources(spark, source_dir).sessions
     resume = store.last_watermark(SESSIONS_STORE)
     batch = sessions
     if resume is not None:
-        batch = batch.where(F.col("loaded_at") > F.lit(resume))
+        batch = batch.where(F.col("loaded_at").isNull() | (F.unix_micros("loaded_at") >= resume))
     if upto is not None:
-        batch = batch.where(F.col("loaded_at") <= F.lit(upto).cast("timestamp"))
-        batch_end = upto
-    else:
-        batch_end = batch.agg(F.max("loaded_at")).first()[0] or resume
+        batch = batch.where(F.col("loaded_at").isNull() | (F.col("loaded_at") <= F.lit(upto).cast("timestamp")))
+    batch_end = batch.agg(F.max(F.unix_micros("loaded_at"))).first()[0] or resume
     load_sessions_batch(store, batch, batch_end)
     return stored_sessions(store)
 
@@ -157,8 +156,7 @@ def store_sessions_by_month(sessions: DataFrame, path: str) -> None:
 def sessions_partitioned_store(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store sessions by month and report rows per stored partition."""
     path = sessions_partitioned_folder(spark, source_dir)
-    staged = staging.stage(Sources(spark, source_dir).sessions, SESSIONS)
-    store_sessions_by_month(staged, path)
+    store_sessions_by_month(Sources(spark, source_dir).sessions, path)
     return (spark.read.parquet(path).groupBy("session_month")
             .agg(F.count(F.lit(1)).alias("n_rows")))
 

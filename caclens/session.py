@@ -43,8 +43,8 @@ def storage_root(spark: SparkSession) -> str:
     """Folder that holds the stored tables of this library.
 
     Taken from ``caclens.storage.root`` when set, else a ``caclens`` folder
-    inside the session's warehouse directory, which on a cluster is shared
-    storage every executor can reach.
+    inside the session's warehouse directory.  On a cluster either must lie on
+    storage that every executor can reach.
     """
     root = spark.conf.get(STORAGE_ROOT_CONF, None)
     if root:
@@ -58,8 +58,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Taken from ``spark.checkpoint.dir`` (or the one already set on the
     SparkContext).  Only when the session names none is a folder under the
-    storage root used, which sits in the shared warehouse, never on a
-    machine-local disk.
+    storage root used.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if root:

@@ -43,9 +43,10 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, table_name: s
     """Read headed CSV by column name and cast to ``schema``.
 
     Every column is read as text first; the header decides which text goes
-    to which column.  Line ends may be LF or CRLF.
+    to which column.  Line ends may be LF or CRLF.  A row with more or fewer
+    fields than the header fails the read.
     """
-    raw = (spark.read.options(**_CSV_OPTIONS).option("inferSchema", "false")
+    raw = (spark.read.options(**_CSV_OPTIONS).option("inferSchema", "false").option("mode", "FAILFAST")
            .option("emptyValue", _QUOTED_EMPTY).csv(path))
     # A quoted empty field is an empty string; an unquoted one is NULL.
     texts = raw.select([F.when(F.col(c) == _QUOTED_EMPTY, F.lit("")).otherwise(F.col(c)).alias(c)

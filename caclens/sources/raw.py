@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -17,8 +17,8 @@ def conform(df: DataFrame, schema: T.StructType, table_name: str) -> DataFrame:
     """Select the declared columns by name and fix their types.
 
     Extra columns are dropped.  A missing column raises at once, before any
-    job runs.  A column of another type is cast; with ANSI mode on, a value
-    that cannot be held by the declared type fails the job that reads it.
+    job runs.  A column of another type is cast; a value that the declared
+    type cannot hold unchanged fails the job that reads it.
     """
     present = {f.name: f.dataType for f in df.schema.fields}
     missing = [f.name for f in schema.fields if f.name not in present]
@@ -28,11 +28,26 @@ def conform(df: DataFrame, schema: T.StructType, table_name: str) -> DataFrame:
     for field in schema.fields:
         c = F.col(field.name)
         if present[field.name] != field.dataType:
-            c = c.cast(field.dataType)
+            c = lossless(c, present[field.name], field.dataType, f"{table_name}.{field.name}")
         cols.append(c.alias(field.name))
     return df.select(cols)
 
 
+def lossless(value: Column, given: T.DataType, wanted: T.DataType, name: str) -> Column:
+    """``value`` as ``wanted``, or an error where that would change it, such as 3.7 as an integer."""
+    cast = value.cast(wanted)
+    if not isinstance(given, T.StringType):
+        same = cast.cast(given) == value
+    elif isinstance(wanted, T.DateType):
+        same = cast.cast("timestamp") == value.cast("timestamp")
+    elif isinstance(wanted, T.DecimalType):
+        same = cast == value.cast("decimal(38,12)")
+    else:  # reading the text fails by itself if it is no such value
+        return cast
+    return F.when(value.isNull() | same, cast).otherwise(
+        F.raise_error(F.concat(F.lit(f"{name} cannot hold "), value.cast("string"))).cast(wanted))
+
+
 def source_path(source_dir: str, name: str) -> str:
     """Landing layout: one Parquet dataset per table, ``<dir>/<table>.parquet``."""
     return f"{source_dir.rstrip('/')}/{name}.parquet"

@@ -2,8 +2,9 @@
 
 A stored table is a series of immutable snapshot folders under
 ``<root>/<table>/<run id>``.  Writing a snapshot does not change what
-readers see; a commit does, by appending one small file to a commit log at
-``<root>/_commits``.  A job that stops midway leaves an uncommitted folder
+readers see; a commit does, by adding one small file in a folder of its own
+under ``<root>/_log``, so jobs that commit at the same time do not touch each
+other's files.  The last commit of a table names its current snapshot.  A job that stops midway leaves an uncommitted folder
 that no reader ever looks at, and readers always see the complete previous
 or complete new contents.  Several tables can be committed in one file, so
 a multi-table job becomes visible all at once.
@@ -16,7 +17,7 @@ from __future__ import annotations
 
 import hashlib
 import re
-from datetime import datetime, timezone
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -28,8 +29,8 @@ from caclens.session import new_run_id, storage_root
 _COMMIT_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType(), False),
     T.StructField("version", T.StringType(), False),
-    T.StructField("committed_at", T.TimestampType(), False),
-    T.StructField("watermark", T.TimestampType(), True),
+    T.StructField("commit_id", T.StringType(), False),
+    T.StructField("watermark", T.LongType(), True),
 ])
 
 
@@ -39,7 +40,7 @@ class TableStore:
         self.root = root.rstrip("/")
 
     def _commit_log(self) -> str:
-        return f"{self.root}/_commits"
+        return f"{self.root}/_log"
 
     def path(self, name: str, version: str) -> str:
         return f"{self.root}/{name}/{version}"
@@ -53,20 +54,15 @@ class TableStore:
         writer.parquet(self.path(name, version))
         return version
 
-    def commit(self, versions: dict[str, str], watermark=None) -> None:
-        """Make the staged snapshots current, all in one append.
+    def commit(self, versions: dict[str, str], watermark: int | None = None) -> None:
+        """Make the staged snapshots current, all at once.
 
-        ``watermark`` optionally records how far the input was processed,
-        for jobs that resume from where the last commit stopped.
+        ``watermark`` optionally records how far the input was processed, in
+        microseconds since 1970 UTC, for jobs that resume from there.
         """
-        now = datetime.now(timezone.utc)
-        if isinstance(watermark, str):
-            watermark = datetime.fromisoformat(watermark)
-        if watermark is not None and watermark.tzinfo is None:
-            watermark = watermark.replace(tzinfo=timezone.utc)
-        rows = [(name, version, now, watermark) for name, version in sorted(versions.items())]
-        (self.spark.createDataFrame(rows, _COMMIT_SCHEMA)
-         .coalesce(1).write.mode("append").parquet(self._commit_log()))
+        commit_id = new_run_id()
+        rows = [(name, version, commit_id, watermark) for name, version in sorted(versions.items())]
+        self.spark.createDataFrame(rows, _COMMIT_SCHEMA).coalesce(1).write.parquet(f"{self._commit_log()}/{commit_id}")
 
     def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
         """Stage and commit one table; return the stored rows."""
@@ -74,9 +70,22 @@ class TableStore:
         self.commit({name: version})
         return self.spark.read.parquet(self.path(name, version))
 
+    def merge(self, name: str, change: Callable[[DataFrame | None], DataFrame]) -> DataFrame:
+        """Replace a table by ``change`` of its current rows (None if there are none yet).
+
+        When another job commits the table meanwhile, the change is made again
+        on the newer rows, so ``change`` may run more than once.
+        """
+        while True:
+            before = self.current_version(name)
+            version = self.stage(change(self.spark.read.parquet(self.path(name, before)) if before else None), name)
+            if self.current_version(name) == before:
+                self.commit({name: version})
+                return self.spark.read.parquet(self.path(name, version))
+
     def _log(self, name: str) -> DataFrame | None:
         try:
-            log = self.spark.read.schema(_COMMIT_SCHEMA).parquet(self._commit_log())
+            log = self.spark.read.schema(_COMMIT_SCHEMA).parquet(f"{self._commit_log()}/*")
         except AnalysisException:
             return None
         return log.where(F.col("table_name") == name)
@@ -85,7 +94,7 @@ class TableStore:
         log = self._log(name)
         if log is None:
             return None
-        row = log.agg(F.max("version").alias("v")).first()
+        row = log.agg(F.max_by("version", "commit_id").alias("v")).first()
         return row["v"] if row else None
 
     def committed_versions(self, name: str) -> list[str]:
@@ -95,7 +104,7 @@ class TableStore:
             return []
         return sorted(r["version"] for r in log.select("version").distinct().collect())
 
-    def last_watermark(self, name: str):
+    def last_watermark(self, name: str) -> int | None:
         """The greatest processing bound committed for a table, or None."""
         log = self._log(name)
         if log is None:

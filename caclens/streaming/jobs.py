@@ -162,11 +162,8 @@ def signups_stream_upsert(spark: SparkSession, signups_folder: str, state_root:
     cols = current_state.SIGNUP_COLUMNS
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        merged = batch.select(*cols)
-        if store.exists("signups_current"):
-            merged = store.read("signups_current").select(*cols).unionByName(merged)
-        version = store.stage(current_state.latest_signups(merged), "signups_current")
-        store.commit({"signups_current": version})
+        store.merge("signups_current", lambda stored: current_state.latest_signups(
+            stored.select(*cols).unionByName(batch.select(*cols)) if stored is not None else batch.select(*cols)))
 
     _run(read_stream(spark, signups_folder, SIGNUPS, files_per_batch), handle, checkpoint)
     return store.read("signups_current")
@@ -176,17 +173,22 @@ def signups_stream_upsert(spark: SparkSession, signups_folder: str, state_root:
 
 def contacts_stream_dedup(spark: SparkSession, contacts_folder: str, state_root: str, checkpoint: str,
                           files_per_batch: int = 1) -> DataFrame:
-    """Append the first delivery of each request id; later repeats are suppressed forever."""
+    """Keep the first delivery of each request id; later repeats are suppressed forever.
+
+    A repeat that landed no later than the stored delivery is kept beside it,
+    and the smaller of the two is returned, however they fell into batches.
+    """
     state = BatchState(spark, f"{state_root}/state")
     schema = RAW_SCHEMAS[CONTACTS]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         firsts = current_state.first_contacts(batch)
-        seen = state.read("contacts_first", schema, before=batch_id).select("request_id")
-        state.write(firsts.join(seen, "request_id", "left_anti"), "contacts_first", batch_id)
+        seen = state.read("contacts_first", schema, before=batch_id).select(F.col("request_id").alias("id"), F.col("loaded_at").alias("landed"))
+        repeat = (F.col("request_id") == F.col("id")) & (F.col("landed").isNull() | (F.col("landed") < F.col("loaded_at")))
+        state.write(firsts.join(seen, repeat, "left_anti"), "contacts_first", batch_id)
 
     _run(read_stream(spark, contacts_folder, CONTACTS, files_per_batch), handle, checkpoint)
-    return state.read("contacts_first", schema)
+    return current_state.first_contacts(state.read("contacts_first", schema))
 
 
 # ------------------------------------------------------ weekly cut-off counts
@@ -225,11 +227,12 @@ def sessions_weekly_with_cutoff(spark: SparkSession, sessions_folder: str, state
         rows.unpersist()
         # Close weeks whose close time the stream has passed and that are not yet emitted.
         seen = state.read("week_counts", _CUT)
-        max_loaded = batch.agg(F.max("loaded_at")).scalar()
+        max_loaded = batch.agg(F.max(F.unix_micros("loaded_at"))).scalar()
         totals = seen.groupBy("channel", "session_week").agg(
             F.sum("on_time_sessions").cast("bigint").alias("on_time_sessions"))
         emitted = state.read("closed_weeks", _CLOSED, before=batch_id).select("channel", "session_week")
-        due = totals.where(F.date_add("session_week", CLOSE_AFTER_DAYS).cast("timestamp") <= max_loaded)
+        closes = (F.unix_date("session_week").cast("long") + CLOSE_AFTER_DAYS) * F.lit(86_400_000_000)
+        due = totals.where(closes <= max_loaded)
         cond = due["channel"].eqNullSafe(emitted["channel"]) & (due["session_week"] == emitted["session_week"])
         new = due.join(emitted, cond, "left_anti")
         state.write(new.withColumn("closed_at_batch", F.lit(int(batch_id)).cast("long")), "closed_weeks", batch_id)

@@ -241,7 +241,7 @@ def test_marts_plan_without_python_or_cartesian(spark, sf001):
         for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
             assert bad not in text
     scan = marts.cac_by_channel_frame(spark, sf001)._jdf.queryExecution().executedPlan().toString()
-    assert "loaded_at" not in scan.split("ReadSchema")[1].split("\n")[0] if "ReadSchema" in scan else True
+    assert "loaded_at" not in scan.split("ReadSchema")[1].split("\n")[0]
 
 
 def test_results_do_not_depend_on_partitioning(spark, sf001):

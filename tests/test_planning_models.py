@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from datetime import date
 
 from pyspark.sql import functions as F
 
@@ -17,8 +18,24 @@ def test_reallocation_keeps_budget_and_buys_more_mission_signups(spark, sf001):
     planned = sum(r.planned_weekly_usd for r in out)
     proposed = sum(r.proposed_weekly_usd for r in out)
     assert math.isclose(planned, proposed, rel_tol=1e-6, abs_tol=0.05)
-    assert sum(r.mission_signups_proposed for r in out) >= sum(r.mission_signups_planned for r in out) - 1e-6
+    measured = [r for r in out if r.mission_signups_planned is not None]
+    assert sum(r.mission_signups_proposed for r in measured) >= sum(r.mission_signups_planned for r in measured) - 1e-6
     assert all(r.proposed_weekly_usd >= 0 for r in out)
+    everything = src.budgets.agg(F.sum("weekly_budget")).first()[0]
+    assert math.isclose(planned, everything, abs_tol=0.05)
+
+
+def test_reallocation_ends_at_the_best_split(spark):
+    """With signups growing as the square root of spend, the best shares go by the squared response."""
+    day = date(2024, 1, 1)
+    signups = spark.createDataFrame(
+        [(f"{c}{i}", day, c, True, True) for c, n in (("organic", 4), ("social", 8)) for i in range(n)],
+        "therapist_id string, signup_date date, referral_source string, insurance_accepted boolean, active_6m boolean")
+    spend = spark.createDataFrame([("organic", day, 100), ("social", day, 100)], "channel string, spend_date date, spend_usd int")
+    budgets = spark.createDataFrame([("organic", 90), ("social", 10), ("partner", 100), ("billboard", 5)], "channel string, weekly_budget int")
+    out = {r.channel: r.proposed_weekly_usd for r in planning.budget_reallocation(signups, spend, budgets).collect()}
+    assert out["organic"] + out["social"] == 100 and abs(out["social"] - 80) < 0.02
+    assert (out["partner"], out["billboard"]) == (100, 5)
 
 
 def test_forecast_covers_the_weeks_after_the_data(spark, sf001):
@@ -27,10 +44,10 @@ def test_forecast_covers_the_weeks_after_the_data(spark, sf001):
     rows = fc.collect()
     channels = {r.channel for r in rows}
     assert channels <= {"paid_search", "organic", "referral", "partner", "social"}
-    first_week = src.signups.agg(F.min(F.trunc("signup_date", "week"))).first()[0]
+    last_day = src.signups.agg(F.max("signup_date")).first()[0]
     for ch in channels:
         weeks = sorted(r.week for r in rows if r.channel == ch)
-        assert len(weeks) == 8 and weeks[0] > first_week
+        assert len(weeks) == 8 and weeks[0] > last_day
         assert all(w.weekday() == 0 for w in weeks)
         assert all((b - a).days == 7 for a, b in zip(weeks, weeks[1:]))
         assert all(r.lower_95 <= r.forecast_signups <= r.upper_95 for r in rows if r.channel == ch)
