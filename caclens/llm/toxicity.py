@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -42,12 +43,18 @@ class ToxicityModel:
     @classmethod
     def fit(cls, texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
         """Learn the dictionaries, then how savings relate to the labels (a calibrated probability)."""
-        tokens = Tokens(texts, LETTERS)
-        words = tokens.words.cast(pa.large_binary()).to_pylist()
-        text = np.repeat(np.arange(len(toxic)), np.diff(tokens.bounds))
-        seen = np.unique(text.astype(np.int64) * max(1, len(words)) + tokens.codes)  # each word once a text
-        marked = toxic[seen // max(1, len(words))]
-        counts = [np.bincount(seen[marked == k] % max(1, len(words)), minlength=len(words)) for k in (False, True)]
+        parts = [part.column(0) for part in pieces(pa.record_batch([texts], ["text"]), 0)] if len(texts) else []
+        seen_in = [Counter(), Counter()]  # texts of each class that hold a word
+        start = 0
+        for part in parts:
+            tokens, marks = Tokens(part, LETTERS), toxic[start:start + len(part)]
+            start += len(part)
+            own, found = max(1, len(tokens.words)), tokens.words.cast(pa.large_binary()).to_pylist()
+            seen = np.unique(np.repeat(np.arange(len(part)), np.diff(tokens.bounds)) * own + tokens.codes)
+            for k in (0, 1):
+                seen_in[k].update(dict(zip(found, np.bincount(seen[marks[seen // own] == k] % own, minlength=len(found)).tolist())))
+        words = list(seen_in[0])
+        counts = [np.array([x[w] for w in words], np.int64) for x in seen_in]
         sizes = [int((~toxic).sum()), int(toxic.sum())]
         order = np.array(sorted(range(len(words)), key=lambda i: (-counts[0][i] - counts[1][i], words[i])), int)
         own, taken = {}, set()
@@ -61,21 +68,26 @@ class ToxicityModel:
         special = (b" " + b" ".join(reversed([words[i] for i in own[True]])))[-OWN_BYTES:] + b" "
         usual = b" " + b" ".join([words[i] for i in own[False]] + common[SHARED_WORDS:SHARED_WORDS + OWN_BYTES])
         model = cls(shared + special, shared + usual[:len(special) - 1].ljust(len(special) - 1) + b" ", shared[-200:-100], np.zeros(0))
-        model._calibrate(model.features(tokens), toxic)
+        features = [model.features(Tokens(part, LETTERS)) for part in parts]
+        model._calibrate(np.concatenate([np.zeros((0, len(SAVINGS) + 1)), *features]), toxic)
         return model
 
     def _calibrate(self, features: np.ndarray, toxic: np.ndarray) -> None:
-        """Ridge logistic regression by Newton steps."""
+        """Ridge logistic regression by Newton steps, each halved until it lowers the loss."""
         x, y = np.column_stack([np.ones(len(features)), features]), toxic.astype(float)
         share = (y.sum() + 0.5) / (len(y) + 1)
+        loss = lambda w: (np.logaddexp(0, x @ w) - y * (x @ w)).sum() + 0.05 * (w[1:] ** 2).sum()
         w = np.zeros(x.shape[1])
         w[0] = np.log(share / (1 - share))
-        for _ in range(30):
+        for _ in range(100):
             p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
             step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 0.1 * np.eye(len(w)), x.T @ (y - p) - 0.1 * np.r_[0, w[1:]])
-            w += step
+            now = loss(w)
+            while loss(w + step) > now and np.abs(step).max() > 1e-9:
+                step /= 2
             if np.abs(step).max() < 1e-8:
                 break
+            w += step
         self.weights = w
 
     def savings(self, words: list[bytes]) -> np.ndarray:
