@@ -43,7 +43,7 @@ class ToxicityModel:
     @classmethod
     def fit(cls, texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
         """Learn the dictionaries, then how savings relate to the labels (a calibrated probability)."""
-        parts = [part.column(0) for part in pieces(pa.record_batch([texts], ["text"]), 0)] if len(texts) else []
+        parts = [part.column(0) for part in pieces(pa.record_batch([texts], ["text"]), 0, 2 << 20)] if len(texts) else []
         seen_in = [Counter(), Counter()]  # texts of each class that hold a word
         start = 0
         for part in parts:
@@ -68,7 +68,8 @@ class ToxicityModel:
         special = (b" " + b" ".join(reversed([words[i] for i in own[True]])))[-OWN_BYTES:] + b" "
         usual = b" " + b" ".join([words[i] for i in own[False]] + common[SHARED_WORDS:SHARED_WORDS + OWN_BYTES])
         model = cls(shared + special, shared + usual[:len(special) - 1].ljust(len(special) - 1) + b" ", shared[-200:-100], np.zeros(0))
-        features = [model.features(Tokens(part, LETTERS)) for part in parts]
+        saved = dict(zip(words, model.savings(words).tolist()))
+        features = [model.features(Tokens(part, LETTERS), saved) for part in parts]
         model._calibrate(np.concatenate([np.zeros((0, len(SAVINGS) + 1)), *features]), toxic)
         return model
 
@@ -108,9 +109,10 @@ class ToxicityModel:
             size.append(np.fromiter(map(len, packed), np.int64, len(windows)))
         return size[0] - size[1]
 
-    def features(self, tokens: Tokens) -> np.ndarray:
+    def features(self, tokens: Tokens, known: dict[bytes, int] | None = None) -> np.ndarray:
         """For each text, the log counts of words that save so many bytes or more, and of all words."""
-        saved = self.savings(tokens.words.cast(pa.large_binary()).to_pylist())
+        words = tokens.words.cast(pa.large_binary()).to_pylist()
+        saved = np.array([known[w] for w in words], np.int64) if known else self.savings(words)
         saved = saved[tokens.codes] if len(saved) else saved
         count = [np.diff(np.concatenate([[0], np.cumsum(saved >= least)])[tokens.bounds]) for least in SAVINGS]
         return np.log1p(np.column_stack([*count, np.diff(tokens.bounds)]).astype(float))
