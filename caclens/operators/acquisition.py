@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from caclens.functions import count_flag, ratio, safe_divide, week_start
+from caclens.functions import count_flag, month_start, ratio, safe_divide, week_start
 
 CAC_BY_CHANNEL_COLUMNS = [
     "channel", "signup_week", "total_spend_usd", "therapists_acquired",
@@ -90,6 +90,18 @@ def cac_by_channel(signups: DataFrame, spend: DataFrame, sort: bool = True) -> D
     return out
 
 
+def cac_by_channel_monthly(signups: DataFrame, spend: DataFrame) -> DataFrame:
+    """Monthly acquisition cost per channel; a spend row counts in the month of its own date."""
+    months = (signups.groupBy(F.col("referral_source").alias("channel"), month_start("signup_date").alias("signup_week"))
+              .agg(F.count(F.lit(1)).alias("therapists_acquired"),
+                   count_flag("insurance_accepted").alias("insurance_accepting_signups"),
+                   count_flag("active_6m").alias("retained_6m_signups")))
+    spent = (spend.groupBy("channel", month_start("spend_date").alias("spend_week"))
+             .agg(F.sum("spend_usd").alias("total_spend_usd")))
+    return (cac_metrics(join_weekly_spend(months, spent)).withColumnRenamed("signup_week", "signup_month")
+            .orderBy(F.asc_nulls_last("channel"), F.asc_nulls_last("signup_month")))
+
+
 def summary_metrics(totals: DataFrame) -> DataFrame:
     """All-time cost per signup, per insurance-accepting and per mission signup."""
     spend = F.col("total_spend_usd")

@@ -29,6 +29,14 @@ def cohort_assign(signups: DataFrame) -> DataFrame:
     )
 
 
+def cohort_retention_by_insurance(signups: DataFrame) -> DataFrame:
+    """Six-month retention of each monthly cohort, apart for providers that accept insurance; NULL counts as no."""
+    return (signups.groupBy(month_start("signup_date").alias("cohort_month"),
+                            F.coalesce("insurance_accepted", F.lit(False)).alias("accepts_insurance"))
+            .agg(F.count(F.lit(1)).alias("cohort_size"), count_flag("active_6m").alias("retained_6m"))
+            .withColumn("retention_rate_6m", ratio("retained_6m", "cohort_size", 4)))
+
+
 def cohort_growth(signups: DataFrame, sort: bool = True) -> DataFrame:
     """Monthly cohorts per channel: size, insurance, retention, insurance among retained."""
     ins, ret = F.col("insurance_accepted"), F.col("active_6m")

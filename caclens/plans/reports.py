@@ -40,6 +40,21 @@ def cohort_growth_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
     return cohorts.cohort_growth_by_state(_signups(spark, source_dir))
 
 
+def cac_by_channel_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Acquisition cost per channel and month, for executive review."""
+    return acquisition.cac_by_channel_monthly(_signups(spark, source_dir), _spend(spark, source_dir))
+
+
+def cohort_retention_by_insurance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether providers that accept insurance also stay longer, per monthly cohort."""
+    return cohorts.cohort_retention_by_insurance(_signups(spark, source_dir))
+
+
+def funnel_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weekly funnel per state, by each provider's latest known state."""
+    return funnel.funnel_by_state(_sessions(spark, source_dir), _contacts(spark, source_dir), _current(spark, source_dir))
+
+
 def insurance_retention_crosstab(spark: SparkSession, source_dir: str) -> DataFrame:
     return cohorts.insurance_retention_crosstab(_signups(spark, source_dir))
 
@@ -201,6 +216,44 @@ SELECT CAST(date_trunc('month', signup_date) AS DATE) AS cohort_month, state, re
 FROM therapist_signups GROUP BY 1, 2, 3
 """
 
+CAC_BY_CHANNEL_MONTHLY_SQL = f"""
+SELECT m.*, {_r("total_spend_usd", "therapists_acquired", 2)} AS cac_all,
+       {_r("total_spend_usd", "insurance_accepting_signups", 2)} AS cac_insurance_accepting,
+       {_r("total_spend_usd", "retained_6m_signups", 2)} AS cac_retained_6m,
+       {_r("insurance_accepting_signups", "therapists_acquired", 4)} AS insurance_acceptance_rate,
+       {_r("retained_6m_signups", "therapists_acquired", 4)} AS retention_rate_6m
+FROM (SELECT channel, signup_month,
+             (SELECT CAST(sum(spend_usd) AS DECIMAL(22,2)) FROM marketing_spend x
+              WHERE x.channel = g.channel AND date_trunc('month', x.spend_date) = g.signup_month) AS total_spend_usd,
+             therapists_acquired, insurance_accepting_signups, retained_6m_signups
+      FROM (SELECT referral_source AS channel, CAST(date_trunc('month', signup_date) AS DATE) AS signup_month,
+                   count(*) AS therapists_acquired, count(*) FILTER (insurance_accepted) AS insurance_accepting_signups,
+                   count(*) FILTER (active_6m) AS retained_6m_signups
+            FROM therapist_signups GROUP BY ALL) g) m
+"""
+
+COHORT_RETENTION_BY_INSURANCE_SQL = f"""
+SELECT CAST(date_trunc('month', signup_date) AS DATE) AS cohort_month, insurance_accepted IS TRUE AS accepts_insurance,
+       count(*) AS cohort_size, count(*) FILTER (active_6m) AS retained_6m,
+       {_r("count(*) FILTER (active_6m)", "count(*)", 4)} AS retention_rate_6m
+FROM therapist_signups GROUP BY 1, 2
+"""
+
+FUNNEL_BY_STATE_SQL = f"""
+WITH {_CURRENT_SIGNUPS},
+visits AS (SELECT d.session_id, t.state, CAST(date_trunc('week', d.session_date) AS DATE) AS session_week
+           FROM directory_sessions d LEFT JOIN current_signups t USING (therapist_id)),
+weeks AS (SELECT state, session_week, count(*) AS total_sessions FROM visits GROUP BY ALL),
+asked AS (SELECT v.state, date_trunc('week', r.request_date) AS week, count(*) AS n, count(*) FILTER (r.converted) AS booked
+          FROM contact_requests r JOIN visits v USING (session_id) GROUP BY ALL),
+counted AS (SELECT w.*, coalesce(a.n, 0) AS contact_requests, coalesce(a.booked, 0) AS booked_sessions
+            FROM weeks w LEFT JOIN asked a ON a.state = w.state AND a.week = w.session_week)
+SELECT *, {_r("contact_requests", "total_sessions", 4)} AS session_to_contact_rate,
+       {_r("booked_sessions", "contact_requests", 4)} AS contact_to_booked_rate,
+       {_r("booked_sessions", "total_sessions", 4)} AS full_funnel_rate
+FROM counted
+"""
+
 INSURANCE_RETENTION_CROSSTAB_SQL = """
 SELECT referral_source AS channel, insurance_accepted, active_6m, count(*) AS n_rows
 FROM therapist_signups GROUP BY 1, 2, 3

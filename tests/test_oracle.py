@@ -43,6 +43,9 @@ CASES = {
     "channel_lift": (reports.channel_lift, reports.CHANNEL_LIFT_SQL),
     "quality_by_state": (reports.quality_by_state, reports.QUALITY_BY_STATE_SQL),
     "cohort_growth_by_state": (reports.cohort_growth_by_state, reports.COHORT_GROWTH_BY_STATE_SQL),
+    "cac_by_channel_monthly": (reports.cac_by_channel_monthly, reports.CAC_BY_CHANNEL_MONTHLY_SQL),
+    "cohort_retention_by_insurance": (reports.cohort_retention_by_insurance, reports.COHORT_RETENTION_BY_INSURANCE_SQL),
+    "funnel_by_state": (reports.funnel_by_state, reports.FUNNEL_BY_STATE_SQL),
     "insurance_retention_crosstab": (reports.insurance_retention_crosstab, reports.INSURANCE_RETENTION_CROSSTAB_SQL),
     "weighted_assign": (reports.weighted_assign, reports.WEIGHTED_ASSIGN_SQL),
     "stratified_sample": (reports.stratified_sample, reports.STRATIFIED_SAMPLE_SQL),
