@@ -201,47 +201,52 @@ SELECT s.session_id, s.therapist_id, s.session_date, s.channel, s.page_views,
 FROM directory_sessions s LEFT JOIN contact_requests c ON s.session_id = c.session_id
 """
 
-CAC_BY_CHANNEL_SQL = """
-WITH spend AS (
-  SELECT channel, CAST(date_trunc('week', spend_date) AS DATE) AS spend_week,
-         CAST(sum(spend_usd) AS DECIMAL(22,2)) AS total_spend_usd
-  FROM marketing_spend GROUP BY 1, 2),
-signups AS (
-  SELECT referral_source AS channel, CAST(date_trunc('week', signup_date) AS DATE) AS signup_week,
-         count(*) AS therapists_acquired,
-         CAST(sum(CASE WHEN insurance_accepted THEN 1 ELSE 0 END) AS BIGINT) AS insurance_accepting_signups,
-         CAST(sum(CASE WHEN active_6m THEN 1 ELSE 0 END) AS BIGINT) AS retained_6m_signups
-  FROM therapist_signups GROUP BY 1, 2)
-SELECT s.channel, s.signup_week, p.total_spend_usd, s.therapists_acquired,
-       s.insurance_accepting_signups, s.retained_6m_signups,
-       round(CAST(p.total_spend_usd AS DOUBLE) / nullif(CAST(s.therapists_acquired AS DOUBLE), 0) * 100) / 100 AS cac_all,
-       round(CAST(p.total_spend_usd AS DOUBLE) / nullif(CAST(s.insurance_accepting_signups AS DOUBLE), 0) * 100) / 100 AS cac_insurance_accepting,
-       round(CAST(p.total_spend_usd AS DOUBLE) / nullif(CAST(s.retained_6m_signups AS DOUBLE), 0) * 100) / 100 AS cac_retained_6m,
-       round(CAST(s.insurance_accepting_signups AS DOUBLE) / nullif(CAST(s.therapists_acquired AS DOUBLE), 0) * 10000) / 10000 AS insurance_acceptance_rate,
-       round(CAST(s.retained_6m_signups AS DOUBLE) / nullif(CAST(s.therapists_acquired AS DOUBLE), 0) * 10000) / 10000 AS retention_rate_6m
-FROM signups s LEFT JOIN spend p ON s.channel = p.channel AND s.signup_week = p.spend_week
-ORDER BY s.channel NULLS LAST, s.signup_week NULLS LAST
+
+def _rounded(num: str, den: str, digits: int) -> str:
+    return f"round(CAST({num} AS DOUBLE) / nullif(CAST({den} AS DOUBLE), 0) * 1e{digits}) / 1e{digits}"
+
+
+def weekly_cost_sql(signups: str, spend: str) -> str:
+    """Acquisition cost per channel and week over the two named relations."""
+    return f"""
+SELECT *, {_rounded("total_spend_usd", "therapists_acquired", 2)} AS cac_all,
+       {_rounded("total_spend_usd", "insurance_accepting_signups", 2)} AS cac_insurance_accepting,
+       {_rounded("total_spend_usd", "retained_6m_signups", 2)} AS cac_retained_6m,
+       {_rounded("insurance_accepting_signups", "therapists_acquired", 4)} AS insurance_acceptance_rate,
+       {_rounded("retained_6m_signups", "therapists_acquired", 4)} AS retention_rate_6m
+FROM (SELECT channel, signup_week,
+             (SELECT CAST(sum(spend_usd) AS DECIMAL(22,2)) FROM {spend} x
+              WHERE x.channel = g.channel AND date_trunc('week', x.spend_date) = g.signup_week) AS total_spend_usd,
+             therapists_acquired, insurance_accepting_signups, retained_6m_signups
+      FROM (SELECT referral_source AS channel, CAST(date_trunc('week', signup_date) AS DATE) AS signup_week,
+                   count(*) AS therapists_acquired, count(*) FILTER (insurance_accepted) AS insurance_accepting_signups,
+                   count(*) FILTER (active_6m) AS retained_6m_signups
+            FROM {signups} GROUP BY ALL) g)
 """
 
-FUNNEL_CONVERSION_SQL = """
-WITH ses AS (
-  SELECT channel, CAST(date_trunc('week', session_date) AS DATE) AS session_week, count(*) AS total_sessions
-  FROM directory_sessions GROUP BY 1, 2),
-con AS (
-  SELECT s.channel, CAST(date_trunc('week', c.request_date) AS DATE) AS request_week,
-         count(*) AS contact_requests, CAST(sum(CASE WHEN c.converted THEN 1 ELSE 0 END) AS BIGINT) AS booked_sessions
-  FROM contact_requests c JOIN directory_sessions s ON c.session_id = s.session_id GROUP BY 1, 2),
-j AS (
-  SELECT ses.channel, ses.session_week, ses.total_sessions,
-         coalesce(con.contact_requests, 0) AS contact_requests, coalesce(con.booked_sessions, 0) AS booked_sessions
-  FROM ses LEFT JOIN con ON ses.channel = con.channel AND ses.session_week = con.request_week)
-SELECT channel, session_week, total_sessions, contact_requests, booked_sessions,
-       round(CAST(contact_requests AS DOUBLE) / nullif(CAST(total_sessions AS DOUBLE), 0) * 10000) / 10000 AS session_to_contact_rate,
-       round(CAST(booked_sessions AS DOUBLE) / nullif(CAST(contact_requests AS DOUBLE), 0) * 10000) / 10000 AS contact_to_booked_rate,
-       round(CAST(booked_sessions AS DOUBLE) / nullif(CAST(total_sessions AS DOUBLE), 0) * 10000) / 10000 AS full_funnel_rate
-FROM j ORDER BY channel NULLS LAST, session_week NULLS LAST
+
+def weekly_funnel_sql(sessions: str, contacts: str) -> str:
+    """Visits, requests and bookings as dated events, counted per channel and week with visits."""
+    return f"""
+SELECT *, {_rounded("contact_requests", "total_sessions", 4)} AS session_to_contact_rate,
+       {_rounded("booked_sessions", "contact_requests", 4)} AS contact_to_booked_rate,
+       {_rounded("booked_sessions", "total_sessions", 4)} AS full_funnel_rate
+FROM (SELECT channel, CAST(date_trunc('week', day) AS DATE) AS session_week, count(*) FILTER (kind = 'visit') AS total_sessions,
+             count(*) FILTER (kind = 'request' AND channel IS NOT NULL AND day IS NOT NULL) AS contact_requests,
+             count(*) FILTER (kind = 'request' AND booked AND channel IS NOT NULL AND day IS NOT NULL) AS booked_sessions
+      FROM (SELECT channel, session_date AS day, 'visit' AS kind, false AS booked FROM {sessions}
+            UNION ALL
+            SELECT v.channel, q.request_date, 'request', q.converted FROM {sessions} v, {contacts} q
+            WHERE v.session_id = q.session_id)
+      GROUP BY ALL)
+WHERE total_sessions > 0
 """
 
+
+CAC_BY_CHANNEL_SQL = weekly_cost_sql("therapist_signups", "marketing_spend")
+
+FUNNEL_CONVERSION_SQL = weekly_funnel_sql("directory_sessions", "contact_requests")
+
 COHORT_GROWTH_SQL = """
 WITH g AS (
   SELECT CAST(date_trunc('month', signup_date) AS DATE) AS cohort_month, referral_source AS channel,

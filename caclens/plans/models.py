@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from caclens.operators import clean, models, planning, statistics
 from caclens.plans.checks import clean_channel_sql
-from caclens.plans.marts import CAC_BY_CHANNEL_SQL, CHANNEL_SUMMARY_SQL, FUNNEL_CONVERSION_SQL, _contacts, _sessions, _spend
+from caclens.plans.marts import CHANNEL_SUMMARY_SQL, _contacts, _sessions, _spend, weekly_cost_sql, weekly_funnel_sql
 from caclens.plans.storage import FIRST_CONTACTS_SQL, SESSIONS_INCREMENTAL_LOAD_SQL, SIGNUPS_UPSERT_SQL
 from caclens.plans.reports import _current
 from caclens.sources.raw import Sources
@@ -77,9 +77,7 @@ spend_clean AS (
 
 CAC_BY_CHANNEL_CLEAN_SQL = f"""
 WITH {_CLEAN_INPUTS}
-""" + CAC_BY_CHANNEL_SQL.replace("WITH spend AS", ", spend AS").replace(
-    "FROM marketing_spend", "FROM spend_clean WHERE channel IS NOT NULL").replace(
-    "FROM therapist_signups", "FROM signups_clean WHERE referral_source IS NOT NULL")
+""" + weekly_cost_sql("(SELECT * FROM signups_clean WHERE referral_source IS NOT NULL)", "spend_clean")
 
 CHANNEL_SUMMARY_CLEAN_SQL = f"""
 WITH {_CLEAN_INPUTS}
@@ -92,6 +90,4 @@ WITH sessions_clean AS (
   SELECT session_id, session_date, {clean_channel_sql('channel')} AS channel FROM ({SESSIONS_INCREMENTAL_LOAD_SQL})),
 sessions_kept AS (SELECT * FROM sessions_clean WHERE channel IS NOT NULL),
 contacts_first AS ({FIRST_CONTACTS_SQL})
-""" + FUNNEL_CONVERSION_SQL.replace("WITH ses AS", ", ses AS").replace(
-    "FROM directory_sessions GROUP BY", "FROM sessions_kept GROUP BY").replace(
-    "FROM contact_requests c JOIN directory_sessions s", "FROM contacts_first c JOIN sessions_kept s")
+""" + weekly_funnel_sql("sessions_kept", "contacts_first")
