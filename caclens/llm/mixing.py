@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from caclens.llm.common import WORD, read
+from caclens.llm.common import WORD, read, settle
 
-#: Pieces that the whole corpus is dealt into, and blocks that the whole mix is made of.  Both are
-#: fixed, so that the tables of quotas stay small at any size.
+#: Pieces that a source is dealt into, and blocks that the whole mix is made of.  Both are fixed, so
+#: that the tables of quotas stay small at any size.
 SHARDS, BLOCKS = 4_096, 32_768
+#: Blocks that a shard wins on average: a source with few blocks has its pieces joined to few shards.
+SHARD_BLOCKS = 8
 
 
 def words(text: Column) -> Column:
@@ -61,18 +63,19 @@ def mix(docs: DataFrame, carry: list[str], id_col: str = "doc_id", text_col: str
     ``source_size``, ``target`` and ``taken``, where a taken count above the
     size means that the document repeats.  The mix is made of blocks of about
     equal numbers of words.  Sources win blocks by their targets, and the
-    shards of a source win its blocks by their sizes.  Within a shard the
-    documents stand in a seeded order, and its blocks are taken from the
-    start, going round again when they exceed the shard.  The order depends
+    shards of a source win its blocks by their sizes; what a shard cannot give
+    goes to others of its source, so every source meets its target.  Within a
+    shard the documents stand in a seeded order, and its blocks are taken from
+    the start, going round again when they exceed the shard.  The order depends
     on ids and texts only, so reruns agree; rows equal in both are
     interchangeable.  A NULL source is a source; a text without words gives
     none.
     """
     rows = docs.select(F.struct(*carry).alias("doc"), F.col(source_col).alias("source"), words(F.col(text_col)).alias("size"),
                        F.xxhash64(F.lit(seed), id_col, text_col).alias("order"))
-    rows = rows.withColumn("shard", F.pmod(F.xxhash64("order"), F.lit(SHARDS)))
-    shards = rows.groupBy("source", "shard").agg(F.sum("size").alias("shard_size"))
-    aims = targets(shards.groupBy("source").agg(F.sum("shard_size").alias("source_size")), weights, share, most)
+    rows = rows.withColumn("piece", F.pmod(F.xxhash64("order"), F.lit(SHARDS)))
+    pieces = settle(rows.groupBy("source", "piece").agg(F.sum("size").alias("piece_size")))
+    aims = targets(pieces.groupBy("source").agg(F.sum("piece_size").alias("source_size")), weights, share, most)
     total = F.sum("target").over(Window.partitionBy(F.lit(1)))
     aims = aims.withColumn("block", F.greatest(F.lit(1.0), total / BLOCKS)).withColumn("party", F.struct(F.col("source").isNull(), "source")) \
         .withColumn("seats", F.round(total / F.col("block")))
@@ -80,13 +83,22 @@ def mix(docs: DataFrame, carry: list[str], id_col: str = "doc_id", text_col: str
     # whole blocks miss a source's target by up to half a block; its blocks stretch to meet it
     aims = aims.withColumn("seats", F.greatest("quota", F.when(F.col("target") > 0, 1).otherwise(0))) \
         .withColumn("block", F.col("target") / F.greatest("seats", F.lit(1))).drop("party", "quota")
-    both = shards.withColumnRenamed("source", "s").join(aims, F.col("s").eqNullSafe(F.col("source"))).drop("s") \
-        .withColumn("votes", F.col("target") * F.col("shard_size") / F.greatest("source_size", F.lit(1))) \
-        .withColumn("party", F.struct(F.col("source").isNull(), "source", "shard"))
-    quotas = apportion(both, "votes", "seats", ["source"], F.greatest("block", F.lit(1e-9))) \
-        .select(F.col("source").alias("s"), F.col("shard").alias("n"), "source_size", "target", "shard_size",
-                F.least(F.round(F.col("quota") * F.col("block")), F.floor(most * F.col("shard_size"))).cast("long").alias("words"))
-    placed = rows.join(quotas, F.col("source").eqNullSafe(F.col("s")) & (F.col("shard") == F.col("n")))
+    count = F.least(F.lit(SHARDS), F.greatest(F.lit(1), F.floor(F.col("seats") / SHARD_BLOCKS)))
+    pieces = pieces.withColumnRenamed("source", "s").join(aims, F.col("s").eqNullSafe(F.col("source"))).drop("s") \
+        .withColumn("party", F.struct(F.col("source").isNull(), "source", F.floor(F.col("piece") * count / SHARDS).alias("shard")))
+    pieces = settle(pieces)
+    shards = pieces.groupBy("party", "source", "source_size", "target", "seats", "block").agg(F.sum("piece_size").alias("shard_size")) \
+        .withColumn("votes", F.col("target") * F.col("shard_size") / F.greatest("source_size", F.lit(1)))
+    room = F.floor(most * F.col("shard_size")) - F.col("words")
+    own = Window.partitionBy("source")
+    earlier = own.orderBy("party").rowsBetween(Window.unboundedPreceding, -1)
+    quotas = apportion(shards, "votes", "seats", ["source"], F.greatest("block", F.lit(1e-9))) \
+        .withColumn("words", F.least(F.floor(F.col("quota") * F.col("block")), F.floor(most * F.col("shard_size")))) \
+        .withColumn("room", room).withColumn("left", F.round("target") - F.sum("words").over(own) - F.coalesce(F.sum("room").over(earlier), F.lit(0))) \
+        .select("party", "shard_size", (F.col("words") + F.greatest(F.lit(0), F.least("room", "left"))).cast("long").alias("words"))
+    quotas = pieces.join(quotas, "party") \
+        .select(F.col("source").alias("s"), F.col("piece").alias("n"), "party.shard", "source_size", "target", "shard_size", "words")
+    placed = rows.join(quotas, F.col("source").eqNullSafe(F.col("s")) & (F.col("piece") == F.col("n")))
     before = F.sum("size").over(Window.partitionBy("source", "shard").orderBy("order", "size")
                                 .rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("size")
     rounds = F.floor(F.col("words") / F.greatest("shard_size", F.lit(1)))
