@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left, insort
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
@@ -70,9 +71,9 @@ class TemplateIndex:
         self.known = np.array(sorted(self.places), np.uint64)
 
     def find(self, texts: pa.Array) -> Iterator[tuple[int, str, float, int, int]]:
-        """(text's position, licence, coefficient, first word, words) of each licence's best passage in a text.
+        """(text's position, licence, coefficient, first word, words) of each licence notice in a text.
 
-        Of licences that claim overlapping words, the closest one is reported.
+        Of passages that overlap, the closest one is reported.
         """
         tokens = Tokens(texts, LETTERS)
         found = shingle_hashes(word_hashes(tokens), 2)
@@ -86,17 +87,18 @@ class TemplateIndex:
                 # the coefficient of a passage with n of the template's m bigrams is 2n / (n + m) at most
                 if at + 2 <= last and 2 * (b - a - 1) >= DICE * (b - a + size - 2):
                     windows.add((text, a, b, template))
-        best: dict = {}
+        close = []
         for text, a, b, template in sorted(windows):
             name, _, own = self.templates[template]
             value = dice(bigrams(tokens.words.take(pa.array(tokens.codes[a:b])).to_pylist()), own)
-            if value >= DICE and value > best.get((text, name), (0,))[0]:
-                best[text, name] = (value, a - int(tokens.bounds[text]), b - a)
-        kept: list = []
-        for (text, name), (value, first, count) in sorted(best.items(), key=lambda x: (x[0][0], -x[1][0], x[0][1])):
-            if not any(t == text and a < first + count and first < a + n for t, _, _, a, n in reversed(kept[-len(self.templates):])):
-                kept.append((text, name, value, first, count))
-        yield from kept
+            if value >= DICE:
+                close.append((text, -value, name, a, b))
+        kept: list = []  # places of reported passages, in order and apart from each other
+        for text, value, name, a, b in sorted(close):
+            at = bisect_left(kept, (b, 0))
+            if not at or kept[at - 1][1] <= a:
+                insort(kept, (a, b))
+                yield text, name, -value, a - int(tokens.bounds[text]), b - a
 
 
 def licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",

@@ -64,6 +64,15 @@ def test_licences(table):
     assert all(r.dice > 0.95 for r in found.values())
 
 
+def test_every_licence_notice_is_found(table):
+    """A version 2 notice that also resembles the version 3 line elsewhere in the text, and a repeated notice."""
+    other = "This program is licensed under the GNU General Public License, version 2"
+    gpl, mit = "This work is licensed under the GNU General Public License, version 3.", "Released under the MIT License."
+    gap = prose(random.Random(3), 30)
+    found = licences.licences(table([(1, f"{gpl} {gap} {other}"), (2, f"{mit} {gap} {mit}")])).collect()
+    assert sorted((r.id, r.licence, r.first_word) for r in found) == [(1, "GPL-2.0", 42), (1, "GPL-3.0", 0), (2, "MIT", 0), (2, "MIT", 35)]
+
+
 def test_dice_counts_repeats():
     a, b = licences.bigrams("a b a b".split()), licences.bigrams("a b c".split())
     assert licences.dice(a, b) == 2 * 1 / 5
