@@ -55,16 +55,25 @@ worker write your-secret-here changeme 0123456789 abcdefghijklmnopqrstuvwxyz ABC
 
 
 class Novelty:
-    """Marginal compressed bytes of a string after its surroundings and the identifier dictionary."""
+    """Marginal compressed bytes of a string after its surroundings and the identifier dictionary.
+
+    Other copies of the string are left out of the surroundings: a secret is no less random for being repeated.
+    """
 
     def __init__(self, identifiers: str = IDENTIFIERS):
         primer = zstandard.ZstdCompressionDict(identifiers.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
         self.compressor = zstandard.ZstdCompressor(level=9, dict_data=primer, write_checksum=False)
 
     def __call__(self, text: str, start: int, end: int) -> int:
-        around = text[max(0, start - AROUND):start] + text[end:end + AROUND]
+        own, first, last = text[start:end], max(0, start - AROUND), min(len(text), end + AROUND)
+        # a copy across either edge is left out as a whole
+        if (cut := text.find(own, max(0, first - len(own) + 1), min(start, first + len(own) - 1))) >= 0:
+            first = cut + len(own)
+        if (cut := text.rfind(own, max(end, last - len(own) + 1), last + len(own) - 1)) >= 0:
+            last = cut
+        around = text[first:start].replace(own, "") + text[end:last].replace(own, "")
         size = lambda x: len(self.compressor.compress(x.encode("utf-8", "replace")))
-        return size(around + text[start:end]) - size(around)
+        return size(around + own) - size(around)
 
 
 def find_secrets(text: str, novelty: Novelty) -> list[tuple[int, int, int, int]]:
@@ -72,7 +81,8 @@ def find_secrets(text: str, novelty: Novelty) -> list[tuple[int, int, int, int]]
 
     Assigned values, access keys and long hexadecimal strings always count.
     Any other string of 16 or more characters with letters and digits counts
-    when a sensitive word stands just before it and it hardly compresses.
+    when a sensitive word stands just before it and it hardly compresses;
+    all its other places in the text then count too.
     """
     found = [(m.start(), 0, m.end()) for m in _ASSIGN.finditer(text) if len(m[2]) >= 8]
     found += [(m.start(), 1, m.end()) for m in _ACCESS.finditer(text) if m.end() - m.start() >= 16]
@@ -80,7 +90,8 @@ def find_secrets(text: str, novelty: Novelty) -> list[tuple[int, int, int, int]]
     spans = [(start, kind, end, novelty(text, start, end)) for start, kind, end in found]
     starts = sorted(start for start, _, _ in found)
     reach = list(accumulate((end for _, _, end in sorted(found)), max))
-    done = 0
+    known = lambda start, end: (before := bisect_left(starts, end)) and reach[before - 1] > start
+    done, novel = 0, {}
     for word in _SENSITIVE.finditer(text):
         for m in _CANDIDATE.finditer(text, word.end(), word.end() + NEAR + 4096):
             if m.start() > word.end() + NEAR:
@@ -88,15 +99,17 @@ def find_secrets(text: str, novelty: Novelty) -> list[tuple[int, int, int, int]]
             start, end = m.span()
             if end == word.end() + NEAR + 4096:  # goes on beyond what was searched
                 end = _CANDIDATE.match(text, start).end()
-            before = bisect_left(starts, end)
-            if start < done or before and reach[before - 1] > start:
+            if start < done or known(start, end):
                 continue
             done = end
             own = text[start:end]
-            if re.search("[0-9]", own) and re.search("[A-Za-z]", own):
+            if own not in novel and re.search("[0-9]", own) and re.search("[A-Za-z]", own):
                 least = HEX_NOVELTY if re.fullmatch("[0-9A-Fa-f-]+", own) else NOVELTY
                 if (extra := novelty(text, start, end)) >= least * len(own):
-                    spans.append((start, 3, end, extra))
+                    novel[own] = extra
+    for own, extra in novel.items():
+        places = (m.span() for m in re.finditer(re.escape(own), text))
+        spans += [(start, 3, end, extra) for start, end in places if not known(start, end)]
     return sorted(spans)
 
 
