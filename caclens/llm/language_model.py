@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from copy import deepcopy
 from dataclasses import dataclass
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +17,8 @@ from caclens.llm.recurrent import CLASSES, MEMBERS, GatedModel
 
 #: The end of a text, as a word; no real word holds a line break.
 END = "\n"
-#: Texts that the recurrent model is trained on, chosen by hash.
-SAMPLE_TEXTS = 1_500
+#: Words that a task trains on between two averages of all tasks' models, and the most such rounds.
+TASK_WORDS, ROUNDS = 1 << 20, 3
 #: Most frequent words whose counts the tasks hold; the counts of all others are joined.
 FREQUENT = 200_000
 #: Groups of words that the model does not know one by one, by their first two characters.
@@ -51,16 +53,18 @@ def frequent_words(counts: DataFrame, most: int = FREQUENT) -> dict[str, int]:
 
 @dataclass
 class TextScorer:
-    """The recurrent model with its symbols: frequent words by themselves, all others by group."""
+    """The recurrent model's symbols: frequent words by themselves, all others by group."""
 
     counts: dict[str, int]
     symbols: dict[str, int]
     log_groups: np.ndarray
-    model: GatedModel
 
     @classmethod
-    def fit(cls, counts: dict[str, int], groups: dict[int, tuple[int, int]], ends: int, sample: pa.Array) -> TextScorer:
-        """``groups`` has the summed count and the number of all words by group, ``ends`` the number of texts."""
+    def fit(cls, counts: dict[str, int], groups: dict[int, tuple[int, int]], ends: int) -> tuple[TextScorer, GatedModel]:
+        """The symbols and an untrained model of them.
+
+        ``groups`` has the summed count and the number of all words by group, ``ends`` the number of texts.
+        """
         order = sorted((w for w in counts if w != END), key=lambda w: (-counts[w], w))
         known = [END, *order[:CLASSES * MEMBERS - GROUPS - 1]]
         totals = np.array([groups.get(g, (0, 0)) for g in range(GROUPS)], float)
@@ -68,11 +72,7 @@ class TextScorer:
             totals[group_of(word)] -= counts[word], 1
         mass = np.append([ends, *(counts[w] for w in known[1:])], np.zeros(CLASSES * MEMBERS - len(known)))
         mass[-GROUPS:] = totals[:, 0]
-        scorer = cls(counts, {w: i for i, w in enumerate(known)},
-                     np.log10(totals[:, 0] + SMOOTHING * (totals[:, 1] + 1)), GatedModel(mass))
-        texts, _ = scorer.encode(Tokens(sample))
-        scorer.model.train(texts)
-        return scorer
+        return cls(counts, {w: i for i, w in enumerate(known)}, np.log10(totals[:, 0] + SMOOTHING * (totals[:, 1] + 1))), GatedModel(mass)
 
     def encode(self, tokens: Tokens) -> tuple[list[np.ndarray], np.ndarray]:
         """Each text's symbols with the end, and each distinct word's group or -1."""
@@ -88,6 +88,43 @@ def group_of(word: str) -> int:
     return crc32(word[:2].encode()) % GROUPS
 
 
+def train(model: GatedModel, texts: DataFrame, scorer: Broadcast, words: int) -> GatedModel:
+    """Train ``model`` in the tasks on all ``texts`` (one column) of about ``words`` words.
+
+    Texts of the same symbols are trained on once, with the weight of all
+    their copies.  In each round every task goes on from the common model with
+    its share of texts not seen before; the mean of their weights, by words,
+    is the next common model.
+    """
+    def encode(batch):
+        found, _ = scorer.value.encode(Tokens(batch.column(0)))
+        yield pa.RecordBatch.from_arrays([pa.array([t.astype(np.int16).tobytes() for t in found], pa.binary())], ["symbols"])
+
+    rounds = int(np.clip(words // TASK_WORDS, 1, ROUNDS))
+    distinct = settle(map_texts(texts, "symbols binary", encode).groupBy("symbols").agg(F.count("*").alias("copies"))
+                      .withColumn("turn", F.pmod(F.xxhash64(F.lit(rounds), "symbols"), F.lit(rounds))))
+    distinct = distinct.coalesce(-(-words // (TASK_WORDS * rounds)))  # few texts in a task make a poor model
+    for turn in range(rounds):
+        common = texts.sparkSession.sparkContext.broadcast(model)
+
+        def work(batches, turn=turn, common=common):
+            rows = sorted(row for b in batches for row in zip(b.column(0).to_pylist(), b.column(1).to_pylist()))
+            if rows:
+                own = deepcopy(common.value)  # the common model serves other tasks too
+                parts = -(-sum(len(s) // 2 for s, _ in rows) // (2 * TASK_WORDS))  # bounds the memory
+                for i in range(parts):
+                    part = rows[i::parts]
+                    own.train([np.frombuffer(s, np.int16).astype(np.int32) for s, _ in part], np.array([n for _, n in part], float), turn, rounds)
+                seen = float(sum(len(s) // 2 * n for s, n in rows))
+                yield pa.RecordBatch.from_arrays([pa.array([np.append(own.flat() * seen, seen).tobytes()], pa.binary())], ["sums"])
+
+        sums = distinct.where(F.col("turn") == turn).select("symbols", "copies").mapInArrow(work, "sums binary") \
+            .rdd.map(lambda r: np.frombuffer(r.sums)).treeAggregate(0.0, np.add, np.add)
+        if np.ndim(sums):
+            model = model.load(sums[:-1] / sums[-1])
+    return model
+
+
 def text_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", folds: int = 10) -> DataFrame:
     """Score whole texts with models that never saw the held-out fold.
 
@@ -101,8 +138,8 @@ def text_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     """
     spark = docs.sparkSession
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), in_fold(id_col, folds).alias("held_out"))
-    train = rows.where("not held_out").select("text")
-    counts = settle(word_counts(train))
+    training = rows.where("not held_out").select("text")
+    counts = settle(word_counts(training))
     group = F.pmod(F.crc32(F.substring("word", 1, 2)), F.lit(GROUPS)).cast("int")
     per_group = counts.withColumn("g", F.when(F.col("word") != END, group).otherwise(-1)) \
         .groupBy("g").agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect()
@@ -111,10 +148,9 @@ def text_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     ends = groups.pop(-1, (0, 0))[0]
     frequent = frequent_words(counts)
     if ends:
-        share = min(1_000_000, 1_000_000 * SAMPLE_TEXTS // ends + 1)
-        chosen = train.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share).limit(2 * SAMPLE_TEXTS).toArrow()
-        sample = chosen["text"].combine_chunks() if len(chosen) else pa.array([], pa.string())
-        scorer = spark.sparkContext.broadcast(TextScorer.fit(frequent, groups, ends, sample))
+        scorer, model = TextScorer.fit(frequent, groups, ends)
+        scorer = spark.sparkContext.broadcast(scorer)
+        trained = spark.sparkContext.broadcast(train(model, training, scorer, total))
     space = np.log10(total + SMOOTHING * (distinct + 1))
     kind = rows.schema["id"].dataType.simpleString()
     names = ["id", "held_out", "n_tokens", "n_known", "base", "model", "rest"]
@@ -131,7 +167,7 @@ def text_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         if ends:
             texts, group = scorer.value.encode(tokens)
             own = np.where(group >= 0, logs - scorer.value.log_groups[group], 0.0) if len(words) else logs
-            model = scorer.value.model.score(texts) / np.log(10) + per_text(own)
+            model = trained.value.score(texts) / np.log(10) + per_text(own)
         rare = (seen == 0)[tokens.codes] if len(words) else np.zeros(0, bool)
         offsets = np.concatenate([[0], np.cumsum(rare)])[tokens.bounds].astype(np.int32)
         rest = pa.ListArray.from_arrays(pa.array(offsets), tokens.words.take(pa.array(tokens.codes[rare])).cast(pa.string()))

@@ -8,8 +8,8 @@ import numpy as np
 
 #: Symbols are classes x members; the state has this many units.
 CLASSES, MEMBERS, UNITS = 40, 40, 20
-#: Steps that training looks back, and texts that run side by side.
-WINDOW, STREAMS = 24, 128
+#: Steps that training looks back, and the fewest and most texts that run side by side in it.
+WINDOW, STREAMS = 24, (128, 512)
 
 
 def lay_out(lengths: np.ndarray, most: int) -> list[list[int]]:
@@ -40,6 +40,16 @@ class GatedModel:
             "m": draw(CLASSES, UNITS, MEMBERS), "mb": np.log(share / share.sum(axis=1, keepdims=True)).astype(np.float32),
         }
 
+    def flat(self) -> np.ndarray:
+        """All weights as one row of numbers."""
+        return np.concatenate([v.ravel() for v in self.p.values()])
+
+    def load(self, flat: np.ndarray) -> GatedModel:
+        """Take the weights that ``flat`` gave."""
+        ends = np.cumsum([v.size for v in self.p.values()])
+        self.p = {k: part.reshape(v.shape).astype(np.float32) for (k, v), part in zip(self.p.items(), np.split(flat, ends[:-1]))}
+        return self
+
     def _step(self, h: np.ndarray, symbols: np.ndarray):
         """One step of the gated unit for all streams; a text's first step starts from an empty state."""
         if (first := symbols == 0).any():
@@ -71,14 +81,19 @@ class GatedModel:
             x[at, chosen] -= 1
         return own - np.log(total), x
 
-    def _predict(self, states: np.ndarray, targets: np.ndarray, grads: dict | None = None):
-        """Log-probability of each target (0 where it is negative) and, with ``grads``, the states' gradient."""
+    def _predict(self, states: np.ndarray, targets: np.ndarray, grads: dict | None = None, copies: np.ndarray | None = None):
+        """Log-probability of each target (0 where it is negative) and, with ``grads``, the states' gradient.
+
+        In gradients each target counts ``copies`` times.
+        """
         rows = np.flatnonzero(targets >= 0)
         rows = rows[np.argsort(targets[rows], kind="stable")]
         h, group, member = states[rows], targets[rows] // MEMBERS, targets[rows] % MEMBERS
         found, d = self._choose(h @ self.p["c"] + self.p["cb"], group, grads is not None)
         back = None
         if grads is not None:
+            times = copies[rows, None]
+            d *= times
             grads["c"], grads["cb"] = h.T @ d, d.sum(axis=0)
             back = d @ self.p["c"].T
         edges = np.searchsorted(group, np.arange(CLASSES + 1))
@@ -87,6 +102,7 @@ class GatedModel:
             own, d = self._choose(h[a:b] @ self.p["m"][k] + self.p["mb"][k], member[a:b], grads is not None)
             found[a:b] += own
             if grads is not None:
+                d *= times[a:b]
                 grads["m"][k], grads["mb"][k] = h[a:b].T @ d, d.sum(axis=0)
                 back[a:b] += d @ self.p["m"][k].T
         out = np.zeros(len(targets), np.float32)
@@ -106,47 +122,55 @@ class GatedModel:
             targets[:len(line), i] = line
         return targets, dealt
 
-    def train(self, texts: list[np.ndarray], passes: int = 1, rate: float = 0.015) -> GatedModel:
-        """Truncated backpropagation through time: the state runs on, gradients go back ``WINDOW`` steps."""
-        targets, _ = self._streams(texts, STREAMS)
+    def train(self, texts: list[np.ndarray], copies: np.ndarray | None = None, part: int = 0, parts: int = 1,
+              rate: float = 0.015) -> GatedModel:
+        """Truncated backpropagation through time: the state runs on, gradients go back ``WINDOW`` steps.
+
+        A text counts as often as ``copies`` says.  The learning rate falls over
+        all ``parts`` of the training, of which this is number ``part``.
+        """
+        targets, dealt = self._streams(texts, int(np.clip(sum(map(len, texts)) // (64 * WINDOW), *STREAMS)))
+        times = np.zeros(targets.shape, np.float32)
+        copies = np.ones(len(texts)) if copies is None else copies
+        for i, own in enumerate(dealt):
+            line = np.repeat(copies[own], np.array([len(texts[t]) for t in own], int))
+            times[:len(line), i] = line
         first, second = ({k: np.zeros_like(v) for k, v in self.p.items()} for _ in range(2))
-        turn = 0
-        steps = passes * -(-len(targets) // WINDOW)
-        for _ in range(passes):
-            h, before = np.zeros((targets.shape[1], UNITS), np.float32), np.zeros(targets.shape[1], np.int32)
-            for start in range(0, len(targets), WINDOW):
-                part = targets[start:start + WINDOW]
-                inputs = np.maximum(np.vstack([before[None], part[:-1]]), 0)
-                states, kept = [], []
-                for symbols in inputs:
-                    h, memory = self._step(h, symbols)
-                    states.append(h)
-                    kept.append(memory)
-                grads = {k: np.zeros_like(v) for k, v in self.p.items()}
-                _, back = self._predict(np.concatenate(states), part.ravel(), grads)
-                back = back.reshape(len(part), -1, UNITS)
-                dh, dx = np.zeros_like(h), np.empty((*part.shape, 3 * UNITS), np.float32)
-                for t in range(len(part) - 1, -1, -1):
-                    old, z, r, n, g = kept[t]
-                    dh = dh + back[t]
-                    dn = dh * (1 - z) * (1 - n * n)
-                    dz, dr = dh * (old - n) * z * (1 - z), dn * g * r * (1 - r)
-                    dx[t] = np.concatenate([dz, dr, dn], axis=1)
-                    dg = np.concatenate([dz, dr, dn * r], axis=1)
-                    grads["u"] += old.T @ dg
-                    dh = (dh * z + dg @ self.p["u"].T) * (inputs[t] != 0)[:, None]
-                order = np.argsort(inputs, axis=None, kind="stable")
-                symbols, starts = np.unique(inputs.ravel()[order], return_index=True)
-                grads["x"][symbols] = np.add.reduceat(dx.reshape(-1, 3 * UNITS)[order], starts)
-                turn += 1
-                speed = rate * (1 - 0.9 * turn / steps)
-                scale = 1 / max(1, (part >= 0).sum())
-                for k, g in grads.items():  # Adam
-                    g *= scale
-                    first[k] += 0.1 * (g - first[k])
-                    second[k] += 0.01 * (g * g - second[k])
-                    self.p[k] -= (speed / (1 - 0.9 ** turn)) * first[k] / (np.sqrt(second[k] / (1 - 0.99 ** turn)) + 1e-6)
-                before = part[-1]
+        turn, steps = 0, -(-len(targets) // WINDOW)
+        h, before = np.zeros((targets.shape[1], UNITS), np.float32), np.zeros(targets.shape[1], np.int32)
+        for start in range(0, len(targets), WINDOW):
+            now, weight = targets[start:start + WINDOW], times[start:start + WINDOW]
+            inputs = np.maximum(np.vstack([before[None], now[:-1]]), 0)
+            states, kept = [], []
+            for symbols in inputs:
+                h, memory = self._step(h, symbols)
+                states.append(h)
+                kept.append(memory)
+            grads = {k: np.zeros_like(v) for k, v in self.p.items()}
+            _, back = self._predict(np.concatenate(states), now.ravel(), grads, weight.ravel())
+            back = back.reshape(len(now), -1, UNITS)
+            dh, dx = np.zeros_like(h), np.empty((*now.shape, 3 * UNITS), np.float32)
+            for t in range(len(now) - 1, -1, -1):
+                old, z, r, n, g = kept[t]
+                dh = dh + back[t]
+                dn = dh * (1 - z) * (1 - n * n)
+                dz, dr = dh * (old - n) * z * (1 - z), dn * g * r * (1 - r)
+                dx[t] = np.concatenate([dz, dr, dn], axis=1)
+                dg = np.concatenate([dz, dr, dn * r], axis=1)
+                grads["u"] += old.T @ dg
+                dh = (dh * z + dg @ self.p["u"].T) * (inputs[t] != 0)[:, None]
+            order = np.argsort(inputs, axis=None, kind="stable")
+            symbols, starts = np.unique(inputs.ravel()[order], return_index=True)
+            grads["x"][symbols] = np.add.reduceat(dx.reshape(-1, 3 * UNITS)[order], starts)
+            turn += 1
+            speed = rate * (1 - 0.9 * (part + turn / steps) / parts)
+            scale = 1 / max(1, weight.sum())
+            for k, g in grads.items():  # Adam
+                g *= scale
+                first[k] += 0.1 * (g - first[k])
+                second[k] += 0.01 * (g * g - second[k])
+                self.p[k] -= (speed / (1 - 0.9 ** turn)) * first[k] / (np.sqrt(second[k] / (1 - 0.99 ** turn)) + 1e-6)
+            before = now[-1]
         return self
 
     def score(self, texts: list[np.ndarray]) -> np.ndarray:

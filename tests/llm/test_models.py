@@ -7,6 +7,7 @@ import random
 import zlib
 from collections import Counter
 from functools import cache
+from itertools import accumulate
 from math import log10
 
 import numpy as np
@@ -180,6 +181,19 @@ def test_language_model_scores(table):
     assert sum(r.score for r in tested) > 0.9 * sum(r.base_score for r in tested)
 
 
+@pytest.mark.parametrize("task_words", [None, 80_000])
+def test_language_model_learns_from_all_texts(table, monkeypatch, task_words):
+    """Texts so short that order is learned only from many thousands of them, in one task or in several."""
+    if task_words:
+        monkeypatch.setattr(language_model, "TASK_WORDS", task_words)
+    rng = random.Random(6)
+    def text():
+        return " ".join(f"w{at % 50}" for at in accumulate([rng.randrange(50), *(rng.randrange(1, 5) for _ in range(7))]))
+    texts = [text() for _ in range(30_000)]
+    found = [r for r in language_model.text_scores(table(list(enumerate(texts)))).collect() if r.held_out]
+    assert sum(r.score for r in found) > 0.9 * sum(r.base_score for r in found)
+
+
 def language_model_words(text):
     import re
     return re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
