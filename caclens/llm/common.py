@@ -30,6 +30,19 @@ def settle(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def join_copies(rows: DataFrame, facts: DataFrame, key: str) -> DataFrame:
+    """``rows`` with the columns of ``facts``, which has one row for each ``key`` and its number of rows as ``copies``.
+
+    Keys with over a ten-thousandth of all rows, of which there can't be more
+    than ten thousand, are sent to all tasks, so that no task gets all the
+    rows of such a key.
+    """
+    facts = settle(facts)
+    total = facts.agg(F.sum("copies")).first()[0] or 0
+    large = F.broadcast(facts.where(F.col("copies") > total / 10_000))
+    return rows.join(large, key).unionByName(rows.join(large, key, "left_anti").join(facts, key))
+
+
 def in_fold(id_col: str, folds: int) -> Column:
     """True for the rows held out of training: crc32 of the id's text is divisible by ``folds``."""
     return F.coalesce(F.crc32(F.col(id_col).cast("string")) % folds == 0, F.lit(False))
