@@ -28,7 +28,7 @@ BAND = 1.25
 PARTS = 3
 #: Slots of the joined sketch per shingle, at least.
 SLOTS = 16
-#: Texts of one crowded piece that are compared in one group.
+#: Texts around one hub that are compared in one group.
 GROUP_ROWS = 1024
 
 
@@ -68,8 +68,8 @@ def set_name(shingles: np.ndarray) -> int:
 
 
 def parity_sketch(shingles: np.ndarray) -> bytes:
-    """The parity of each of a power of two of slots, one to two for each shingle."""
-    bits = 64 << (max(0, len(shingles) - 1) // 64).bit_length()
+    """The parity of each of a power of two of slots, four to eight for each shingle."""
+    bits = 64 << (max(0, len(shingles) - 1) // 16).bit_length()
     slots = np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits)
     return np.packbits(slots & 1 == 1, bitorder="little").tobytes()
 
@@ -159,16 +159,18 @@ def _may_link(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(run, "a long, b long")
 
 
-def _crowds(rows: DataFrame, percent: int) -> DataFrame:
-    """Pairs of one key's sets that may link and aren't joined yet, from ``key``, ``node``, ``root``, ``size`` and ``sketch``.
+def _crowds(rows: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """Pairs of sets around one ``hub`` that may link and aren't joined yet, from ``hub``, ``node`` and ``root``.
 
-    The sets of a crowded key are dealt into groups of bounded size, and each
-    two groups meet in a task.
+    The sets around a hub are dealt into groups of bounded size, and each two
+    groups meet in a task.
     """
-    parts = F.ceil(F.count("*").over(Window.partitionBy("key")) / GROUP_ROWS).cast("int")
-    dealt = rows.withColumn("parts", parts).withColumn("i", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")) \
-        .withColumn("j", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    dealt = dealt.select("key", F.least("i", "j").alias("x"), F.greatest("i", "j").alias("y"), "node", "root", "size", "sketch")
+    around = Window.partitionBy("hub")
+    parts = F.ceil(F.count("*").over(around) / GROUP_ROWS).cast("int")
+    dealt = rows.select("hub", "node", "root").withColumn("parts", parts) \
+        .withColumn("low", F.min("root").over(around)).withColumn("high", F.max("root").over(around)).where("low < high") \
+        .withColumn("i", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")).withColumn("j", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    dealt = dealt.select("hub", F.least("i", "j").alias("x"), F.greatest("i", "j").alias("y"), "node", "root").join(sketches, "node")
 
     def compare(group):
         nodes, roots, sizes, sketches = group
@@ -189,7 +191,7 @@ def _crowds(rows: DataFrame, percent: int) -> DataFrame:
     def run(batches):
         at, group = None, ([], [], [], [])
         for batch in batches:
-            places = list(zip(*(batch.column(c).to_pylist() for c in ("key", "x", "y"))))
+            places = list(zip(*(batch.column(c).to_pylist() for c in ("hub", "x", "y"))))
             columns = [batch.column(c).to_pylist() for c in ("node", "root", "size", "sketch")]
             found = []
             for place, row in zip(places, zip(*columns)):
@@ -201,7 +203,7 @@ def _crowds(rows: DataFrame, percent: int) -> DataFrame:
             yield _pairs(found)
         yield _pairs(list(compare(group)))
 
-    return dealt.repartition("key", "x", "y").sortWithinPartitions("key", "x", "y").mapInArrow(run, "a long, b long").distinct()
+    return dealt.repartition("hub", "x", "y").sortWithinPartitions("hub", "x", "y").mapInArrow(run, "a long, b long").distinct()
 
 
 def _pairs(found: list[tuple[int, int]]) -> pa.RecordBatch:
@@ -244,9 +246,9 @@ def linked_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     Texts link when they have ``percent`` of the shingles of both in common.
     Equal sets are one node, however many texts have them.  All sets of one
-    join key are first tried against the smallest of them, which joins large
-    groups of near copies in a few steps; sets that are still apart after that
-    are tried pair by pair.  Texts without words link with nothing; repeated
+    join key are first tried against its hub, the smallest of them, which joins
+    large groups of near copies in a few steps; sets around one hub that are
+    still apart after that are tried pair by pair.  Texts without words link with nothing; repeated
     rows each come back; a NULL id is the smallest only if there is no other.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
@@ -265,15 +267,14 @@ def linked_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         F.min("id").alias("least"), F.count("*").alias("copies"), F.min("name").alias("name"),
         F.min("size").alias("size"), F.min("sketch").alias("sketch")))
 
-    whole = Window.partitionBy("key")
-    listed = _listed(rows, words, percent).withColumn("hub", F.min("node").over(whole)).withColumn("last", F.max("node").over(whole))
-    shared = settle(listed.where("hub < last").select("key", "node", "hub").distinct())
+    listed = _listed(rows, words, percent).withColumn("hub", F.min("node").over(Window.partitionBy("key")))
+    around = settle(listed.where("node > hub").select("node", "hub").distinct())
 
-    first = shared.where("node > hub").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct()
-    links = settle(_verified(_may_link(first, sets, percent), sets, rows, words, percent))
-    joined = shared.drop("hub").join(components(links), "node", "left").select("key", "node", F.coalesce("root", "node").alias("root"))
-    apart = joined.withColumn("low", F.min("root").over(whole)).withColumn("high", F.max("root").over(whole)).where("low < high")
-    rest = _crowds(apart.drop("low", "high").join(sets.select("node", "size", "sketch"), "node"), percent)
+    sketches = sets.select("node", "size", "sketch")
+    first = _may_link(around.select(F.col("node").alias("a"), F.col("hub").alias("b")), sketches, percent)
+    links = settle(_verified(first, sets, rows, words, percent))
+    joined = around.join(components(links), "node", "left").select("hub", "node", F.coalesce("root", "node").alias("root"))
+    rest = _crowds(joined, sketches, percent)
     links = links.union(_verified(rest, sets, rows, words, percent))
     roots = sets.select("node", "least").join(components(links), "node").select("node", "root", "least")
     smallest = roots.groupBy("root").agg(F.min("least").alias("smallest"))
