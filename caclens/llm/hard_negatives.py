@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from caclens.llm.common import settle
 
 #: Vectors, and anchors, of one group; vectors of one bucket; coordinates that are looked up.
-GROUP_ROWS, BUCKET_ROWS, FOCUS = 4096, 512, 4
+GROUP_ROWS, BUCKET_ROWS, FOCUS = 4096, 2048, 4
 
 
 def whole_steps(vector: Column, scale: int = 256) -> Column:
@@ -35,30 +35,40 @@ class Buckets:
             rows = order[start:start + BUCKET_ROWS]
             unit = vectors[rows] / np.where(length[rows] > 0, length[rows], 1)[:, None]
             by = np.argsort(unit, axis=0, kind="stable")
-            self.parts.append((length[rows[0]], length[rows[-1]], rows, unit, by, np.take_along_axis(unit, by, axis=0)))
-
-    def candidates(self, anchor: np.ndarray, least):
-        """Bucket by bucket, the rows that can score ``least()`` or more with ``anchor``; it is asked again for each bucket."""
-        size = np.sqrt(anchor @ anchor)
-        focus = np.argsort(-np.abs(anchor))[:FOCUS]
-        for longest, shortest, rows, unit, by, values in self.parts:
-            wanted = least()
-            if wanted > size * longest * (1 + 1e-9):
-                return  # all other buckets are shorter still
-            # the angle that a vector of this bucket may have to the anchor at most
-            near = wanted / (size * (longest if wanted > 0 else shortest)) if size * shortest > 0 and np.isfinite(wanted) else -1.0
-            if near <= -1:
-                yield rows
-                continue
-            q = anchor[focus] / size
-            spread = np.sqrt(max(0.0, 1 - near * near) * np.maximum(0, 1 - q * q))
+            self.parts.append((length[rows[0]], length[rows[-1]], rows, vectors[rows], unit, by, np.take_along_axis(unit, by, axis=0)))
+
+    def scores(self, anchors: np.ndarray, least):
+        """Bucket by bucket, each anchor's place, rows that can score ``least(place)`` or more with it, and their scores.
+
+        An anchor whose ranges leave most of a bucket is compared with all of it.
+        """
+        size = np.sqrt((anchors * anchors).sum(axis=1))
+        focus = np.argsort(-np.abs(anchors), axis=1)[:, :FOCUS]
+        q = np.take_along_axis(anchors, focus, axis=1) / np.where(size > 0, size, 1)[:, None]
+        for longest, shortest, rows, vectors, unit, by, values in self.parts:
+            wanted = np.array([least(a) for a in range(len(anchors))])
+            active = wanted <= size * longest * (1 + 1e-9)
+            # the cosine to the anchor that a vector of this bucket needs at least
+            span = size * np.where(wanted > 0, longest, shortest)
+            near = np.clip(np.divide(wanted, span, out=np.full(len(span), -1.0), where=(span > 0) & np.isfinite(wanted)), -1, 1)[:, None]
+            spread = np.sqrt((1 - near * near) * np.maximum(0, 1 - q * q))
             low = np.where(q <= -near, -1.0, q * near - spread) - 1e-9
             high = np.where(q >= near, 1.0, q * near + spread) + 1e-9
-            ends = [(np.searchsorted(values[:, f], low[i]), np.searchsorted(values[:, f], high[i], side="right")) for i, f in enumerate(focus)]
-            narrow = min(range(len(focus)), key=lambda i: ends[i][1] - ends[i][0])
-            found = by[ends[narrow][0]:ends[narrow][1], focus[narrow]]
-            inside = unit[found][:, focus]
-            yield rows[found[((inside >= low) & (inside <= high)).all(axis=1)]]
+            first, last = np.zeros(focus.shape, np.int64), np.zeros(focus.shape, np.int64)
+            for f in np.unique(focus):
+                at = focus == f
+                first[at], last[at] = np.searchsorted(values[:, f], low[at]), np.searchsorted(values[:, f], high[at], side="right")
+            narrow = np.argmin(last - first, axis=1)
+            few = (last - first).min(axis=1) < len(rows) // 4
+            whole = np.flatnonzero(active & ~few)
+            for a, found in zip(whole.tolist(), anchors[whole] @ vectors.T):
+                yield a, rows, found
+            for a in np.flatnonzero(active & few).tolist():
+                n = narrow[a]
+                found = by[first[a, n]:last[a, n], focus[a, n]]
+                inside = unit[found[:, None], focus[a]]
+                found = found[((inside >= low[a]) & (inside <= high[a])).all(axis=1)]
+                yield a, rows[found], vectors[found] @ anchors[a]
 
 
 def _column(table: pa.Table, name: str) -> np.ndarray:
@@ -75,57 +85,55 @@ def _first(ids: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
     return np.lexsort([ids, -scores])[:k]
 
 
+def _table(found: list[tuple], names: list[str]) -> pa.Table:
+    """Rows of (anchor, other columns..., score) as a table."""
+    columns = list(zip(*found)) or [[] for _ in names]
+    return pa.table([*(pa.array(c, pa.int64()) for c in columns[:-1]), pa.array(columns[-1], pa.float64())], names)
+
+
 def _positives(group: pa.Table, k: int) -> pa.Table:
     """The ``k`` best rows of the anchor's own label within one group."""
     asks = _column(group, "ask")
     ids, labels, x = _column(group, "id"), _column(group, "label"), _matrix(group)
-    found = [[], [], []]
+    found = []
     for label in np.unique(labels[asks]):
-        rows = np.flatnonzero(~asks & (labels == label))
-        buckets = Buckets(x[rows])
-        for a in np.flatnonzero(asks & (labels == label)).tolist():
-            best, scores = np.zeros(0, np.int64), np.zeros(0)
-            for part in buckets.candidates(x[a], lambda: scores[-1] if len(scores) == k else -np.inf):
-                part = rows[part]
-                part = part[ids[part] != ids[a]]
-                best, scores = np.append(best, ids[part]), np.append(scores, x[part] @ x[a])
-                keep = _first(best, scores, k)
-                best, scores = best[keep], scores[keep]
-            found[0] += [ids[a]] * len(best)
-            found[1] += best.tolist()
-            found[2] += scores.tolist()
-    return pa.table([pa.array(found[0], pa.int64()), pa.array(found[1], pa.int64()), pa.array(found[2], pa.float64())],
-                    ["anchor_id", "positive_id", "positive_score"])
+        rows, anchors = np.flatnonzero(~asks & (labels == label)), np.flatnonzero(asks & (labels == label))
+        best = [(np.zeros(0, np.int64), np.zeros(0)) for _ in anchors]
+        worst = np.full(len(anchors), -np.inf)
+        for a, part, scores in Buckets(x[rows]).scores(x[anchors], worst.item):
+            own = ids[rows[part]]
+            fits = (scores >= worst[a]) & (own != ids[anchors[a]])
+            own, scores = np.append(best[a][0], own[fits]), np.append(best[a][1], scores[fits])
+            keep = _first(own, scores, k)
+            best[a] = own[keep], scores[keep]
+            if len(keep) == k:
+                worst[a] = scores[keep[-1]]
+        found += [(ids[a], *row) for a, own in zip(anchors, best) for row in zip(*own)]
+    return _table(found, ["anchor_id", "positive_id", "positive_score"])
 
 
 def _negatives(group: pa.Table, k: int, low: int, high: int) -> pa.Table:
     """For each positive of an anchor, the ``k`` best rows of other labels within one group that score ``low`` to ``high`` per cent of it."""
     asks = _column(group, "ask")
     ids, labels, x = _column(group, "id"), _column(group, "label"), _matrix(group)
-    rows = np.flatnonzero(~asks)
-    buckets, found = Buckets(x[rows]), [[], [], [], []]
-    wanted = group.column("positives").to_pylist()
-    for a in np.flatnonzero(asks).tolist():
-        positives = [(p["positive_id"], p["positive_score"]) for p in wanted[a]]
-        best = [(np.zeros(0, np.int64), np.zeros(0)) for _ in positives]
-
-        def least():
-            return min((s[-1] if len(s) == k else low * p / 100 for (_, p), (_, s) in zip(positives, best)), default=np.inf)
-
-        for part in buckets.candidates(x[a], least):
-            part = rows[part]
-            part = part[labels[part] != labels[a]]
-            scores = x[part] @ x[a]
-            for i, (_, p) in enumerate(positives):
-                fits = (low * p <= 100 * scores) & (100 * scores <= high * p)
-                own, own_scores = np.append(best[i][0], ids[part[fits]]), np.append(best[i][1], scores[fits])
-                keep = _first(own, own_scores, k)
-                best[i] = own[keep], own_scores[keep]
-        for (positive, _), (own, scores) in zip(positives, best):
-            for column, values in zip(found, ([ids[a]] * len(own), [positive] * len(own), own.tolist(), scores.tolist())):
-                column += values
-    return pa.table([*(pa.array(c, pa.int64()) for c in found[:3]), pa.array(found[3], pa.float64())],
-                    ["anchor_id", "positive_id", "negative_id", "negative_score"])
+    rows, anchors = np.flatnonzero(~asks), np.flatnonzero(asks)
+    positives = [[(p["positive_id"], p["positive_score"]) for p in own] for own in group.column("positives").filter(pa.array(asks)).to_pylist()]
+    best = [[(np.zeros(0, np.int64), np.zeros(0)) for _ in own] for own in positives]
+    worst = np.array([min((low * p / 100 for _, p in own), default=np.inf) for own in positives])
+    for a, part, scores in Buckets(x[rows]).scores(x[anchors], worst.item):
+        near = np.flatnonzero(scores >= worst[a] - 1e-6 * abs(worst[a]))
+        part, scores = rows[part[near]], scores[near]
+        other = labels[part] != labels[anchors[a]]
+        part, scores = ids[part[other]], scores[other]
+        for i, (_, p) in enumerate(positives[a]):
+            fits = (low * p <= 100 * scores) & (100 * scores <= high * p)
+            own, own_scores = np.append(best[a][i][0], part[fits]), np.append(best[a][i][1], scores[fits])
+            keep = _first(own, own_scores, k)
+            best[a][i] = own[keep], own_scores[keep]
+        worst[a] = min(s[-1] if len(s) == k else low * p / 100 for (_, p), (_, s) in zip(positives[a], best[a]))
+    return _table([(ids[a], positive, *row) for a, wanted, own in zip(anchors, positives, best)
+                   for (positive, _), rows_of in zip(wanted, own) for row in zip(*rows_of)],
+                  ["anchor_id", "positive_id", "negative_id", "negative_score"])
 
 
 def _dealt(rows: DataFrame, anchors: DataFrame):
