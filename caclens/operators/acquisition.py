@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from caclens.functions import count_flag, month_start, ratio, safe_divide, week_start
+from caclens.functions import count_flag, month_start, ratio, round_half_away, safe_divide, utc_date, week_start
 
 CAC_BY_CHANNEL_COLUMNS = [
     "channel", "signup_week", "total_spend_usd", "therapists_acquired",
@@ -102,6 +102,64 @@ def cac_by_channel_monthly(signups: DataFrame, spend: DataFrame) -> DataFrame:
             .orderBy(F.asc_nulls_last("channel"), F.asc_nulls_last("signup_month")))
 
 
+def cac_restatements(signups: DataFrame, spend: DataFrame) -> DataFrame:
+    """The monthly cost report as it stood at the end of each month in which rows landed.
+
+    Both sources are counted once, by channel, month and landing month; running
+    sums over the landing months then give every report.  Spend that landed
+    before a month's first signup counts from that signup on.
+    """
+    landed = month_start(utc_date("loaded_at")).alias("as_of_month")
+    n, amount = F.lit(0).cast("bigint"), F.lit(None).cast("decimal(22,2)")
+    counted = (signups.groupBy(F.col("referral_source").alias("channel"), month_start("signup_date").alias("signup_month"), landed)
+               .agg(F.count(F.lit(1)).alias("n")))
+    spent = (spend.groupBy("channel", month_start("spend_date").alias("signup_month"), landed)
+             .agg(F.sum("spend_usd").cast("decimal(22,2)").alias("amount")))
+    months = counted.select("as_of_month").union(spent.select("as_of_month")).agg(F.collect_set("as_of_month")).scalar()
+    reports = counted.groupBy("channel", "signup_month").agg(F.min("as_of_month").alias("first")).withColumn("months", months).select(
+        "channel", "signup_month", F.explode(F.filter("months", lambda m: m >= F.col("first"))).alias("as_of_month"),
+        n.alias("n"), amount.alias("amount"), F.lit(True).alias("reported"))
+    rows = reports.unionByName(counted.select("*", amount.alias("amount"), F.lit(False).alias("reported"))).unionByName(
+        spent.where("channel is not null and signup_month is not null").select("*", n.alias("n"), F.lit(False).alias("reported")))
+    rows = rows.groupBy("channel", "signup_month", "as_of_month").agg(
+        F.sum("n").alias("n"), F.sum("amount").alias("amount"), F.max("reported").alias("reported"))
+    over = Window.partitionBy("channel", "signup_month").orderBy("as_of_month")
+    spend_so_far, signups_so_far = F.sum("amount").over(over).cast("decimal(22,2)"), F.sum("n").over(over).cast("bigint")
+    stood = rows.select("as_of_month", "channel", "signup_month", "reported", spend_so_far.alias("total_spend_usd"),
+                        signups_so_far.alias("therapists_acquired")).where("reported").drop("reported")
+    stood = stood.withColumn("cac_all", ratio("total_spend_usd", "therapists_acquired", 2))
+    return stood.withColumn("cac_change", round_half_away(F.col("cac_all") - F.lag("cac_all").over(over), 2))
+
+
+def executive_totals(signups: DataFrame, spend: DataFrame) -> DataFrame:
+    """Signups and cost split, or not, by state, channel and month: all eight ways in one table.
+
+    ``by_state``, ``by_channel`` and ``by_month`` tell a subtotal from a group
+    whose own key is NULL.  Spend has no state, so rows split by state have none.
+    """
+    split = lambda column: (F.grouping(column) == 0)
+    counts = (signups.select("state", F.col("referral_source").alias("channel"), month_start("signup_date").alias("signup_month"),
+                             "insurance_accepted", "active_6m")
+              .cube("state", "channel", "signup_month")
+              .agg(split("state").alias("by_state"), split("channel").alias("by_channel"), split("signup_month").alias("by_month"),
+                   F.count(F.lit(1)).alias("total_signups"), count_flag("insurance_accepted").alias("insurance_accepting"),
+                   count_flag("active_6m").alias("retained_6m"),
+                   count_flag(F.col("insurance_accepted") & F.col("active_6m")).alias("retained_and_insurance")))
+    spent = (spend.select("channel", month_start("spend_date").alias("month"), "spend_usd").cube("channel", "month")
+             .agg(split("channel").alias("p_channel"), split("month").alias("p_month"),
+                  F.sum("spend_usd").cast("decimal(22,2)").alias("total_spend_usd"))
+             .where("(channel is not null or not p_channel) and (month is not null or not p_month)")
+             .withColumnRenamed("channel", "spend_channel"))
+    same = (~F.col("by_state") & (F.col("by_channel") == F.col("p_channel")) & (F.col("by_month") == F.col("p_month"))
+            & F.col("channel").eqNullSafe(F.col("spend_channel")) & F.col("signup_month").eqNullSafe(F.col("month")))
+    return counts.join(spent, same, "left").select(
+        "by_state", "by_channel", "by_month", "state", "channel", "signup_month",
+        "total_signups", "insurance_accepting", "retained_6m", "retained_and_insurance",
+        ratio("insurance_accepting", "total_signups", 4).alias("insurance_acceptance_rate"),
+        ratio("retained_6m", "total_signups", 4).alias("retention_rate_6m"), "total_spend_usd",
+        ratio("total_spend_usd", "retained_and_insurance", 0).alias("cac_mission_adjusted"))
+
+
 def summary_metrics(totals: DataFrame) -> DataFrame:
     """All-time cost per signup, per insurance-accepting and per mission signup."""
     spend = F.col("total_spend_usd")

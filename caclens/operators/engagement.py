@@ -10,7 +10,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from caclens.functions import count_flag, days_between, ratio, week_start
+from caclens.functions import clean_channel, count_flag, days_between, ratio, week_start
+
+
+def time_to_first_booking(providers: DataFrame, contacts: DataFrame, last_day: str) -> DataFrame:
+    """Share of a channel's providers still waiting for a first booking, by days since signup.
+
+    Providers without a booking by ``last_day`` count as waiting for as long as
+    they were seen (Kaplan-Meier estimate).  Bookings shrink to one row per
+    provider and day before they meet the providers.
+    """
+    end = F.lit(last_day).cast("date")
+    booked = (contacts.where(F.col("converted") & (F.col("request_date") <= end))
+              .select(F.col("therapist_id").alias("id"), "request_date").distinct())
+    known = providers.where(F.col("signup_date") <= end).select("therapist_id", "signup_date", clean_channel("referral_source").alias("channel"))
+    since = (F.col("therapist_id") == F.col("id")) & (F.col("request_date") >= F.col("signup_date"))
+    first = known.join(booked, since, "left").groupBy("therapist_id", "channel", "signup_date").agg(F.min("request_date").alias("first"))
+    waits = (first.groupBy("channel", days_between(F.coalesce("first", end), "signup_date").alias("days"))
+             .agg(F.count(F.lit(1)).alias("n"), F.count("first").alias("first_bookings")))
+    longer = Window.partitionBy("channel").orderBy(F.desc("days"))
+    waits = waits.select("channel", "days", F.sum("n").over(longer).alias("at_risk"), "first_bookings").where("first_bookings > 0")
+    so_far = Window.partitionBy("channel").orderBy("days")
+    left = 1 - F.col("first_bookings") / F.col("at_risk")
+    return waits.withColumn("share_waiting", F.product(left).over(so_far))
 
 
 def weekly_kpi_snapshot(signups: DataFrame, sessions: DataFrame, contacts: DataFrame,

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caclens.operators import acquisition, cohorts, funnel, staging
+from caclens.operators.quality import source_checks, union_all
 from caclens.schemas import CONTACTS, SESSIONS, SIGNUPS, SPEND
 from caclens.sources.raw import Sources
-from caclens.sources.tables import store_for
+from caclens.sources.tables import TableStore, store_for
 
 # The reporting period of the quarterly channel summary.
 SECOND_QUARTER_2024 = ("2024-04-01", "2024-06-30")
@@ -114,6 +115,36 @@ def channel_summary_for_period(spark: SparkSession, source_dir: str) -> DataFram
                                                   start, end)
 
 
+def store_marts(store: TableStore, tables: dict[str, DataFrame]) -> DataFrame:
+    """Build the three marts from the four sources, store them together, and count their rows."""
+    marts = {
+        "cac_by_channel": acquisition.cac_by_channel(tables[SIGNUPS], tables[SPEND]),
+        "funnel_conversion": funnel.funnel_conversion(tables[SESSIONS], tables[CONTACTS]),
+        "cohort_growth": cohorts.cohort_growth(tables[SIGNUPS]),
+    }
+    versions = {name: store.stage(df, name) for name, df in marts.items()}
+    store.commit(versions)
+    return union_all([
+        store.spark.read.parquet(store.path(name, v)).agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("mart_name"), "n_rows")
+        for name, v in versions.items()])
+
+
+class FailedChecks(ValueError):
+    """The sources break declared tests; ``failed`` holds their names."""
+
+    def __init__(self, failed: list[str]):
+        super().__init__(f"{len(failed)} source test(s) failed, marts not refreshed: {', '.join(failed)}")
+        self.failed = failed
+
+
+def refresh_checked_marts(store: TableStore, tables: dict[str, DataFrame]) -> DataFrame:
+    """Store the three marts of sources that pass all declared tests; else raise ``FailedChecks`` and store nothing."""
+    failed = source_checks(tables).where(~F.col("passed")).orderBy("table_name", "column_name", "check_name").collect()
+    if failed:
+        raise FailedChecks([f"{r.table_name}.{r.column_name} {r.check_name} ({r.failures})" for r in failed])
+    return store_marts(store, tables)
+
+
 def build_marts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Full refresh: publish staging views, rebuild and store the three marts.
 
@@ -122,23 +153,7 @@ def build_marts(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     for name in (SIGNUPS, SESSIONS, CONTACTS, SPEND):
         _publish(spark, source_dir, name)
-    store = store_for(spark, source_dir)
-    marts = {
-        "cac_by_channel": acquisition.cac_by_channel(spark.table("stg_signups"), spark.table("stg_spend")),
-        "funnel_conversion": funnel.funnel_conversion(spark.table("stg_sessions"), spark.table("stg_contacts")),
-        "cohort_growth": cohorts.cohort_growth(spark.table("stg_signups")),
-    }
-    versions = {name: store.stage(df, name) for name, df in marts.items()}
-    store.commit(versions)
-    counts = [
-        spark.read.parquet(store.path(name, v)).agg(F.count(F.lit(1)).alias("n_rows"))
-        .select(F.lit(name).alias("mart_name"), "n_rows")
-        for name, v in versions.items()
-    ]
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+    return store_marts(store_for(spark, source_dir), {name: spark.table(view) for name, view in staging.STAGING_VIEWS.items()})
 
 
 def spend_weekly(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -15,9 +15,10 @@ from caclens.operators import (
     sketches,
     statistics,
 )
-from caclens.plans.checks import _CURRENT_SIGNUPS
+from caclens.plans.checks import _CURRENT_SIGNUPS, clean_channel_sql
 from caclens.plans.marts import CAC_BY_CHANNEL_SQL, CHANNEL_SUMMARY_SQL, _contacts, _sessions, _signups, _spend
 from caclens.sources.raw import Sources
+from caclens.sources.tables import store_for
 
 
 def _current(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -45,6 +46,37 @@ def cac_by_channel_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
     return acquisition.cac_by_channel_monthly(_signups(spark, source_dir), _spend(spark, source_dir))
 
 
+def cac_restatements(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How each month's reported acquisition cost changed as late rows landed."""
+    src = Sources(spark, source_dir)
+    return acquisition.cac_restatements(src.signups, src.spend)
+
+
+def executive_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Signups and mission-adjusted cost with every subtotal by state, channel and month."""
+    return acquisition.executive_totals(_signups(spark, source_dir), _spend(spark, source_dir))
+
+
+# The last day on which bookings were observed.
+LAST_DAY_SEEN = "2024-12-31"
+
+
+def time_to_first_booking(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How long the providers of each channel wait for their first booked session."""
+    return engagement.time_to_first_booking(_current(spark, source_dir), _contacts(spark, source_dir), LAST_DAY_SEEN)
+
+
+# Periods, in days, for which active providers are reported.
+ACTIVE_PERIODS = (1, 7, 28, 364)
+
+
+def active_providers_any_period(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated active providers up to each day, answered from stored daily sketches."""
+    daily = store_for(spark, source_dir).write(sketches.daily_provider_sketches(_sessions(spark, source_dir)), "daily_provider_sketches")
+    first = F.explode(F.array(*(F.date_sub("session_date", n - 1) for n in ACTIVE_PERIODS)))
+    return sketches.active_providers(daily, daily.select(first.alias("first_day"), F.col("session_date").alias("last_day")))
+
+
 def cohort_retention_by_insurance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whether providers that accept insurance also stay longer, per monthly cohort."""
     return cohorts.cohort_retention_by_insurance(_signups(spark, source_dir))
@@ -470,3 +502,54 @@ g AS (SELECT channel, CASE WHEN n = 0 THEN '0' WHEN n < 10 THEN '1-9' WHEN n < 2
       FROM b GROUP BY 1, 2)
 SELECT *, {_r("retained", "providers", 4)} AS retention_rate FROM g
 """
+
+CAC_RESTATEMENTS_SQL = """
+WITH signups AS (
+  SELECT referral_source AS channel, CAST(date_trunc('month', signup_date) AS DATE) AS month,
+         CAST(date_trunc('month', loaded_at AT TIME ZONE 'UTC') AS DATE) AS landed FROM therapist_signups),
+spend AS (
+  SELECT channel, CAST(date_trunc('month', spend_date) AS DATE) AS month, spend_usd,
+         CAST(date_trunc('month', loaded_at AT TIME ZONE 'UTC') AS DATE) AS landed FROM marketing_spend),
+reports AS (
+  SELECT as_of_month, channel, month AS signup_month,
+         (SELECT CAST(sum(spend_usd) AS DECIMAL(22,2)) FROM spend p WHERE p.channel = s.channel AND p.month = s.month AND p.landed <= as_of_month) AS total_spend_usd,
+         count(*) AS therapists_acquired
+  FROM (SELECT landed AS as_of_month FROM signups UNION SELECT landed FROM spend) JOIN signups s ON s.landed <= as_of_month GROUP BY ALL),
+costs AS (SELECT *, round(CAST(total_spend_usd AS DOUBLE) / therapists_acquired * 100) / 100 AS cac_all FROM reports)
+SELECT *, round((cac_all - lag(cac_all) OVER (PARTITION BY channel, signup_month ORDER BY as_of_month)) * 100) / 100 AS cac_change FROM costs
+"""
+
+EXECUTIVE_TOTALS_SQL = """
+WITH groups AS (
+  SELECT grouping(state) = 0 AS by_state, grouping(channel) = 0 AS by_channel, grouping(signup_month) = 0 AS by_month, state, channel, signup_month,
+         count(*) AS total_signups, count(*) FILTER (insurance_accepted) AS insurance_accepting, count(*) FILTER (active_6m) AS retained_6m,
+         count(*) FILTER (insurance_accepted AND active_6m) AS retained_and_insurance
+  FROM (SELECT *, referral_source AS channel, CAST(date_trunc('month', signup_date) AS DATE) AS signup_month FROM therapist_signups)
+  GROUP BY CUBE (state, channel, signup_month)),
+spent AS (
+  SELECT *, CASE WHEN NOT by_state THEN (
+    SELECT CAST(sum(spend_usd) AS DECIMAL(22,2)) FROM marketing_spend p
+    WHERE (NOT by_channel OR p.channel = g.channel) AND (NOT by_month OR date_trunc('month', p.spend_date) = g.signup_month)) END AS total_spend_usd
+  FROM groups g)
+SELECT by_state, by_channel, by_month, state, channel, signup_month, total_signups, insurance_accepting, retained_6m, retained_and_insurance,
+       round(CAST(insurance_accepting AS DOUBLE) / total_signups * 10000) / 10000 AS insurance_acceptance_rate,
+       round(CAST(retained_6m AS DOUBLE) / total_signups * 10000) / 10000 AS retention_rate_6m,
+       total_spend_usd, round(CAST(total_spend_usd AS DOUBLE) / nullif(retained_and_insurance, 0)) AS cac_mission_adjusted
+FROM spent
+"""
+
+TIME_TO_FIRST_BOOKING_SQL = f"""
+WITH {_CURRENT_SIGNUPS},
+waits AS (
+  SELECT {clean_channel_sql('referral_source')} AS channel,
+         min(request_date) - signup_date AS booked_after, coalesce(min(request_date), DATE '{LAST_DAY_SEEN}') - signup_date AS seen
+  FROM current_signups s LEFT JOIN contact_requests c
+       ON c.therapist_id = s.therapist_id AND converted AND request_date BETWEEN signup_date AND DATE '{LAST_DAY_SEEN}'
+  WHERE signup_date <= DATE '{LAST_DAY_SEEN}' GROUP BY s.therapist_id, referral_source, signup_date),
+booked AS (
+  SELECT channel, CAST(booked_after AS INT) AS days, count(*) AS first_bookings,
+         (SELECT count(*) FROM waits o WHERE o.channel IS NOT DISTINCT FROM w.channel AND o.seen >= w.booked_after) AS at_risk
+  FROM waits w WHERE booked_after IS NOT NULL GROUP BY channel, booked_after)
+SELECT channel, days, at_risk, first_bookings,
+       product(1 - first_bookings / at_risk) OVER (PARTITION BY channel ORDER BY days) AS share_waiting FROM booked
+"""

@@ -12,6 +12,7 @@ SESSIONS = "directory_sessions"
 CONTACTS = "contact_requests"
 SPEND = "marketing_spend"
 BUDGETS = "channel_budgets"
+TOUCHES = "campaign_touches"
 
 # The four tables that grow with the business, in load order.
 GROWING_SOURCES = (SIGNUPS, SESSIONS, CONTACTS, SPEND)
@@ -52,6 +53,15 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
         T.StructField("campaign", T.StringType()),
         T.StructField("loaded_at", T.TimestampType()),
     ]),
+    TOUCHES: T.StructType([
+        T.StructField("touch_id", T.LongType()),
+        T.StructField("prospect_id", T.LongType()),
+        T.StructField("therapist_id", T.StringType()),
+        T.StructField("channel", T.StringType()),
+        T.StructField("campaign", T.StringType()),
+        T.StructField("touched_at", T.TimestampType()),
+        T.StructField("loaded_at", T.TimestampType()),
+    ]),
     BUDGETS: T.StructType([
         T.StructField("campaign", T.StringType()),
         T.StructField("channel", T.StringType()),
@@ -61,9 +71,8 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
 
 # Staged tables keep the business columns and drop the landing time.
 STAGED_COLUMNS: dict[str, list[str]] = {
-    name: [f.name for f in schema.fields if f.name != "loaded_at"]
-    for name, schema in RAW_SCHEMAS.items()
-    if name != BUDGETS
+    name: [f.name for f in RAW_SCHEMAS[name].fields if f.name != "loaded_at"]
+    for name in GROWING_SOURCES
 }
 
 # First column of each growing table: its declared id.

@@ -85,6 +85,10 @@ class Sources:
     def spend(self) -> DataFrame:
         return self.raw("marketing_spend")
 
+    @property
+    def touches(self) -> DataFrame:
+        return self.raw("campaign_touches")
+
     @property
     def budgets(self) -> DataFrame:
         return self.raw("channel_budgets")

@@ -8,7 +8,8 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ["therapist_signups", "directory_sessions", "contact_requests", "marketing_spend", "channel_budgets"]
+TABLES = ["therapist_signups", "directory_sessions", "contact_requests", "marketing_spend", "channel_budgets",
+          "campaign_touches"]
 
 
 def duck(source_dir: str) -> duckdb.DuckDBPyConnection:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from caclens.plans import checks, marts, models, reports, storage
+from caclens.plans import attribution, checks, marts, models, reports, storage
 from tests.oracle import compare
 
 CASES = {
@@ -75,6 +75,11 @@ CASES = {
     "sessions_partitioned_store": (storage.sessions_partitioned_store, storage.SESSIONS_PARTITIONED_STORE_SQL),
     "cac_by_channel_clean": (models.cac_by_channel_clean, models.CAC_BY_CHANNEL_CLEAN_SQL),
     "channel_summary_clean": (models.channel_summary_clean, models.CHANNEL_SUMMARY_CLEAN_SQL),
+    "cac_restatements": (reports.cac_restatements, reports.CAC_RESTATEMENTS_SQL),
+    "executive_totals": (reports.executive_totals, reports.EXECUTIVE_TOTALS_SQL),
+    "time_to_first_booking": (reports.time_to_first_booking, reports.TIME_TO_FIRST_BOOKING_SQL),
+    "spend_efficiency_by_campaign": (attribution.spend_efficiency_by_campaign, attribution.SPEND_EFFICIENCY_BY_CAMPAIGN_SQL),
+    "acquisition_cost_by_provider": (attribution.acquisition_cost_by_provider, attribution.ACQUISITION_COST_BY_PROVIDER_SQL),
     "funnel_conversion_clean": (models.funnel_conversion_clean, models.FUNNEL_CONVERSION_CLEAN_SQL),
 }
 
