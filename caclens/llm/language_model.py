@@ -12,7 +12,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caclens.llm.common import Tokens, in_fold, map_texts, read, settle
+from caclens.llm.common import Tokens, in_fold, map_texts, pieces, read, settle
 from caclens.llm.recurrent import CLASSES, MEMBERS, GatedModel
 
 #: The end of a text, as a word; no real word holds a line break.
@@ -24,15 +24,18 @@ FREQUENT = 200_000
 #: Groups of words that the model does not know one by one, by their first two characters.
 GROUPS = 64
 SMOOTHING = 0.1
+#: Bytes of text that a task works on at a time.
+PIECE = 2 << 20
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
     """``word`` and ``n`` over all texts (one column), with a count of texts under the end word."""
     def work(batch):
-        tokens = Tokens(batch.column(0))
-        n = np.bincount(tokens.codes, minlength=len(tokens.words)).astype(np.int64)
-        words = pa.concat_arrays([tokens.words, pa.array([END], pa.large_string())]).cast(pa.string())
-        yield pa.RecordBatch.from_arrays([words, pa.array(np.append(n, batch.num_rows))], ["word", "n"])
+        for piece in pieces(batch, 0, PIECE):
+            tokens = Tokens(piece.column(0))
+            n = np.bincount(tokens.codes, minlength=len(tokens.words)).astype(np.int64)
+            words = pa.concat_arrays([tokens.words, pa.array([END], pa.large_string())]).cast(pa.string())
+            yield pa.RecordBatch.from_arrays([words, pa.array(np.append(n, piece.num_rows))], ["word", "n"])
 
     return map_texts(texts, "word string, n long", work).groupBy("word").agg(F.sum("n").alias("n"))
 
@@ -97,25 +100,35 @@ def train(model: GatedModel, texts: DataFrame, scorer: Broadcast, words: int) ->
     is the next common model.
     """
     def encode(batch):
-        found, _ = scorer.value.encode(Tokens(batch.column(0)))
-        yield pa.RecordBatch.from_arrays([pa.array([t.astype(np.int16).tobytes() for t in found], pa.binary())], ["symbols"])
+        for piece in pieces(batch, 0, PIECE):
+            found, _ = scorer.value.encode(Tokens(piece.column(0)))
+            yield pa.RecordBatch.from_arrays([pa.array([t.astype(np.int16).tobytes() for t in found], pa.binary())], ["symbols"])
 
     rounds = int(np.clip(words // TASK_WORDS, 1, ROUNDS))
     distinct = settle(map_texts(texts, "symbols binary", encode).groupBy("symbols").agg(F.count("*").alias("copies"))
                       .withColumn("turn", F.pmod(F.xxhash64(F.lit(rounds), "symbols"), F.lit(rounds))))
-    distinct = distinct.coalesce(-(-words // (TASK_WORDS * rounds)))  # few texts in a task make a poor model
+    # few texts in a task make a poor model, and so does an order in which like texts follow each other
+    distinct = distinct.coalesce(-(-words // (TASK_WORDS * rounds))).sortWithinPartitions(F.xxhash64("symbols"), "symbols")
     for turn in range(rounds):
         common = texts.sparkSession.sparkContext.broadcast(model)
 
         def work(batches, turn=turn, common=common):
-            rows = sorted(row for b in batches for row in zip(b.column(0).to_pylist(), b.column(1).to_pylist()))
-            if rows:
-                own = deepcopy(common.value)  # the common model serves other tasks too
-                parts = -(-sum(len(s) // 2 for s, _ in rows) // (2 * TASK_WORDS))  # bounds the memory
-                for i in range(parts):
-                    part = rows[i::parts]
-                    own.train([np.frombuffer(s, np.int16).astype(np.int32) for s, _ in part], np.array([n for _, n in part], float), turn, rounds)
-                seen = float(sum(len(s) // 2 * n for s, n in rows))
+            own, seen, part, size = deepcopy(common.value), 0.0, [], 0  # the common model serves other tasks too
+
+            def learn():
+                own.train([np.frombuffer(s, np.int16).astype(np.int32) for s, _ in part], np.array([n for _, n in part], float), turn, rounds)
+
+            for b in batches:
+                for symbols, n in zip(b.column(0).to_pylist(), b.column(1).to_pylist()):
+                    part.append((symbols, n))
+                    size += len(symbols) // 2
+                    seen += len(symbols) // 2 * n
+                    if size >= 2 * TASK_WORDS:
+                        learn()
+                        part, size = [], 0
+            if part:
+                learn()
+            if seen:
                 yield pa.RecordBatch.from_arrays([pa.array([np.append(own.flat() * seen, seen).tobytes()], pa.binary())], ["sums"])
 
         sums = distinct.where(F.col("turn") == turn).select("symbols", "copies").mapInArrow(work, "sums binary") \
@@ -156,11 +169,16 @@ def text_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     names = ["id", "held_out", "n_tokens", "n_known", "base", "model", "rest"]
 
     def work(batch):
+        for piece in pieces(batch, 1, PIECE):
+            yield score(piece)
+
+    def score(batch):
         tokens = Tokens(batch.column(1))
+        known = scorer.value.counts if ends else {}
         sizes = np.diff(tokens.bounds)
         per_text = lambda x: np.diff(np.concatenate([[0], np.cumsum(x[tokens.codes])])[tokens.bounds]) if len(x) else np.zeros(len(sizes))
         words = tokens.words.to_pylist()
-        seen = np.array([frequent.get(w, 0) for w in words] if not ends else [scorer.value.counts.get(w, 0) for w in words], float)
+        seen = np.array([known.get(w, 0) for w in words], float)
         logs = np.where(seen > 0, np.log10(seen + SMOOTHING), 0.0)
         base = per_text(logs) + np.log10(ends + SMOOTHING) - (sizes + 1) * space
         model = base
@@ -171,9 +189,9 @@ def text_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         rare = (seen == 0)[tokens.codes] if len(words) else np.zeros(0, bool)
         offsets = np.concatenate([[0], np.cumsum(rare)])[tokens.bounds].astype(np.int32)
         rest = pa.ListArray.from_arrays(pa.array(offsets), tokens.words.take(pa.array(tokens.codes[rare])).cast(pa.string()))
-        known = per_text((seen > 0).astype(float)).round().astype(np.int64) + (ends > 0)
-        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(sizes.astype(np.int64) + 1), pa.array(known),
-                                          pa.array(base), pa.array(model), rest], names)
+        found = per_text((seen > 0).astype(float)).round().astype(np.int64) + (ends > 0)
+        return pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(sizes.astype(np.int64) + 1), pa.array(found),
+                                           pa.array(base), pa.array(model), rest], names)
 
     scored = map_texts(rows, f"id {kind}, held_out boolean, n_tokens long, n_known long, base double, model double, rest array<string>", work)
     scored = settle(scored.withColumn("row", F.monotonically_increasing_id()))
