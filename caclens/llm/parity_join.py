@@ -68,8 +68,8 @@ def set_name(shingles: np.ndarray) -> int:
 
 
 def parity_sketch(shingles: np.ndarray) -> bytes:
-    """The parity of each of a power of two of slots, four to eight for each shingle."""
-    bits = 64 << (max(0, len(shingles) - 1) // 16).bit_length()
+    """The parity of each of a power of two of slots, two to four for each shingle."""
+    bits = 64 << (max(0, len(shingles) - 1) // 32).bit_length()
     slots = np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits)
     return np.packbits(slots & 1 == 1, bitorder="little").tobytes()
 
