@@ -169,7 +169,7 @@ def text_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     names = ["id", "held_out", "n_tokens", "n_known", "base", "model", "rest"]
 
     def work(batch):
-        for piece in pieces(batch, 1, PIECE):
+        for piece in pieces(batch, 1):  # larger pieces: more texts run side by side with a long one
             yield score(piece)
 
     def score(batch):
