@@ -84,10 +84,24 @@ def missing_keys(child: DataFrame, column: str, parent: DataFrame, parent_column
     return keys.join(parents, "key", "left_anti")
 
 
+#: Parts into which the rows of one key are dealt before they meet a list of keys.
+KEY_PARTS = 32
+
+
+def match_keys(rows: DataFrame, column: str, keys: DataFrame, how: str) -> DataFrame:
+    """Join ``rows`` to the short list ``keys`` (column ``key``) so that no task gets all rows of a hot key.
+
+    Each row draws one of ``KEY_PARTS`` parts and each key is repeated for all of them.
+    """
+    part = F.pmod(F.xxhash64(*rows.columns), F.lit(KEY_PARTS)).cast("int")
+    keys = keys.withColumn("_key_part", F.explode(F.sequence(F.lit(0), F.lit(KEY_PARTS - 1))))
+    dealt = rows.withColumn("_part", part)
+    return dealt.join(keys, (dealt[column] == keys["key"]) & (dealt["_part"] == keys["_key_part"]), how).drop("_part", "_key_part", "key")
+
+
 def orphan_rows(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
     """Child rows whose non-NULL key matches no parent key."""
-    missing = missing_keys(child, column, parent, parent_column).select(F.col("key").alias(column))
-    return child.join(missing, column, "left_semi")
+    return match_keys(child, column, missing_keys(child, column, parent, parent_column).select("key"), "left_semi")
 
 
 def check_unique(tables: dict[str, DataFrame]) -> DataFrame:
@@ -182,8 +196,8 @@ def row_rules(name: str, df: DataFrame, tables: dict[str, DataFrame]) -> DataFra
         rules.append(F.when(c.isNotNull() & ~c.isin(*CHANNELS), F.lit("accepted_values:referral_source")))
     if name == SESSIONS:
         missing = (missing_keys(df, "therapist_id", tables[SIGNUPS], "therapist_id")
-                   .select(F.col("key").alias("_orphan_key"), F.lit(True).alias("_orphan")))
-        tagged = tagged.join(missing, tagged["therapist_id"] == missing["_orphan_key"], "left")
+                   .select("key", F.lit(True).alias("_orphan")))
+        tagged = match_keys(tagged, "therapist_id", missing, "left")
         rules.append(F.when(F.col("_orphan"), F.lit("relationships:therapist_id")))
     dups = (duplicate_values(df, id_col)
             .select(F.col("value").alias("_dup_key"), F.lit(True).alias("_dup")))
