@@ -2,6 +2,7 @@
 
 from caclens.functions.expressions import (
     clean_channel,
+    clean_state,
     count_flag,
     days_between,
     md5_uniform,
@@ -15,6 +16,7 @@ from caclens.functions.expressions import (
 
 __all__ = [
     "clean_channel",
+    "clean_state",
     "count_flag",
     "days_between",
     "md5_uniform",

@@ -83,6 +83,11 @@ def clean_channel(raw: ColumnOrName) -> Column:
     return F.when(v.isin(*CHANNELS), v)
 
 
+def clean_state(raw: ColumnOrName) -> Column:
+    """A state code without Unicode white space at its ends, in upper case; NULL stays NULL."""
+    return F.upper(F.regexp_replace(_col(raw), _EDGE_SPACE, ""))
+
+
 def utc_date(ts: ColumnOrName) -> Column:
     """Calendar date of a timestamp in UTC, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / F.lit(86_400_000_000)).cast("int"))

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from caclens.functions import clean_channel, count_flag, days_between, ratio, week_start
+from caclens.functions import clean_channel, clean_state, count_flag, days_between, month_start, ratio, utc_date, week_start
+from caclens.operators.current_state import latest_signups
 
 
 def time_to_first_booking(providers: DataFrame, contacts: DataFrame, last_day: str) -> DataFrame:
@@ -35,6 +36,44 @@ def time_to_first_booking(providers: DataFrame, contacts: DataFrame, last_day: s
     return waits.withColumn("share_waiting", F.product(left).over(so_far))
 
 
+def provider_features_as_known(signups: DataFrame, sessions: DataFrame, contacts: DataFrame, days: int = 60) -> DataFrame:
+    """What was known of each provider ``days`` days after signup, with its later retention as the label.
+
+    ``sessions`` and ``contacts`` have one row per id.  Only rows that landed by
+    the end of that day count, so nothing learned later leaks into the features.
+    Visits and requests are summed by provider and landing day before they meet
+    the providers, which keeps the busiest provider small.
+    """
+    providers = latest_signups(signups).where(F.col("signup_date").isNotNull()).select("therapist_id", "signup_date", "active_6m")
+    last = F.date_add("signup_date", days)
+    dated = providers.select(F.col("therapist_id").alias("id"), F.col("signup_date").alias("signed"))
+    known = latest_signups(signups.join(dated, (F.col("therapist_id") == F.col("id")) & (utc_date("loaded_at") <= F.date_add("signed", days))))
+    events = (sessions.groupBy("therapist_id", utc_date("loaded_at").alias("landed"))
+              .agg(F.count(F.lit(1)).alias("sessions"), F.sum("page_views").alias("page_views"))
+              .unionByName(contacts.groupBy("therapist_id", utc_date("loaded_at").alias("landed"))
+                           .agg(F.count(F.lit(1)).alias("requests"), count_flag("converted").alias("bookings")), allowMissingColumns=True))
+    counts = ["sessions", "page_views", "requests", "bookings"]
+    seen = (providers.join(events, "therapist_id").where(F.col("landed") <= last)
+            .groupBy("therapist_id").agg(*(F.sum(c).alias(c) for c in counts)))
+    return (providers.join(known.select("therapist_id", "referral_source", "state", "insurance_accepted"), "therapist_id", "left")
+            .join(seen, "therapist_id", "left")
+            .select("therapist_id", "signup_date", "referral_source", "state", "insurance_accepted",
+                    *(F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in counts), "active_6m"))
+
+
+def insured_supply_by_state(providers: DataFrame, contacts: DataFrame) -> DataFrame:
+    """Requests per insurance-accepting provider by state and month; high values show where such providers are scarce."""
+    placed = providers.select("therapist_id", clean_state("state").alias("state"), "insurance_accepted", "signup_date")
+    asked = (contacts.where(F.col("request_date").isNotNull()).groupBy("therapist_id", month_start("request_date").alias("request_month"))
+             .agg(F.count(F.lit(1)).alias("n")).join(placed, "therapist_id").groupBy("state", "request_month").agg(F.sum("n").alias("requests")))
+    supply = (placed.where("insurance_accepted and signup_date is not null")
+              .groupBy(F.col("state").alias("home"), month_start("signup_date").alias("since")).agg(F.count(F.lit(1)).alias("n")))
+    there = F.col("state").eqNullSafe(F.col("home")) & (F.col("since") <= F.col("request_month"))
+    return (asked.join(supply, there, "left").groupBy("state", "request_month", "requests")
+            .agg(F.coalesce(F.sum("n"), F.lit(0)).alias("insured_providers"))
+            .withColumn("requests_per_provider", ratio("requests", "insured_providers", 2)))
+
+
 def weekly_kpi_snapshot(signups: DataFrame, sessions: DataFrame, contacts: DataFrame,
                         spend: DataFrame) -> DataFrame:
     """Spend, signups, sessions, requests, bookings and cost per booking by week."""

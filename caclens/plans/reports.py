@@ -17,6 +17,7 @@ from caclens.operators import (
 )
 from caclens.plans.checks import _CURRENT_SIGNUPS, clean_channel_sql
 from caclens.plans.marts import CAC_BY_CHANNEL_SQL, CHANNEL_SUMMARY_SQL, _contacts, _sessions, _signups, _spend
+from caclens.plans.storage import FIRST_CONTACTS_SQL, SESSIONS_INCREMENTAL_LOAD_SQL
 from caclens.sources.raw import Sources
 from caclens.sources.tables import store_for
 
@@ -57,6 +58,17 @@ def executive_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     return acquisition.executive_totals(_signups(spark, source_dir), _spend(spark, source_dir))
 
 
+def provider_features_as_known(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Training rows for retention models: what was known of each provider sixty days after signup."""
+    src = Sources(spark, source_dir)
+    return engagement.provider_features_as_known(src.signups, current_state.first_sessions(src.sessions), current_state.first_contacts(src.contacts))
+
+
+def insured_supply_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Patient requests per insurance-accepting provider by state and month."""
+    return engagement.insured_supply_by_state(_current(spark, source_dir), current_state.first_contacts(Sources(spark, source_dir).contacts))
+
+
 # The last day on which bookings were observed.
 LAST_DAY_SEEN = "2024-12-31"
 
@@ -553,3 +565,35 @@ booked AS (
 SELECT channel, days, at_risk, first_bookings,
        product(1 - first_bookings / at_risk) OVER (PARTITION BY channel ORDER BY days) AS share_waiting FROM booked
 """
+
+PROVIDER_FEATURES_AS_KNOWN_SQL = f"""
+WITH {_CURRENT_SIGNUPS},
+providers AS (
+  SELECT therapist_id, signup_date, active_6m, CAST(signup_date + 61 AS TIMESTAMP) AS until FROM current_signups WHERE signup_date IS NOT NULL),
+known AS (
+  SELECT s.* FROM therapist_signups s JOIN providers p ON s.therapist_id = p.therapist_id AND s.loaded_at AT TIME ZONE 'UTC' < until
+  QUALIFY row_number() OVER (PARTITION BY s.therapist_id ORDER BY s.loaded_at DESC, s.signup_date DESC NULLS LAST,
+          referral_source DESC NULLS LAST, state DESC NULLS LAST, insurance_accepted DESC NULLS LAST, s.active_6m DESC NULLS LAST) = 1),
+visits AS (
+  SELECT p.therapist_id, count(*) AS sessions, sum(page_views) AS page_views FROM ({SESSIONS_INCREMENTAL_LOAD_SQL}) s
+  JOIN providers p ON s.therapist_id = p.therapist_id AND s.loaded_at AT TIME ZONE 'UTC' < until GROUP BY 1),
+asked AS (
+  SELECT p.therapist_id, count(*) AS requests, count(*) FILTER (converted) AS bookings FROM ({FIRST_CONTACTS_SQL}) c
+  JOIN providers p ON c.therapist_id = p.therapist_id AND c.loaded_at AT TIME ZONE 'UTC' < until GROUP BY 1)
+SELECT p.therapist_id, p.signup_date, referral_source, state, insurance_accepted, coalesce(sessions, 0) AS sessions,
+       coalesce(page_views, 0) AS page_views, coalesce(requests, 0) AS requests, coalesce(bookings, 0) AS bookings, p.active_6m
+FROM providers p LEFT JOIN known k ON k.therapist_id = p.therapist_id LEFT JOIN visits v ON v.therapist_id = p.therapist_id
+LEFT JOIN asked a ON a.therapist_id = p.therapist_id
+"""
+
+INSURED_SUPPLY_BY_STATE_SQL = f"""
+WITH {_CURRENT_SIGNUPS},
+placed AS (SELECT * REPLACE (upper(trim(state, ' ' || chr(9) || chr(10) || chr(13) || chr(160))) AS state) FROM current_signups),
+asked AS (
+  SELECT state, CAST(date_trunc('month', request_date) AS DATE) AS request_month, count(*) AS requests
+  FROM ({FIRST_CONTACTS_SQL}) c JOIN placed p ON c.therapist_id = p.therapist_id WHERE request_date IS NOT NULL GROUP BY ALL),
+counted AS (
+  SELECT *, (SELECT count(*) FROM placed p WHERE p.state IS NOT DISTINCT FROM a.state AND insurance_accepted
+             AND signup_date <= last_day(request_month)) AS insured_providers FROM asked a)
+SELECT *, round(CAST(requests AS DOUBLE) / nullif(insured_providers, 0) * 100) / 100 AS requests_per_provider FROM counted
+"""

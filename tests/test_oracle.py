@@ -77,6 +77,8 @@ CASES = {
     "channel_summary_clean": (models.channel_summary_clean, models.CHANNEL_SUMMARY_CLEAN_SQL),
     "cac_restatements": (reports.cac_restatements, reports.CAC_RESTATEMENTS_SQL),
     "executive_totals": (reports.executive_totals, reports.EXECUTIVE_TOTALS_SQL),
+    "provider_features_as_known": (reports.provider_features_as_known, reports.PROVIDER_FEATURES_AS_KNOWN_SQL),
+    "insured_supply_by_state": (reports.insured_supply_by_state, reports.INSURED_SUPPLY_BY_STATE_SQL),
     "time_to_first_booking": (reports.time_to_first_booking, reports.TIME_TO_FIRST_BOOKING_SQL),
     "spend_efficiency_by_campaign": (attribution.spend_efficiency_by_campaign, attribution.SPEND_EFFICIENCY_BY_CAMPAIGN_SQL),
     "acquisition_cost_by_provider": (attribution.acquisition_cost_by_provider, attribution.ACQUISITION_COST_BY_PROVIDER_SQL),
