@@ -46,32 +46,27 @@ def quarantine_invalid_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
     Each source is checked once and written once, partitioned by
     ``status`` (``clean`` or ``quarantine``), so every input row lands in
-    exactly one of the two and no check runs twice.  The four snapshots
-    are committed together.  Returns one row per failing row and broken
+    exactly one of the two and no check runs twice.  No table is replaced
+    unless all four could be written.  Returns one row per failing row and broken
     rule, read back from the quarantine partitions.
     """
     tables = _tables(spark, source_dir)
-    store = store_for(spark, source_dir)
-    versions = {}
-    for name, df in tables.items():
-        tagged = quality.row_rules(name, df, tables)
-        status = F.when(F.size("failed_rules") > 0, F.lit("quarantine")).otherwise(F.lit("clean"))
-        versions[f"checked_{name}"] = store.stage(tagged.withColumn("status", status), f"checked_{name}",
-                                                  partition_by=["status"])
-    store.commit(versions)
-    frames = []
-    for name in tables:
-        q = (spark.read.parquet(store.path(f"checked_{name}", versions[f"checked_{name}"]))
-             .where(F.col("status") == "quarantine"))
-        frames.append(q.select(F.lit(name).alias("table_name"),
-                               F.col(ID_COLUMNS[name]).cast("string").alias("row_id"),
-                               F.explode("failed_rules").alias("rule")))
-    return quality.union_all(frames)
+    status = F.when(F.size("failed_rules") > 0, F.lit("quarantine")).otherwise(F.lit("clean"))
+    checked = store_for(spark, source_dir).write_all(
+        {f"checked_{name}": quality.row_rules(name, df, tables).withColumn("status", status) for name, df in tables.items()},
+        partition_by=["status"])
+    return quality.union_all([
+        checked[f"checked_{name}"].where(F.col("status") == "quarantine").select(
+            F.lit(name).alias("table_name"), F.col(ID_COLUMNS[name]).cast("string").alias("row_id"),
+            F.explode("failed_rules").alias("rule"))
+        for name in tables])
 
 
 def clean_rows(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """The committed clean rows of one source from the last quarantine run."""
+    """The clean rows of one source from the last finished quarantine run."""
     checked = store_for(spark, source_dir).read(f"checked_{name}")
+    if checked is None:
+        raise FileNotFoundError(f"no quarantine run has finished for {source_dir}")
     return checked.where(F.col("status") == "clean").drop("status", "failed_rules")
 
 

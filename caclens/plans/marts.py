@@ -122,11 +122,8 @@ def store_marts(store: TableStore, tables: dict[str, DataFrame]) -> DataFrame:
         "funnel_conversion": funnel.funnel_conversion(tables[SESSIONS], tables[CONTACTS]),
         "cohort_growth": cohorts.cohort_growth(tables[SIGNUPS]),
     }
-    versions = {name: store.stage(df, name) for name, df in marts.items()}
-    store.commit(versions)
-    return union_all([
-        store.spark.read.parquet(store.path(name, v)).agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("mart_name"), "n_rows")
-        for name, v in versions.items()])
+    return union_all([df.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("mart_name"), "n_rows")
+                      for name, df in store.write_all(marts).items()])
 
 
 class FailedChecks(ValueError):
@@ -148,8 +145,8 @@ def refresh_checked_marts(store: TableStore, tables: dict[str, DataFrame]) -> Da
 def build_marts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Full refresh: publish staging views, rebuild and store the three marts.
 
-    The three snapshots are written first and then committed together, so a
-    run that stops midway leaves every mart at its previous contents.
+    All three are written before any is replaced, so a run that fails on one
+    leaves every mart at its previous contents.
     """
     for name in (SIGNUPS, SESSIONS, CONTACTS, SPEND):
         _publish(spark, source_dir, name)

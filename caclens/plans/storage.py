@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from caclens.functions import month_start
 from caclens.operators import current_state, staging
-from caclens.schemas import GROWING_SOURCES, RAW_SCHEMAS, SESSIONS, SPEND, staged_schema
+from caclens.schemas import GROWING_SOURCES, SPEND, staged_schema
 from caclens.sources import csv
 from caclens.sources.raw import Sources
 from caclens.sources.tables import TableStore, store_for
@@ -25,20 +25,14 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 
 
 def load_raw_sources(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Land the four raw tables as typed stored tables, all committed at once.
+    """Land the four raw tables as typed stored tables.
 
-    Every column is checked before any data moves; a cast failure fails its
-    write, and nothing becomes visible unless all four snapshots are written.
+    Every column is checked before any data moves.  A value that can't be cast
+    fails the job, and no table changes unless all four could be written.
     """
     src = Sources(spark, source_dir)
-    typed = {name: src.raw(name) for name in GROWING_SOURCES}
-    store = store_for(spark, source_dir)
-    versions = {f"raw_{name}": store.stage(df, f"raw_{name}") for name, df in typed.items()}
-    store.commit(versions)
-    return _union([
-        _count_rows(spark.read.parquet(store.path(f"raw_{name}", versions[f"raw_{name}"])), "table_name", name)
-        for name in GROWING_SOURCES
-    ])
+    stored = store_for(spark, source_dir).write_all({f"raw_{name}": src.raw(name) for name in GROWING_SOURCES})
+    return _union([_count_rows(stored[f"raw_{name}"], "table_name", name) for name in GROWING_SOURCES])
 
 
 def export_folder(spark: SparkSession, source_dir: str, name: str) -> str:
@@ -68,13 +62,8 @@ def merge_latest_signups(store: TableStore, batch: DataFrame, name: str = "signu
     batch; it is associative and idempotent, so batches may be re-applied or
     applied in any order.
     """
-    cols = current_state.SIGNUP_COLUMNS
-
-    def merged(stored: DataFrame | None) -> DataFrame:
-        rows = batch.select(*cols)
-        return current_state.latest_signups(stored.select(*cols).unionByName(rows) if stored is not None else rows)
-
-    return store.merge(name, merged)
+    rows, stored = batch.select(*current_state.SIGNUP_COLUMNS), store.read(name)
+    return store.write(current_state.latest_signups(rows if stored is None else stored.unionByName(rows)), name)
 
 
 def signups_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -86,51 +75,31 @@ def signups_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
 SESSIONS_STORE = "sessions_loaded"
 
 
-def load_sessions_batch(store: TableStore, batch: DataFrame, batch_end: int | None = None) -> str:
-    """Append a batch's new session ids to the stored sessions; return the part's version.
+def load_sessions_batch(store: TableStore, batch: DataFrame) -> None:
+    """Add a batch's new session ids to the stored sessions, each as its first-arrived row.
 
-    Only ids absent from every committed part are appended, each as its
-    first-arrived row.  Each part is committed together with the batch's
-    landing-time bound, so a restart knows where to resume and a repeated
-    batch appends nothing.
+    A batch that is loaded again adds nothing.
     """
-    spark = batch.sparkSession
-    firsts = current_state.first_sessions(batch)
-    parts = store.committed_versions(SESSIONS_STORE)
-    if parts:
-        stored_ids = spark.read.parquet(*[store.path(SESSIONS_STORE, v) for v in parts]).select("session_id")
-        firsts = firsts.join(stored_ids, "session_id", "left_anti")
-    version = store.stage(firsts, SESSIONS_STORE)
-    store.commit({SESSIONS_STORE: version}, watermark=batch_end)
-    return version
-
-
-def stored_sessions(store: TableStore) -> DataFrame:
-    parts = store.committed_versions(SESSIONS_STORE)
-    spark = store.spark
-    if not parts:
-        return spark.createDataFrame([], RAW_SCHEMAS[SESSIONS])
-    return spark.read.parquet(*[store.path(SESSIONS_STORE, v) for v in parts])
+    firsts, stored = current_state.first_sessions(batch), store.read_added(SESSIONS_STORE)
+    store.write(firsts if stored is None else firsts.join(stored.select("session_id"), "session_id", "left_anti"), SESSIONS_STORE)
 
 
 def sessions_incremental_load(spark: SparkSession, source_dir: str, upto: str | None = None) -> DataFrame:
-    """Append sessions landed since the last committed batch (up to ``upto``).
+    """Add the sessions that landed since the last finished load (up to ``upto``) to the stored ones.
 
-    The next batch starts at the latest landing time loaded so far, that
-    instant included: rows may still arrive with it, and ids that are stored
-    already are left out.  Rows without a landing time are always looked at.
+    A load starts at the latest landing time stored so far, that instant
+    included: rows may still arrive with it, and ids that are stored already
+    are left out.  Rows without a landing time are always looked at.
     """
     store = store_for(spark, source_dir)
-    sessions = Sources(spark, source_dir).sessions
-    resume = store.last_watermark(SESSIONS_STORE)
-    batch = sessions
-    if resume is not None:
-        batch = batch.where(F.col("loaded_at").isNull() | (F.unix_micros("loaded_at") >= resume))
+    batch, stored = Sources(spark, source_dir).sessions, store.read_added(SESSIONS_STORE)
+    landed = F.col("loaded_at")
+    if stored is not None and (resume := stored.agg(F.max(F.unix_micros(landed))).first()[0]) is not None:
+        batch = batch.where(landed.isNull() | (landed >= F.timestamp_micros(F.lit(resume))))
     if upto is not None:
-        batch = batch.where(F.col("loaded_at").isNull() | (F.col("loaded_at") <= F.lit(upto).cast("timestamp")))
-    batch_end = batch.agg(F.max(F.unix_micros("loaded_at"))).first()[0] or resume
-    load_sessions_batch(store, batch, batch_end)
-    return stored_sessions(store)
+        batch = batch.where(landed.isNull() | (landed <= F.lit(upto).cast("timestamp")))
+    load_sessions_batch(store, batch)
+    return store.read_added(SESSIONS_STORE)
 
 
 def signups_history(spark: SparkSession, source_dir: str) -> DataFrame:

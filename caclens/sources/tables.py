@@ -1,37 +1,25 @@
 """Stored tables that are replaced whole or not at all.
 
-A stored table is a series of immutable snapshot folders under
-``<root>/<table>/<run id>``.  Writing a snapshot does not change what
-readers see; a commit does, by adding one small file in a folder of its own
-under ``<root>/_log``, so jobs that commit at the same time do not touch each
-other's files.  The last commit of a table names its current snapshot.  A job that stops midway leaves an uncommitted folder
-that no reader ever looks at, and readers always see the complete previous
-or complete new contents.  Several tables can be committed in one file, so
-a multi-table job becomes visible all at once.
-
-Retention of old snapshots is left to the storage's own lifecycle rules;
-this module never deletes anything.
+Each run writes its tables as plain Parquet into new folders,
+``<root>/<table>/<run>``, and marks them as finished once all are written.
+Readers take the last finished folder, so they see the complete previous or
+the complete new contents, and a run that stops midway changes nothing.
+
+One job at a time may write a table.  Old folders are left to the storage's
+own lifecycle rules; nothing is deleted here.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from caclens.session import new_run_id, storage_root
 
-_COMMIT_SCHEMA = T.StructType([
-    T.StructField("table_name", T.StringType(), False),
-    T.StructField("version", T.StringType(), False),
-    T.StructField("commit_id", T.StringType(), False),
-    T.StructField("watermark", T.LongType(), True),
-])
+#: Empty file that marks a finished folder.  Spark skips names that start with an underscore.
+FINISHED = "_FINISHED"
 
 
 class TableStore:
@@ -39,86 +27,38 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _commit_log(self) -> str:
-        return f"{self.root}/_log"
-
-    def path(self, name: str, version: str) -> str:
-        return f"{self.root}/{name}/{version}"
-
-    def stage(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> str:
-        """Write a new snapshot folder; readers do not see it until committed."""
-        version = new_run_id()
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(name, version))
-        return version
-
-    def commit(self, versions: dict[str, str], watermark: int | None = None) -> None:
-        """Make the staged snapshots current, all at once.
-
-        ``watermark`` optionally records how far the input was processed, in
-        microseconds since 1970 UTC, for jobs that resume from there.
-        """
-        commit_id = new_run_id()
-        rows = [(name, version, commit_id, watermark) for name, version in sorted(versions.items())]
-        self.spark.createDataFrame(rows, _COMMIT_SCHEMA).coalesce(1).write.parquet(f"{self._commit_log()}/{commit_id}")
-
-    def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
-        """Stage and commit one table; return the stored rows."""
-        version = self.stage(df, name, partition_by)
-        self.commit({name: version})
-        return self.spark.read.parquet(self.path(name, version))
-
-    def merge(self, name: str, change: Callable[[DataFrame | None], DataFrame]) -> DataFrame:
-        """Replace a table by ``change`` of its current rows (None if there are none yet).
-
-        When another job commits the table meanwhile, the change is made again
-        on the newer rows, so ``change`` may run more than once.
-        """
-        while True:
-            before = self.current_version(name)
-            version = self.stage(change(self.spark.read.parquet(self.path(name, before)) if before else None), name)
-            if self.current_version(name) == before:
-                self.commit({name: version})
-                return self.spark.read.parquet(self.path(name, version))
-
-    def _log(self, name: str) -> DataFrame | None:
-        try:
-            log = self.spark.read.schema(_COMMIT_SCHEMA).parquet(f"{self._commit_log()}/*")
-        except AnalysisException:
-            return None
-        return log.where(F.col("table_name") == name)
-
-    def current_version(self, name: str) -> str | None:
-        log = self._log(name)
-        if log is None:
-            return None
-        row = log.agg(F.max_by("version", "commit_id").alias("v")).first()
-        return row["v"] if row else None
-
-    def committed_versions(self, name: str) -> list[str]:
-        """Every committed part of an append-only table, oldest first."""
-        log = self._log(name)
-        if log is None:
-            return []
-        return sorted(r["version"] for r in log.select("version").distinct().collect())
-
-    def last_watermark(self, name: str) -> int | None:
-        """The greatest processing bound committed for a table, or None."""
-        log = self._log(name)
-        if log is None:
-            return None
-        return log.agg(F.max("watermark")).first()[0]
-
-    def exists(self, name: str) -> bool:
-        return self.current_version(name) is not None
-
-    def read(self, name: str) -> DataFrame:
-        version = self.current_version(name)
-        if version is None:
-            raise FileNotFoundError(f"no committed snapshot of {name} under {self.root}")
-        return self.spark.read.parquet(self.path(name, version))
+    def _locate(self, path: str):
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+    def write_all(self, tables: dict[str, DataFrame], partition_by: list[str] | None = None) -> dict[str, DataFrame]:
+        """Store several tables; none changes unless all could be written. Returns the stored rows."""
+        run = new_run_id()
+        folders = {name: f"{self.root}/{name}/{run}" for name in tables}
+        for name, df in tables.items():
+            df.write.parquet(folders[name], partitionBy=partition_by)
+        for folder in folders.values():
+            files, path = self._locate(f"{folder}/{FINISHED}")
+            files.create(path).close()
+        return {name: self.spark.read.parquet(folder) for name, folder in folders.items()}
+
+    def write(self, df: DataFrame, name: str) -> DataFrame:
+        return self.write_all({name: df})[name]
+
+    def folders(self, name: str) -> list[str]:
+        """The finished folders of a table, oldest first."""
+        files, path = self._locate(f"{self.root}/{name}/*/{FINISHED}")
+        return sorted(found.getPath().getParent().toString() for found in files.globStatus(path) or [])
+
+    def read(self, name: str) -> DataFrame | None:
+        """The current rows of a table that each run replaces; None before the first."""
+        folders = self.folders(name)
+        return self.spark.read.parquet(folders[-1]) if folders else None
+
+    def read_added(self, name: str) -> DataFrame | None:
+        """The rows of a table to which each run adds; None before the first."""
+        folders = self.folders(name)
+        return self.spark.read.parquet(*folders) if folders else None
 
 
 def dataset_key(source_dir: str) -> str:

@@ -1,7 +1,6 @@
 """Structured Streaming versions of the marts, upserts and de-duplication.
 
-Each job reads landing tables as file streams in landing order and keeps
-its state in stored tables, one partition per micro-batch.  A micro-batch
-that is replayed after a failure overwrites exactly its own partitions, so
-a restart from the stream checkpoint neither loses nor double-counts a row.
+Each job reads landing tables as file streams in landing order.  Spark keeps
+the state of its joins and groupings in its state store, so a restart from the
+stream checkpoint neither loses nor double-counts a row.
 """

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caclens.schemas import SIGNUPS, TOUCHES
-from caclens.streaming.jobs import read_stream
+from caclens.streaming.jobs import keep_changes, read_stream
 
 TOUCH = ["touched_at", "touch_id", "campaign", "channel"]
 
@@ -35,10 +35,5 @@ def signup_attribution_streaming(spark: SparkSession, touches_folder: str, signu
     latest = touches.unionByName(signups, allowMissingColumns=True).groupBy("therapist_id").agg(
         F.max("touch").alias("touch"), F.max("signed").alias("signed"))
 
-    def store(changed: DataFrame, batch_id: int) -> None:
-        (changed.where("signed").select("therapist_id", "touch.*", F.lit(batch_id).cast("long").alias("batch_id"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(table_folder))
-
-    (latest.writeStream.outputMode("update").foreachBatch(store).option("checkpointLocation", checkpoint)
-     .trigger(availableNow=True).start().awaitTermination())
+    keep_changes(latest.where("signed").select("therapist_id", "touch.*"), table_folder, checkpoint)
     return signup_attribution(spark, table_folder)

@@ -1,22 +1,25 @@
 """Streaming jobs: weekly marts, current-state upsert, de-duplication, cut-off counts.
 
 Every job takes the folder of each input stream (new Parquet files landing
-in loaded_at order), a folder for its state and results, and a checkpoint
-folder, runs until the available input is processed, and returns the
-stored result.  The same code runs continuously with another trigger.
+in loaded_at order), a folder for its results, and a checkpoint folder, runs
+until the available input is processed, and returns the stored result.
+
+What a job must remember of earlier rows is in Spark's own state store, by
+key and without a time limit, so rows may arrive in any order and any number
+of batches.  A batch that is run again after a stop replaces what it stored.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from caclens.functions import week_start
+from caclens.functions import count_flag, week_start
 from caclens.operators import acquisition, current_state, funnel
 from caclens.schemas import CONTACTS, RAW_SCHEMAS, SESSIONS, SIGNUPS, SPEND
 from caclens.sources.tables import TableStore
-from caclens.streaming.state import BatchState
 
 
 def read_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1) -> DataFrame:
@@ -25,178 +28,100 @@ def read_stream(spark: SparkSession, folder: str, name: str, files_per_batch: in
             .parquet(folder))
 
 
-def _run(stream: DataFrame, handler, checkpoint: str, trigger_once: bool = True):
-    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if trigger_once else writer.trigger(processingTime="1 minute")
-    q = writer.start()
-    if trigger_once:
-        q.awaitTermination()
-    return q
+def keep_current(totals: DataFrame, store: Callable[[DataFrame], None], checkpoint: str) -> None:
+    """Call ``store`` with all rows of a streamed aggregate after each batch; for aggregates with few groups."""
+    def handle(batch: DataFrame, _: int) -> None:
+        batch = batch.persist()
+        store(batch)
+        batch.unpersist()
 
+    (totals.writeStream.outputMode("complete").foreachBatch(handle).option("checkpointLocation", checkpoint)
+     .trigger(availableNow=True).start().awaitTermination())
 
-# ---------------------------------------------------------------- funnel mart
 
-_WIDE_FUNNEL = ["kind", "session_id", "channel", "d", "converted"]
-_SK = T.StructType([T.StructField("session_id", T.StringType()), T.StructField("channel", T.StringType()),
-                    T.StructField("n", T.LongType())])
-_RK = T.StructType([T.StructField("session_id", T.StringType()), T.StructField("request_week", T.DateType()),
-                    T.StructField("n", T.LongType()), T.StructField("b", T.LongType())])
-_SW = T.StructType([T.StructField("channel", T.StringType()), T.StructField("session_week", T.DateType()),
-                    T.StructField("total_sessions", T.LongType())])
-_PW = T.StructType([T.StructField("channel", T.StringType()), T.StructField("request_week", T.DateType()),
-                    T.StructField("contact_requests", T.LongType()), T.StructField("booked_sessions", T.LongType())])
+def keep_changes(latest: DataFrame, folder: str, checkpoint: str) -> None:
+    """Store the rows of a streamed aggregate that each batch changed, under the batch's number."""
+    def handle(changed: DataFrame, batch_id: int) -> None:
+        (changed.withColumn("batch_id", F.lit(batch_id).cast("long"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(folder))
 
+    (latest.writeStream.outputMode("update").foreachBatch(handle).option("checkpointLocation", checkpoint)
+     .trigger(availableNow=True).start().awaitTermination())
 
-def _pair_counts(sk: DataFrame, rk: DataFrame) -> DataFrame:
-    """Request pairs per (channel, request week) from keyed session and request counts."""
-    j = sk.join(rk.withColumnRenamed("n", "rn"), "session_id", "inner")
-    return j.groupBy("channel", "request_week").agg(
-        F.sum(F.col("n") * F.col("rn")).alias("contact_requests"),
-        F.sum(F.col("n") * F.col("b")).alias("booked_sessions"))
+
+def keep_rows(rows: DataFrame, folder: str, checkpoint: str) -> None:
+    """Add the rows of a stream to a folder, each exactly once."""
+    (rows.writeStream.format("parquet").option("path", folder).option("checkpointLocation", checkpoint)
+     .trigger(availableNow=True).start().awaitTermination())
 
 
 def funnel_conversion_streaming(spark: SparkSession, sessions_folder: str, contacts_folder: str,
                                 state_root: str, checkpoint: str, files_per_batch: int = 1) -> DataFrame:
     """Keep the weekly funnel mart current as sessions and requests stream in.
 
-    New pairs in batch N are (new sessions x all requests so far) plus (old
-    sessions x new requests), so a request arriving before its session, or a
-    session arriving weeks late, is still counted exactly once.
+    A join of the two streams finds each request's session, whichever comes
+    first and however late, and adds the pair to a folder.  That folder and the
+    sessions are then counted by channel and week.
     """
-    state = BatchState(spark, f"{state_root}/state")
     store = TableStore(spark, state_root)
-    s = read_stream(spark, sessions_folder, SESSIONS, files_per_batch).select(
-        F.lit("s").alias("kind"), "session_id", "channel", F.col("session_date").alias("d"),
-        F.lit(None).cast("boolean").alias("converted"))
-    r = read_stream(spark, contacts_folder, CONTACTS, files_per_batch).select(
-        F.lit("r").alias("kind"), "session_id", F.lit(None).cast("string").alias("channel"),
-        F.col("request_date").alias("d"), "converted")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.select(*_WIDE_FUNNEL).persist()
-        ds = batch.where(F.col("kind") == "s")
-        dr = batch.where(F.col("kind") == "r")
-        d_sw = ds.groupBy("channel", week_start("d").alias("session_week")).agg(
-            F.count(F.lit(1)).alias("total_sessions"))
-        d_sk = ds.where(F.col("session_id").isNotNull()).groupBy("session_id", "channel").agg(
-            F.count(F.lit(1)).alias("n"))
-        d_rk = dr.where(F.col("session_id").isNotNull()).groupBy("session_id", week_start("d").alias("request_week")).agg(
-            F.count(F.lit(1)).alias("n"), F.count_if(F.col("converted")).alias("b"))
-        old_sk = state.read("session_keys", _SK, before=batch_id)
-        old_rk = state.read("request_keys", _RK, before=batch_id)
-        d_pairs = _pair_counts(d_sk, old_rk.unionByName(d_rk)).unionByName(_pair_counts(old_sk, d_rk))
-        state.write(d_sw, "session_weeks", batch_id)
-        state.write(d_sk, "session_keys", batch_id)
-        state.write(d_rk, "request_keys", batch_id)
-        state.write(d_pairs.groupBy("channel", "request_week").agg(
-            F.sum("contact_requests").alias("contact_requests"),
-            F.sum("booked_sessions").alias("booked_sessions")), "pair_weeks", batch_id)
-        batch.unpersist()
-        sw = state.read("session_weeks", _SW).groupBy("channel", "session_week").agg(
-            F.sum("total_sessions").cast("bigint").alias("total_sessions"))
-        pw = state.read("pair_weeks", _PW).groupBy("channel", "request_week").agg(
-            F.sum("contact_requests").cast("bigint").alias("contact_requests"),
-            F.sum("booked_sessions").cast("bigint").alias("booked_sessions"))
-        mart = funnel.funnel_metrics(funnel.join_funnel_stages(sw, pw))
-        store.write(mart.orderBy(F.asc_nulls_last("channel"), F.asc_nulls_last("session_week")),
-                    "funnel_conversion")
+    sessions = read_stream(spark, sessions_folder, SESSIONS, files_per_batch)
+    requests = read_stream(spark, contacts_folder, CONTACTS, files_per_batch)
+    pairs = sessions.select("session_id", "channel").join(requests.select("session_id", "request_date", "converted"), "session_id")
+    pairs = pairs.select("channel", week_start("request_date").alias("week"), "converted")
+    keep_rows(pairs, f"{state_root}/request_pairs", f"{checkpoint}/pairs")
 
-    _run(s.unionByName(r), handle, checkpoint)
-    return store.read("funnel_conversion")
+    events = sessions.select("channel", week_start("session_date").alias("week"), F.lit(True).alias("is_session")).unionByName(
+        spark.readStream.schema(pairs.schema).parquet(f"{state_root}/request_pairs").withColumn("is_session", F.lit(False)),
+        allowMissingColumns=True)
+    weeks = events.groupBy("is_session", "channel", "week").agg(F.count(F.lit(1)).alias("n"), count_flag("converted").alias("booked"))
 
+    def refresh(totals: DataFrame) -> None:
+        visited = totals.where("is_session").select("channel", F.col("week").alias("session_week"), F.col("n").alias("total_sessions"))
+        requested = totals.where("not is_session").select(
+            "channel", F.col("week").alias("request_week"), F.col("n").alias("contact_requests"), F.col("booked").alias("booked_sessions"))
+        store.write(funnel.funnel_metrics(funnel.join_funnel_stages(visited, requested)), "funnel_conversion")
 
-# ------------------------------------------------------------------- CAC mart
-
-_SGW = T.StructType([T.StructField("channel", T.StringType()), T.StructField("signup_week", T.DateType()),
-                     T.StructField("therapists_acquired", T.LongType()),
-                     T.StructField("insurance_accepting_signups", T.LongType()),
-                     T.StructField("retained_6m_signups", T.LongType())])
-_SPW = T.StructType([T.StructField("channel", T.StringType()), T.StructField("spend_week", T.DateType()),
-                     T.StructField("total_spend_usd", T.DecimalType(22, 2))])
+    keep_current(weeks, refresh, f"{checkpoint}/weeks")
+    return store.read("funnel_conversion").orderBy(F.asc_nulls_last("channel"), F.asc_nulls_last("session_week"))
 
 
 def cac_by_channel_streaming(spark: SparkSession, signups_folder: str, spend_folder: str,
                              state_root: str, checkpoint: str, files_per_batch: int = 1) -> DataFrame:
     """Keep the weekly CAC mart current as signups and spend (restatements too) stream in."""
-    state = BatchState(spark, f"{state_root}/state")
     store = TableStore(spark, state_root)
-    wide = ["kind", "channel", "d", "insurance_accepted", "active_6m", "spend_usd"]
-    s = read_stream(spark, signups_folder, SIGNUPS, files_per_batch).select(
-        F.lit("s").alias("kind"), F.col("referral_source").alias("channel"), F.col("signup_date").alias("d"),
-        "insurance_accepted", "active_6m", F.lit(None).cast("decimal(12,2)").alias("spend_usd"))
-    p = read_stream(spark, spend_folder, SPEND, files_per_batch).select(
-        F.lit("p").alias("kind"), "channel", F.col("spend_date").alias("d"),
-        F.lit(None).cast("boolean").alias("insurance_accepted"), F.lit(None).cast("boolean").alias("active_6m"),
-        "spend_usd")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.select(*wide).persist()
-        sg = batch.where(F.col("kind") == "s").select(
-            F.col("channel").alias("referral_source"), F.col("d").alias("signup_date"),
-            "insurance_accepted", "active_6m")
-        sp = batch.where(F.col("kind") == "p").select("channel", F.col("d").alias("spend_date"), "spend_usd")
-        state.write(acquisition.signups_weekly(sg), "signup_weeks", batch_id)
-        state.write(acquisition.spend_weekly(sp), "spend_weeks", batch_id)
-        batch.unpersist()
-        sw = state.read("signup_weeks", _SGW).groupBy("channel", "signup_week").agg(
-            *[F.sum(c).cast("bigint").alias(c) for c in _SGW.fieldNames()[2:]])
-        pw = state.read("spend_weeks", _SPW).groupBy("channel", "spend_week").agg(
-            F.sum("total_spend_usd").cast("decimal(22,2)").alias("total_spend_usd"))
-        mart = acquisition.cac_metrics(acquisition.join_weekly_spend(sw, pw))
-        store.write(mart.orderBy(F.asc_nulls_last("channel"), F.asc_nulls_last("signup_week")), "cac_by_channel")
+    signups = read_stream(spark, signups_folder, SIGNUPS, files_per_batch).select(
+        F.lit(True).alias("is_signup"), F.col("referral_source").alias("channel"), week_start("signup_date").alias("week"),
+        "insurance_accepted", "active_6m")
+    spend = read_stream(spark, spend_folder, SPEND, files_per_batch).select(
+        F.lit(False).alias("is_signup"), "channel", week_start("spend_date").alias("week"), "spend_usd")
+    weeks = signups.unionByName(spend, allowMissingColumns=True).groupBy("is_signup", "channel", "week").agg(
+        F.count(F.lit(1)).alias("therapists_acquired"), count_flag("insurance_accepted").alias("insurance_accepting_signups"),
+        count_flag("active_6m").alias("retained_6m_signups"), F.sum("spend_usd").alias("total_spend_usd"))
 
-    _run(s.unionByName(p), handle, checkpoint)
-    return store.read("cac_by_channel")
+    def refresh(totals: DataFrame) -> None:
+        acquired = totals.where("is_signup").withColumnRenamed("week", "signup_week").drop("is_signup", "total_spend_usd")
+        spent = totals.where("not is_signup").select("channel", F.col("week").alias("spend_week"), "total_spend_usd")
+        store.write(acquisition.cac_metrics(acquisition.join_weekly_spend(acquired, spent)), "cac_by_channel")
 
+    keep_current(weeks, refresh, checkpoint)
+    return store.read("cac_by_channel").orderBy(F.asc_nulls_last("channel"), F.asc_nulls_last("signup_week"))
 
-# ------------------------------------------------------- current-state upsert
 
 def signups_stream_upsert(spark: SparkSession, signups_folder: str, state_root: str, checkpoint: str,
                           files_per_batch: int = 1) -> DataFrame:
-    """Merge each micro-batch of signup deliveries into the current-state table.
-
-    The merge keeps the greatest delivery per id, so an older delivery never
-    overwrites a newer one and a replayed batch changes nothing.
-    """
-    store = TableStore(spark, state_root)
-    cols = current_state.SIGNUP_COLUMNS
+    """Keep each provider's latest delivery; an older one never replaces a newer one."""
+    folder = f"{state_root}/signups_current"
+    keep_changes(current_state.latest_signups(read_stream(spark, signups_folder, SIGNUPS, files_per_batch)), folder, checkpoint)
+    return current_state.latest_signups(spark.read.parquet(folder))
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        store.merge("signups_current", lambda stored: current_state.latest_signups(
-            stored.select(*cols).unionByName(batch.select(*cols)) if stored is not None else batch.select(*cols)))
-
-    _run(read_stream(spark, signups_folder, SIGNUPS, files_per_batch), handle, checkpoint)
-    return store.read("signups_current")
-
-
-# ------------------------------------------------------------ de-duplication
 
 def contacts_stream_dedup(spark: SparkSession, contacts_folder: str, state_root: str, checkpoint: str,
                           files_per_batch: int = 1) -> DataFrame:
-    """Keep the first delivery of each request id; later repeats are suppressed forever.
-
-    A repeat that landed no later than the stored delivery is kept beside it,
-    and the smaller of the two is returned, however they fell into batches.
-    """
-    state = BatchState(spark, f"{state_root}/state")
-    schema = RAW_SCHEMAS[CONTACTS]
+    """Keep the first delivery of each request id, however much later a repeat arrives."""
+    folder = f"{state_root}/contacts_first"
+    keep_changes(current_state.first_contacts(read_stream(spark, contacts_folder, CONTACTS, files_per_batch)), folder, checkpoint)
+    return current_state.first_contacts(spark.read.parquet(folder))
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        firsts = current_state.first_contacts(batch)
-        seen = state.read("contacts_first", schema, before=batch_id).select(F.col("request_id").alias("id"), F.col("loaded_at").alias("landed"))
-        repeat = (F.col("request_id") == F.col("id")) & (F.col("landed").isNull() | (F.col("landed") < F.col("loaded_at")))
-        state.write(firsts.join(seen, repeat, "left_anti"), "contacts_first", batch_id)
-
-    _run(read_stream(spark, contacts_folder, CONTACTS, files_per_batch), handle, checkpoint)
-    return current_state.first_contacts(state.read("contacts_first", schema))
-
-
-# ------------------------------------------------------ weekly cut-off counts
-
-_CUT = T.StructType([T.StructField("channel", T.StringType()), T.StructField("session_week", T.DateType()),
-                     T.StructField("on_time_sessions", T.LongType()), T.StructField("late_sessions", T.LongType())])
-_LATE = T.StructType([f for f in RAW_SCHEMAS[SESSIONS].fields])
-_CLOSED = T.StructType([*_CUT.fields[:3], T.StructField("closed_at_batch", T.LongType())])
 
 # A week closes fourteen days after it ends: 21 days after its Monday.
 CLOSE_AFTER_DAYS = 21
@@ -207,38 +132,26 @@ def sessions_weekly_with_cutoff(spark: SparkSession, sessions_folder: str, state
     """Weekly session counts that close fourteen days after the week ends.
 
     A row is on time when it lands before its week closes; later rows are
-    counted separately and kept in a side table.  Once the greatest landing
-    time seen passes a week's close, that week's on-time count is emitted
-    to the closed-weeks table, once.
+    counted separately and kept in the folder ``late_rows``.  Once the greatest
+    landing time seen passes a week's close, its on-time counts are added to
+    the table ``closed_weeks``, once.
     """
-    state = BatchState(spark, f"{state_root}/state")
     store = TableStore(spark, state_root)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.where(F.col("session_date").isNotNull()).withColumn("session_week", week_start("session_date"))
-        close = F.unix_date(F.col("session_week")).cast("long") + F.lit(CLOSE_AFTER_DAYS)
-        on_time = F.unix_micros("loaded_at") < close * F.lit(86_400_000_000)
-        rows = rows.withColumn("_on_time", on_time).persist()
-        counts = rows.groupBy("channel", "session_week").agg(
-            F.count_if(F.col("_on_time")).alias("on_time_sessions"),
-            F.count_if(~F.col("_on_time")).alias("late_sessions"))
-        state.write(counts, "week_counts", batch_id)
-        state.write(rows.where(~F.col("_on_time")).select(*_LATE.fieldNames()), "late_rows", batch_id)
-        rows.unpersist()
-        # Close weeks whose close time the stream has passed and that are not yet emitted.
-        seen = state.read("week_counts", _CUT)
-        max_loaded = batch.agg(F.max(F.unix_micros("loaded_at"))).scalar()
-        totals = seen.groupBy("channel", "session_week").agg(
-            F.sum("on_time_sessions").cast("bigint").alias("on_time_sessions"))
-        emitted = state.read("closed_weeks", _CLOSED, before=batch_id).select("channel", "session_week")
-        closes = (F.unix_date("session_week").cast("long") + CLOSE_AFTER_DAYS) * F.lit(86_400_000_000)
-        due = totals.where(closes <= max_loaded)
-        cond = due["channel"].eqNullSafe(emitted["channel"]) & (due["session_week"] == emitted["session_week"])
-        new = due.join(emitted, cond, "left_anti")
-        state.write(new.withColumn("closed_at_batch", F.lit(int(batch_id)).cast("long")), "closed_weeks", batch_id)
-
-    _run(read_stream(spark, sessions_folder, SESSIONS, files_per_batch), handle, checkpoint)
-    out = state.read("week_counts", _CUT).groupBy("channel", "session_week").agg(
-        F.sum("on_time_sessions").cast("bigint").alias("on_time_sessions"),
-        F.sum("late_sessions").cast("bigint").alias("late_sessions"))
-    return store.write(out, "sessions_weekly_with_cutoff")
+    closes = (F.unix_date("session_week").cast("long") + CLOSE_AFTER_DAYS) * 86_400_000_000
+    landed = F.unix_micros("loaded_at")
+    sessions = (read_stream(spark, sessions_folder, SESSIONS, files_per_batch).where("session_date is not null")
+                .withColumn("session_week", week_start("session_date")).withColumn("on_time", F.coalesce(landed < closes, F.lit(False))))
+    keep_rows(sessions.where("not on_time").drop("session_week", "on_time"), f"{state_root}/late_rows", f"{checkpoint}/late_rows")
+    weeks = sessions.groupBy("channel", "session_week").agg(
+        count_flag("on_time").alias("on_time_sessions"), F.count_if(~F.col("on_time")).alias("late_sessions"), F.max(landed).alias("landed"))
+
+    def refresh(totals: DataFrame) -> None:
+        store.write(totals.drop("landed"), "sessions_weekly_with_cutoff")
+        closed = totals.where(closes <= totals.agg(F.max("landed")).first()[0]).select("channel", "session_week", "on_time_sessions")
+        if (before := store.read_added("closed_weeks")) is not None:
+            closed = closed.join(before.select("session_week").distinct(), "session_week", "left_anti").select(closed.columns)
+        if not closed.isEmpty():
+            store.write(closed, "closed_weeks")
+
+    keep_current(weeks, refresh, f"{checkpoint}/weeks")
+    return store.read("sessions_weekly_with_cutoff")

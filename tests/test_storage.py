@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 import pytest
@@ -17,34 +16,22 @@ from caclens.sources import csv, raw
 from caclens.sources.tables import TableStore
 
 
-def test_commits_at_the_same_time_are_all_kept(spark, scratch_dir):
-    store = TableStore(spark, f"{scratch_dir}/parallel")
-    with ThreadPoolExecutor(4) as pool:
-        list(pool.map(lambda i: store.write(spark.range(i), f"t{i % 8}"), range(24)))
-    assert sum(len(store.committed_versions(f"t{i}")) for i in range(8)) == 24
+def test_a_failed_run_replaces_no_table(spark, scratch_dir):
+    """Neither the table that can't be written nor the one written before it."""
+    store = TableStore(spark, f"{scratch_dir}/failed")
+    assert store.read("a") is None
+    store.write_all({"a": spark.range(1), "b": spark.range(2)})
+    broken = spark.range(3).select(F.raise_error(F.lit("stop")).cast("long").alias("id"))
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        store.write_all({"a": spark.range(4), "b": broken})
+    assert (store.read("a").count(), store.read("b").count()) == (1, 2)
 
 
-def test_last_commit_is_current(spark, scratch_dir):
-    """Also when its snapshot was written before the one it replaces."""
-    store = TableStore(spark, f"{scratch_dir}/order")
-    early, late = store.stage(spark.range(1), "t"), store.stage(spark.range(2), "t")
-    store.commit({"t": late})
-    store.commit({"t": early})
-    assert store.read("t").count() == 1
-
-
-def test_merge_starts_again_after_another_commit(spark, scratch_dir):
-    store = TableStore(spark, f"{scratch_dir}/merge")
-    store.write(spark.range(1), "t")
-    turns = []
-
-    def add_ten(stored):
-        if not turns:
-            store.write(spark.range(5), "t")
-        turns.append(1)
-        return stored.union(spark.range(10, 20))
-
-    assert store.merge("t", add_ten).count() == 15 and len(turns) == 2
+def test_runs_replace_or_add(spark, scratch_dir):
+    store = TableStore(spark, f"{scratch_dir}/runs")
+    for n in (3, 2):
+        store.write(spark.range(n), "t")
+    assert (store.read("t").count(), store.read_added("t").count()) == (2, 5)
 
 
 @pytest.mark.parametrize("given, wanted, good, bad", [
