@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-import hashlib
+import random
 import re
 from bisect import bisect_left
+from collections.abc import Iterable, Iterator
+from functools import cache
 from itertools import accumulate
 
+import ahocorasick
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
@@ -23,11 +26,12 @@ KINDS = ("assign", "access", "hex", "novel")
 #: Words after which a string may be a secret.
 _SENSITIVE = re.compile(r"passw|pwd|secret|token|api_?key|access_?key|private_?key|credential|bearer|authori[sz]ation|auth", re.A | re.I)
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+_RUN_START, _RUN_END = re.compile(r"\A[A-Za-z0-9+/_=-]+"), re.compile(r"[A-Za-z0-9+/_=-]+\Z")
 #: Characters before a candidate that must hold a sensitive word, and around it that prime the compressor.
 NEAR, AROUND = 48, 400
-#: Marginal compressed bytes for each character from which a string counts as random, and the same for
-#: hexadecimal digits.  Random ones take about 0.8 and 0.5; joined-up names stay below 0.7.
-NOVELTY, HEX_NOVELTY = 0.7, 0.45
+#: Marginal compressed bytes for each character from which a string counts as random.  Of random strings of 16 or
+#: more letters and digits 99 % reach it; names joined from common words mostly take 0.5 to 0.65.
+NOVELTY = 0.74
 
 #: Common names in code and settings: what is made of them is no secret.
 IDENTIFIERS = """
@@ -54,33 +58,65 @@ worker write your-secret-here changeme 0123456789 abcdefghijklmnopqrstuvwxyz ABC
 """
 
 
+@cache
+def _name_dictionary(identifiers: str) -> tuple[bytes, str]:
+    """A zstandard dictionary trained on names joined from ``identifiers``, and a few of those names as text.
+
+    Training also fits the cost of single characters, so letters common in names stay cheap.
+    """
+    draw, words, names = random.Random(0), identifiers.split(), []
+    for _ in range(2000):
+        some = draw.choices(words, k=draw.randint(2, 5))
+        capital = [word.capitalize() for word in some]
+        names += [draw.choice("_-/.").join(some), "".join(capital), "".join([some[0], *capital[1:]])]
+    return zstandard.train_dictionary(8192, [name.encode() for name in names]).as_bytes(), " ".join(names[:25]) + " "
+
+
 class Novelty:
-    """Marginal compressed bytes of a string after its surroundings and the identifier dictionary.
+    """Bytes that a string adds to the compressed text around it, given a dictionary of common names.
 
-    Other copies of the string are left out of the surroundings: a secret is no less random for being repeated.
+    Other long strings are left out of the surroundings: a secret is no less
+    random for being repeated or for standing in a list of secrets.
     """
 
     def __init__(self, identifiers: str = IDENTIFIERS):
-        primer = zstandard.ZstdCompressionDict(identifiers.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-        self.compressor = zstandard.ZstdCompressor(level=9, dict_data=primer, write_checksum=False)
+        trained, self.names = _name_dictionary(identifiers)
+        self.compressor = zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(trained),
+                                                   write_checksum=False, write_content_size=False)
 
     def __call__(self, text: str, start: int, end: int) -> int:
         own, first, last = text[start:end], max(0, start - AROUND), min(len(text), end + AROUND)
-        # a copy across either edge is left out as a whole
-        if (cut := text.find(own, max(0, first - len(own) + 1), min(start, first + len(own) - 1))) >= 0:
-            first = cut + len(own)
-        if (cut := text.rfind(own, max(end, last - len(own) + 1), last + len(own) - 1)) >= 0:
-            last = cut
-        around = text[first:start].replace(own, "") + text[end:last].replace(own, "")
+        before, after = text[first:start], text[end:last]
+        if first:
+            before = _RUN_START.sub("", before)  # what the edge has cut
+        if last < len(text):
+            after = _RUN_END.sub("", after)
+        around = self.names + _CANDIDATE.sub("", before) + _CANDIDATE.sub("", after)
         size = lambda x: len(self.compressor.compress(x.encode("utf-8", "replace")))
-        return size(around + own) - size(around)
+        return size(around + (own.lower() if own.isupper() else own)) - size(around)
+
+
+def places(text: str, strings: Iterable[str]) -> Iterator[tuple[int, int, str]]:
+    """(start, end, string) wherever one of ``strings`` stands in ``text``, found in one pass.
+
+    Places of the same string don't overlap.
+    """
+    search, done = ahocorasick.Automaton(), {}
+    for string in strings:
+        search.add_word(string, string)
+    if len(search):
+        search.make_automaton()
+        for last, string in search.iter(text):
+            if (start := last + 1 - len(string)) >= done.get(string, 0):
+                done[string] = last + 1
+                yield start, last + 1, string
 
 
 def find_secrets(text: str, novelty: Novelty) -> list[tuple[int, int, int, int]]:
     """(start, kind, end, marginal bytes) of every secret, by start and kind.
 
     Assigned values, access keys and long hexadecimal strings always count.
-    Any other string of 16 or more characters with letters and digits counts
+    Any other string of 16 or more characters, letters among them, counts
     when a sensitive word stands just before it and it hardly compresses;
     all its other places in the text then count too.
     """
@@ -103,13 +139,9 @@ def find_secrets(text: str, novelty: Novelty) -> list[tuple[int, int, int, int]]
                 continue
             done = end
             own = text[start:end]
-            if own not in novel and re.search("[0-9]", own) and re.search("[A-Za-z]", own):
-                least = HEX_NOVELTY if re.fullmatch("[0-9A-Fa-f-]+", own) else NOVELTY
-                if (extra := novelty(text, start, end)) >= least * len(own):
-                    novel[own] = extra
-    for own, extra in novel.items():
-        places = (m.span() for m in re.finditer(re.escape(own), text))
-        spans += [(start, 3, end, extra) for start, end in places if not known(start, end)]
+            if own not in novel and re.search("[A-Za-z]", own) and (extra := novelty(text, start, end)) >= NOVELTY * len(own):
+                novel[own] = extra
+    spans += [(start, 3, end, novel[own]) for start, end, own in places(text, novel) if not known(start, end)]
     return sorted(spans)
 
 
