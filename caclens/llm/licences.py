@@ -15,8 +15,10 @@ from caclens.llm.common import LETTERS, Tokens, map_texts, pieces, read
 from caclens.llm.decontaminate import shingle_hashes, word_hashes
 
 DICE = 0.8
+#: Templates of two licences at least this close are told apart by the words that only one of them has.
+ALIKE = 0.5
 
-#: Short notices of common licences, by SPDX name.
+#: Short notices of common licences, by SPDX name.  The opening that BSD licences share is no notice of either.
 TEMPLATES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
@@ -32,8 +34,34 @@ TEMPLATES = [
         Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any
         later version."""),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
+    ("GPL-2.0", """This program is free software; you can redistribute it and/or modify it under the terms of the GNU General
+        Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any
+        later version."""),
+    ("LGPL-2.1", "This work is licensed under the GNU Lesser General Public License, version 2.1."),
+    ("LGPL-2.1", """This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser
+        General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your
+        option) any later version."""),
+    ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
+    ("LGPL-3.0", """This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser
+        General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your
+        option) any later version."""),
+    ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3."),
+    ("AGPL-3.0", """This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero
+        General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your
+        option) any later version."""),
+    ("BSD-2-Clause", """Redistribution and use in source and binary forms, with or without modification, are permitted provided
+        that the following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this
+        list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright
+        notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with
+        the distribution. THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" """),
     ("BSD-3-Clause", """Redistribution and use in source and binary forms, with or without modification, are permitted provided
-        that the following conditions are met"""),
+        that the following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this
+        list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright
+        notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with
+        the distribution. 3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse
+        or promote products derived from this software without specific prior written permission."""),
+    ("ISC", """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
+        granted, provided that the above copyright notice and this permission notice appear in all copies."""),
     ("MPL-2.0", """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was
         not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."""),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
@@ -69,11 +97,17 @@ class TemplateIndex:
                 self.places[int(found[i])].add((len(self.templates), i))
             self.templates.append((name, len(own), bigrams(own)))
         self.known = np.array(sorted(self.places), np.uint64)
+        # for each template: the words that it has and a template like it lacks, and the other way round
+        distinct = [{word for pair in own for word in pair} for _, _, own in self.templates]
+        self.rivals = [[(mine - theirs, theirs - mine) for (other, _, b), theirs in zip(self.templates, distinct)
+                        if other != name and dice(a, b) >= ALIKE] for (name, _, a), mine in zip(self.templates, distinct)]
 
     def find(self, texts: pa.Array) -> Iterator[tuple[int, str, float, int, int]]:
         """(text's position, licence, coefficient, first word, words) of each licence notice in a text.
 
-        Of passages that overlap, the closest one is reported.
+        A passage that holds more of the words that mark another licence, such
+        as "lesser", is no notice of this one.  Of passages that overlap, the
+        closest one is reported.
         """
         tokens = Tokens(texts, LETTERS)
         found = shingle_hashes(word_hashes(tokens), 2)
@@ -90,8 +124,9 @@ class TemplateIndex:
         close = []
         for text, a, b, template in sorted(windows):
             name, _, own = self.templates[template]
-            value = dice(bigrams(tokens.words.take(pa.array(tokens.codes[a:b])).to_pylist()), own)
-            if value >= DICE:
+            words = tokens.words.take(pa.array(tokens.codes[a:b])).to_pylist()
+            value = dice(bigrams(words), own)
+            if value >= DICE and all(len(mine.intersection(words)) >= len(theirs.intersection(words)) for mine, theirs in self.rivals[template]):
                 close.append((text, -value, name, a, b))
         kept: list = []  # places of reported passages, in order and apart from each other
         for text, value, name, a, b in sorted(close):

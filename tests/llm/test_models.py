@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 import zlib
 from collections import Counter
 from functools import cache
@@ -65,6 +66,27 @@ def test_licences(table):
     assert all(r.dice > 0.95 for r in found.values())
 
 
+@pytest.mark.parametrize("name, change", [
+    ("GPL-2.0", {}), ("GPL-3.0", {}), ("LGPL-2.1", {}), ("LGPL-3.0", {}), ("AGPL-3.0", {}), ("BSD-2-Clause", {}), ("BSD-3-Clause", {}), ("ISC", {}),
+    ("LGPL-3.0", {"program": "library", "(at your option) ": ""}), ("GPL-2.0", {"program": "file", "you can": "you may"}),
+    ("AGPL-3.0", {"program": "server", "and/or": "or"}), ("BSD-3-Clause", {"the copyright holder": "Example Ltd"}),
+    ("BSD-2-Clause", {"COPYRIGHT HOLDERS AND CONTRIBUTORS": "AUTHOR"}),
+])
+def test_close_licences_are_told_apart(name, change):
+    """Each notice and variants of it, against all windows of all template sizes."""
+    rng, index = random.Random(name), licences.TemplateIndex()
+    for own, text in licences.TEMPLATES:
+        if own == name:
+            for old, new in change.items():
+                text = text.replace(old, new)
+            text = f"{prose(rng, 20)} {text} {prose(rng, 20)}"
+            found = list(index.find(pa.array([text])))
+            words = re.findall(r"[^\W_]+", text.lower())
+            best = max(licences.dice(licences.bigrams(words[i:i + size]), grams) for template, size, grams in index.templates
+                       if template == name for i in range(len(words) - size + 1))
+            assert [(licence, value) for _, licence, value, *_ in found] == [(name, pytest.approx(best))]
+
+
 def test_every_licence_notice_is_found(table):
     """A version 2 notice that also resembles the version 3 line elsewhere in the text, and a repeated notice."""
     other = "This program is licensed under the GNU General Public License, version 2"
