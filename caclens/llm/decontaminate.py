@@ -62,14 +62,41 @@ class HammingBlocks:
         return sorted(i for i in shared if (self.fingerprints[i] ^ bits).bit_count() <= self.radius)
 
 
+def crowded_windows(at: np.ndarray, bounds: np.ndarray, size: int, width: int) -> list[tuple[int, int, int]]:
+    """(text, start, end) of every window of ``size`` words with enough of the shingles at the places ``at``.
+
+    Windows may reach over either end of a text and are cut there.  With c of a
+    window's n shingles shared, its similarity to an item of m shingles is
+    c / (n + m - c) at most.
+    """
+    shingles = size - width + 1
+    least = max(1, int(np.ceil(SIMILARITY * shingles - 1e-9)))
+    if len(at) < least:
+        return []
+    text = np.searchsorted(bounds, at, side="right") - 1
+    low, high, text, other = at[:len(at) - least + 1], at[least - 1:], text[:len(at) - least + 1], text[least - 1:]
+    near = (text == other) & (high - low < shingles)
+    # a window with all of these places starts between `high - shingles + 1` and `low`; each start is taken once
+    low, high, text = low[near], high[near], text[near]
+    start = high - shingles + 1
+    start[1:] = np.where(text[1:] == text[:-1], np.maximum(start[1:], low[:-1] + 1), start[1:])
+    count = low - start + 1
+    start = np.repeat(start - np.cumsum(count) + count, count) + np.arange(count.sum())
+    text = np.repeat(text, count)
+    a, b = np.maximum(start, bounds[text]), np.minimum(start + size, bounds[text + 1])
+    held = np.searchsorted(at, b - width, side="right") - np.searchsorted(at, a)
+    enough = (1 + SIMILARITY) * held >= SIMILARITY * (b - a - width + 1 + shingles) - 1e-9
+    return sorted(set(zip(text[enough].tolist(), a[enough].tolist(), b[enough].tolist())))
+
+
 class ItemIndex:
-    """Benchmark items by size: their fingerprints in Hamming blocks, and where each of their shingles stands."""
+    """Benchmark items by size in words: their fingerprints in Hamming blocks, and the sizes that hold each shingle."""
 
     def __init__(self, ids: list, texts: list[str | None]):
         tokens = Tokens(pa.array(texts, pa.large_string()), LETTERS)
         words, hashes = tokens.words.to_pylist(), word_hashes(tokens)
         self.items: dict[int, list] = defaultdict(list)
-        places = defaultdict(set)
+        sizes = defaultdict(set)
         prints = defaultdict(list)
         for i, (a, b) in enumerate(zip(tokens.bounds, tokens.bounds[1:])):
             size, width = int(b - a), min(SHINGLE, int(b - a))
@@ -78,29 +105,38 @@ class ItemIndex:
             own = shingle_hashes(hashes[a:b], width)
             self.items[size].append((ids[i], [words[c] for c in tokens.codes[a:b]]))
             prints[size].append(simhash(own))
-            for at, h in enumerate(own.tolist()):
-                places[width, h].add((at, size))
+            for h in own.tolist():
+                sizes[width, h].add(size)
         self.blocks = {size: HammingBlocks(x, RADIUS) for size, x in prints.items()}
-        self.places = dict(places)
-        self.known = {w: np.array(sorted(h for v, h in places if v == w), np.uint64) for w in {w for w, _ in places}}
+        self.known = {}
+        for width in {w for w, _ in sizes}:
+            known = sorted(h for w, h in sizes if w == width)
+            listed = [sorted(sizes[width, h]) for h in known]
+            self.known[width] = (np.array(known, np.uint64), np.cumsum([0, *map(len, listed)]), np.concatenate(listed))
+
+    def shared(self, hashes: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """(size, places in order) of the shingles that texts share with any item of a size."""
+        for width, (known, starts, sizes) in self.known.items():
+            found = shingle_hashes(hashes, width)
+            slot = np.minimum(np.searchsorted(known, found), len(known) - 1)
+            at = np.flatnonzero(known[slot] == found)
+            at = at[at + width <= bounds[np.searchsorted(bounds, at, side="right")]]
+            first, count = starts[slot[at]], np.diff(starts)[slot[at]]
+            own = sizes[np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())]
+            at = np.repeat(at, count)
+            for size in np.unique(own).tolist():
+                yield size, at[own == size]
 
     def find(self, texts: pa.Array) -> Iterator[tuple[int, object, float, int, int]]:
         """(text's position, item id, similarity, first word, words) of the best window for each text and item.
 
-        A window as similar as asked shares a shingle with its item, so only
-        windows that line up with a shared shingle are fingerprinted.
+        Only windows with enough shingles of items of their size can be as
+        similar as asked.  All of those are fingerprinted.
         """
         tokens = Tokens(texts, LETTERS)
         hashes = word_hashes(tokens)
-        windows = set()
-        for width, known in self.known.items():
-            found = shingle_hashes(hashes, width)
-            for at in np.flatnonzero(known[np.minimum(np.searchsorted(known, found), len(known) - 1)] == found).tolist():
-                text = int(np.searchsorted(tokens.bounds, at, side="right")) - 1
-                first, last = int(tokens.bounds[text]), int(tokens.bounds[text + 1])
-                if at + width <= last:
-                    for offset, size in self.places[width, int(found[at])]:
-                        windows.add((text, max(first, at - offset), min(last, at - offset + size), size))
+        windows = [(text, a, b, size) for size, at in self.shared(hashes, tokens.bounds)
+                   for text, a, b in crowded_windows(at, tokens.bounds, size, min(SHINGLE, size))]
         best: dict = {}
         words = tokens.words
         for text, a, b, size in sorted(windows):
