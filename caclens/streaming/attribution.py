@@ -19,7 +19,7 @@ def signup_attribution(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def signup_attribution_streaming(spark: SparkSession, touches_folder: str, signups_folder: str, table_folder: str,
-                                 checkpoint: str, files_per_batch: int = 1) -> DataFrame:
+                                 checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
     """Credit each provider's signup to the last touch of a named campaign, whenever either lands.
 
     Both streams meet in one grouping by provider that keeps the greatest touch
