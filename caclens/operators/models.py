@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from caclens.functions import days_between, md5_uniform
 from caclens.operators.cohorts import early_visits
+from caclens.session import checkpoint_root
 
 HOLDOUT_SHARE = 0.2
 
@@ -31,15 +32,18 @@ def _category(col: str) -> F.Column:
 
 
 def _pipeline(categorical: list[str], numeric: list[str], label: str) -> Pipeline:
-    idx = [StringIndexer(inputCol=c, outputCol=f"{c}_i", handleInvalid="keep") for c in categorical]
+    idx = StringIndexer(inputCols=categorical, outputCols=[f"{c}_i" for c in categorical], handleInvalid="keep")
     ohe = OneHotEncoder(inputCols=[f"{c}_i" for c in categorical], outputCols=[f"{c}_v" for c in categorical],
                         handleInvalid="keep")
     vec = VectorAssembler(inputCols=[f"{c}_v" for c in categorical] + numeric, outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol=label, regParam=0.001, maxIter=100)
-    return Pipeline(stages=[*idx, ohe, vec, lr])
+    return Pipeline(stages=[idx, ohe, vec, lr])
 
 
 def _fit_score(units: DataFrame, categorical, numeric, label: str, model_path: str | None):
+    # Training, evaluation and scoring each read the features; they are computed once.
+    checkpoint_root(units.sparkSession)
+    units = units.checkpoint()
     train = units.where(~F.col("in_holdout") & F.col(label).isNotNull())
     model = _pipeline(categorical, numeric, label).fit(train)
     if model_path:

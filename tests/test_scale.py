@@ -6,6 +6,7 @@ from datetime import date, datetime, timedelta
 from pathlib import Path
 
 
+from caclens.operators import models
 from caclens.schemas import RAW_SCHEMAS, SESSIONS
 from caclens.streaming import jobs
 
@@ -16,7 +17,33 @@ def made_up_sessions(spark, n=400):
     return spark.createDataFrame(rows, RAW_SCHEMAS[SESSIONS])
 
 
+def made_up_contacts(spark):
+    rows = [("r1", "t1", "s1", None, True, None), ("r2", "t1", "s1", None, True, None), ("r3", "t1", None, None, True, None),
+            ("r4", "t1", "gone", None, True, None)]
+    return spark.createDataFrame(rows, "request_id string, therapist_id string, session_id string, request_date date, "
+                                       "converted boolean, loaded_at timestamp")
+
+
 def test_many_small_files_share_a_batch(spark, tmp_path):
     made_up_sessions(spark).repartition(12).write.parquet(f"{tmp_path}/in")
     jobs.sessions_weekly_with_cutoff(spark, f"{tmp_path}/in", f"{tmp_path}/out", f"{tmp_path}/checkpoint")
     assert len([f for f in Path(f"{tmp_path}/checkpoint/weeks/commits").iterdir() if f.name.isdigit()]) == 1
+
+
+def test_model_features_are_computed_once(spark):
+    """Fitting, evaluation and scoring read stored features."""
+    reads = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    signups = spark.createDataFrame(
+        [(f"t{i}", date(2024, 1, 1), "organic" if i % 3 else "social", "CA", i % 2 == 0, i % 5 < 3) for i in range(60)],
+        "therapist_id string, signup_date date, referral_source string, state string, insurance_accepted boolean, active_6m boolean")
+    contacts = made_up_contacts(spark)
+    scores, _, _ = models.retention_classifier(signups.mapInArrow(count, signups.schema), made_up_sessions(spark), contacts)
+    assert scores.count() == 60
+    once = reads.value
+    assert scores.where("p_active between 0 and 1").count() == 60 and reads.value == once
