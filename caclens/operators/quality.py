@@ -59,6 +59,16 @@ def union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
+def deal_by_id(df: DataFrame, column: str) -> DataFrame:
+    """Rows dealt over the session's shuffle partitions by a nearly unique id, for a grouping or join on it.
+
+    Without this each task that reads a file would first hold all of the file's
+    ids in memory, though hardly any repeats, and small partitions would be
+    merged into few large ones.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), column)
+
+
 def duplicate_values(df: DataFrame, column: str) -> DataFrame:
     """Non-NULL values of a column held by more than one row, with their row counts."""
     return (df.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("value"))

@@ -5,8 +5,9 @@ from __future__ import annotations
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
+import pytest
 
-from caclens.operators import models
+from caclens.operators import funnel, models
 from caclens.schemas import RAW_SCHEMAS, SESSIONS
 from caclens.streaming import jobs
 
@@ -30,6 +31,21 @@ def test_many_small_files_share_a_batch(spark, tmp_path):
     assert len([f for f in Path(f"{tmp_path}/checkpoint/weeks/commits").iterdir() if f.name.isdigit()]) == 1
 
 
+@pytest.mark.parametrize("job", [
+    lambda s, c: funnel.requests_per_session_histogram(s, c),
+], ids=["histogram"])
+def test_session_ids_are_dealt_before_they_are_grouped(spark, capsys, job):
+    """No task may hold the ids of a whole file."""
+    job(made_up_sessions(spark), made_up_contacts(spark)).explain()
+    assert "REPARTITION_BY_NUM" in capsys.readouterr().out
+
+
+def test_requests_are_counted_per_known_session(spark):
+    sessions = made_up_sessions(spark, 5)
+    found = funnel.requests_per_session_histogram(sessions.unionByName(sessions), made_up_contacts(spark))
+    assert {tuple(r) for r in found.collect()} == {(0, 4), (2, 1)}
+
+
 def test_model_features_are_computed_once(spark):
     """Fitting, evaluation and scoring read stored features."""
     reads = spark.sparkContext.accumulator(0)
