@@ -70,9 +70,9 @@ def deal_by_id(df: DataFrame, column: str) -> DataFrame:
 
 
 def duplicate_values(df: DataFrame, column: str) -> DataFrame:
-    """Non-NULL values of a column held by more than one row, with their row counts."""
-    return (df.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("value"))
-            .agg(F.count(F.lit(1)).alias("n_rows")).where(F.col("n_rows") > 1))
+    """Non-NULL values of an id column held by more than one row, with their row counts."""
+    ids = df.select(F.col(column).alias("value")).where("value is not null")
+    return deal_by_id(ids, "value").groupBy("value").agg(F.count(F.lit(1)).alias("n_rows")).where(F.col("n_rows") > 1)
 
 
 def unaccepted_values(df: DataFrame, column: str, accepted=CHANNELS) -> DataFrame:
@@ -85,13 +85,13 @@ def unaccepted_values(df: DataFrame, column: str, accepted=CHANNELS) -> DataFram
 def missing_keys(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
     """Non-NULL child key values with no equal parent key, and the child rows holding each.
 
-    Both sides are reduced to one row per key before the anti join, so a
-    key that holds a third of the child rows costs one row here.
+    The child is reduced to one row per key before the anti join, so a key
+    that holds a third of its rows costs one row here.
     """
     keys = (child.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("key"))
             .agg(F.count(F.lit(1)).alias("n_rows")))
-    parents = parent.select(F.col(parent_column).alias("key")).where(F.col("key").isNotNull()).distinct()
-    return keys.join(parents, "key", "left_anti")
+    parents = parent.select(F.col(parent_column).alias("key")).where(F.col("key").isNotNull())
+    return keys.join(deal_by_id(parents, "key"), "key", "left_anti")
 
 
 #: Parts into which the rows of one key are dealt before they meet a list of keys.
