@@ -33,9 +33,10 @@ def test_many_small_files_share_a_batch(spark, tmp_path):
 
 @pytest.mark.parametrize("job", [
     lambda s, c: funnel.requests_per_session_histogram(s, c),
+    lambda s, c: funnel.funnel_dropped_requests(s, c),
     lambda s, c: quality.missing_keys(c, "session_id", s, "session_id"),
     lambda s, c: quality.duplicate_values(s, "session_id"),
-], ids=["histogram", "relationships", "unique"])
+], ids=["histogram", "dropped", "relationships", "unique"])
 def test_session_ids_are_dealt_before_they_are_grouped(spark, capsys, job):
     """No task may hold the ids of a whole file."""
     job(made_up_sessions(spark), made_up_contacts(spark)).explain()
