@@ -114,9 +114,10 @@ def sessions_partitioned_folder(spark: SparkSession, source_dir: str) -> str:
 
 def store_sessions_by_month(sessions: DataFrame, path: str) -> None:
     """Write sessions partitioned by session month, replacing only the months present."""
-    # No repartition by month: a busy month would land in one task.  Each
-    # task writes the months it holds, and maxRecordsPerFile caps file size.
+    # A task sorts its rows by month, so they are dealt in even ranges first: a large
+    # file is sorted by many tasks, and a busy month is split by session_id.
     (sessions.withColumn("session_month", month_start("session_date"))
+     .repartitionByRange("session_month", "session_id")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .option("maxRecordsPerFile", 5_000_000)
      .partitionBy("session_month").parquet(path))

@@ -6,8 +6,10 @@ from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from caclens.operators import funnel, models, quality
+from caclens.plans import storage
 from caclens.schemas import RAW_SCHEMAS, SESSIONS
 from caclens.streaming import jobs
 
@@ -49,6 +51,18 @@ def test_requests_are_counted_per_known_session(spark):
     assert {tuple(r) for r in found.collect()} == {(0, 4), (2, 1)}
 
 
+def test_months_are_written_by_several_tasks(spark, tmp_path):
+    """One large file's rows are split, a single busy month's too, and all of them stored."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        busy = made_up_sessions(spark).withColumn("session_date", F.lit(date(2024, 2, 3))).coalesce(1)
+        storage.store_sessions_by_month(busy, f"{tmp_path}/months")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(list(Path(f"{tmp_path}/months/session_month=2024-02-01").glob("*.parquet"))) > 1
+    assert spark.read.parquet(f"{tmp_path}/months").count() == 400
+
+
 def test_model_features_are_computed_once(spark):
     """Fitting, evaluation and scoring read stored features."""
     reads = spark.sparkContext.accumulator(0)
