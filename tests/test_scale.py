@@ -80,3 +80,19 @@ def test_model_features_are_computed_once(spark):
     assert scores.count() == 60
     once = reads.value
     assert scores.where("p_active between 0 and 1").count() == 60 and reads.value == once
+
+
+def test_requests_are_scored_from_stored_features(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    contacts = spark.createDataFrame(
+        [(f"r{i}", f"s{i}", date(2024, 4, 1 + i % 9), i % 3 == 0) for i in range(90)],
+        "request_id string, session_id string, request_date date, converted boolean")
+    scores, _, _ = models.contact_conversion_model(made_up_sessions(spark), contacts.mapInArrow(count, contacts.schema))
+    once = reads.value
+    assert scores.where("p_converted between 0 and 1").count() == 90 and reads.value == once
