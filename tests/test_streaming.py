@@ -72,3 +72,20 @@ def test_weeks_close_once_and_late_rows_are_kept(spark, tmp_path):
     assert run() == [("organic", week, 1, 2)]
     assert rows_of(store.read_added("closed_weeks")) == [("organic", week, 1)]
     assert spark.read.parquet(f"{tmp_path}/out/late_rows").count() == 2
+
+
+@pytest.mark.parametrize("job, names", [
+    (jobs.sessions_weekly_with_cutoff, [SESSIONS])], ids=["cutoff"])
+def test_weekly_state_stays_in_few_partitions(spark, tmp_path, job, names):
+    """A session for large tables has many shuffle partitions; a few hundred weekly rows need no state in each."""
+    for name in names:
+        made_up(spark, name).write.parquet(f"{tmp_path}/{name}")
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 30)
+    try:
+        assert job(spark, *(f"{tmp_path}/{name}" for name in names), f"{tmp_path}/out", f"{tmp_path}/checkpoint").count()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "30"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+    (state,) = tmp_path.glob("checkpoint/**/state/0")
+    assert sum(part.name.isdigit() for part in state.iterdir()) == jobs.FEW_GROUPS
