@@ -75,7 +75,7 @@ def test_weeks_close_once_and_late_rows_are_kept(spark, tmp_path):
 
 
 @pytest.mark.parametrize("job, names", [
-    (jobs.sessions_weekly_with_cutoff, [SESSIONS])], ids=["cutoff"])
+    (jobs.sessions_weekly_with_cutoff, [SESSIONS]), (jobs.cac_by_channel_streaming, [SIGNUPS, SPEND])], ids=["cutoff", "cac"])
 def test_weekly_state_stays_in_few_partitions(spark, tmp_path, job, names):
     """A session for large tables has many shuffle partitions; a few hundred weekly rows need no state in each."""
     for name in names:
