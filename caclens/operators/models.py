@@ -96,7 +96,8 @@ def retention_classifier(current_signups: DataFrame, sessions: DataFrame, contac
 
 def conversion_features(sessions: DataFrame, contacts: DataFrame) -> DataFrame:
     """One row per request with a session: channel, page views, lag and weekday."""
-    one_session = (sessions.where(F.col("session_id").isNotNull())
+    # Most sessions have no request; leaving them out first spares grouping them.
+    one_session = (sessions.join(contacts.where(F.col("request_id").isNotNull()), "session_id", "left_semi")
                    .groupBy("session_id")
                    .agg(F.min(F.struct("channel", "page_views", "session_date")).alias("s")))
     # Of a request's deliveries only those with a known session count, so the join comes first.

@@ -96,3 +96,10 @@ def test_requests_are_scored_from_stored_features(spark):
     scores, _, _ = models.contact_conversion_model(made_up_sessions(spark), contacts.mapInArrow(count, contacts.schema))
     once = reads.value
     assert scores.where("p_converted between 0 and 1").count() == 90 and reads.value == once
+
+
+def test_sessions_without_a_request_are_not_grouped(spark, capsys):
+    contacts = spark.createDataFrame([("r1", "s1", date(2024, 4, 1), True)],
+                                     "request_id string, session_id string, request_date date, converted boolean")
+    models.conversion_features(made_up_sessions(spark), contacts).explain()
+    assert "LeftSemi" in capsys.readouterr().out
