@@ -8,9 +8,9 @@ from datetime import date, datetime, timedelta
 import pytest
 
 from caclens.operators import acquisition, current_state, funnel
-from caclens.schemas import CONTACTS, RAW_SCHEMAS, SESSIONS, SIGNUPS, SPEND
+from caclens.schemas import CONTACTS, RAW_SCHEMAS, SESSIONS, SIGNUPS, SPEND, TOUCHES
 from caclens.sources.tables import TableStore
-from caclens.streaming import jobs
+from caclens.streaming import attribution, jobs
 
 START = date(2024, 1, 1)
 CHANNELS = ["organic", "referral", None]
@@ -28,7 +28,8 @@ def made_up(spark, name, n=60):
         rows.append({SESSIONS: (session, f"t{i % 9}", draw.choice([day, None]), channel, i, landed),
                      CONTACTS: (f"r{i % 40}", f"t{i % 9}", session, draw.choice([day, None]), flag, landed),
                      SIGNUPS: (f"t{i % 25}", day, channel, "CA", flag, draw.choice([True, None]), landed),
-                     SPEND: (f"p{i}", channel, day, None, "brand", landed)}[name])
+                     SPEND: (f"p{i}", channel, day, None, "brand", landed),
+                     TOUCHES: (i, i % 20, f"t{i % 30}", channel, "brand", landed, landed)}[name])
     table = spark.createDataFrame(rows + rows[:5], RAW_SCHEMAS[name])
     return table.withColumn("spend_usd", (table.loaded_at.cast("long") % 977 / 7).cast("decimal(12,2)")) if name == SPEND else table
 
@@ -89,3 +90,20 @@ def test_weekly_state_stays_in_few_partitions(spark, tmp_path, job, names):
         spark.conf.set("spark.sql.shuffle.partitions", usual)
     (state,) = tmp_path.glob("checkpoint/**/state/0")
     assert sum(part.name.isdigit() for part in state.iterdir()) == jobs.FEW_GROUPS
+
+
+@pytest.mark.parametrize("job, names", [
+    (attribution.signup_attribution_streaming, [TOUCHES, SIGNUPS]),
+], ids=["attribution"])
+def test_state_of_ids_does_not_follow_the_shuffle_partitions(spark, tmp_path, monkeypatch, job, names):
+    """Every partition of a state costs time in every batch, and only the latest state is held in memory."""
+    for name in names:
+        made_up(spark, name).write.parquet(f"{tmp_path}/{name}")
+    monkeypatch.setattr(jobs, "STATE_PARTITIONS", 3)
+    key = "spark.sql.streaming.maxBatchesToRetainInMemory"
+    before = spark.conf.get("spark.sql.shuffle.partitions"), spark.conf.get(key)
+    assert int(before[0]) > 3
+    assert job(spark, *(f"{tmp_path}/{name}" for name in names), f"{tmp_path}/out", f"{tmp_path}/checkpoint").count()
+    assert (spark.conf.get("spark.sql.shuffle.partitions"), spark.conf.get(key)) == before
+    (state,) = tmp_path.glob("checkpoint/**/state/0")
+    assert sum(part.name.isdigit() for part in state.iterdir()) == 3
