@@ -94,8 +94,8 @@ def test_weekly_state_stays_in_few_partitions(spark, tmp_path, job, names):
 
 @pytest.mark.parametrize("job, names", [
     (attribution.signup_attribution_streaming, [TOUCHES, SIGNUPS]),
-    (jobs.contacts_stream_dedup, [CONTACTS]),
-], ids=["attribution", "dedup"])
+    (jobs.contacts_stream_dedup, [CONTACTS]), (jobs.signups_stream_upsert, [SIGNUPS]),
+], ids=["attribution", "dedup", "upsert"])
 def test_state_of_ids_does_not_follow_the_shuffle_partitions(spark, tmp_path, monkeypatch, job, names):
     """Every partition of a state costs time in every batch, and only the latest state is held in memory."""
     for name in names:
