@@ -108,3 +108,14 @@ def test_state_of_ids_does_not_follow_the_shuffle_partitions(spark, tmp_path, mo
     assert (spark.conf.get("spark.sql.shuffle.partitions"), spark.conf.get(key)) == before
     (state,) = tmp_path.glob("checkpoint/**/state/0")
     assert sum(part.name.isdigit() for part in state.iterdir()) == 3
+
+
+@pytest.mark.parametrize("job, name", [(jobs.contacts_stream_dedup, CONTACTS)], ids=["dedup"])
+def test_state_of_ids_is_kept_on_disk(spark, tmp_path, job, name):
+    """A row for every id ever seen outgrows the executors' memory; the session's own settings stay as they were."""
+    made_up(spark, name).write.parquet(f"{tmp_path}/{name}")
+    before = [spark.conf.get(key, None) for key in jobs.STATE_ON_DISK]
+    assert job(spark, f"{tmp_path}/{name}", f"{tmp_path}/out", f"{tmp_path}/checkpoint").count()
+    assert [spark.conf.get(key, None) for key in jobs.STATE_ON_DISK] == before
+    saved = {file.suffix for file in tmp_path.glob("checkpoint/state/0/*/*") if not file.name.startswith((".", "_"))}
+    assert ".changelog" in saved and ".delta" not in saved
