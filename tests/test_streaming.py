@@ -110,7 +110,8 @@ def test_state_of_ids_does_not_follow_the_shuffle_partitions(spark, tmp_path, mo
     assert sum(part.name.isdigit() for part in state.iterdir()) == 3
 
 
-@pytest.mark.parametrize("job, name", [(jobs.contacts_stream_dedup, CONTACTS)], ids=["dedup"])
+@pytest.mark.parametrize("job, name", [
+    (jobs.contacts_stream_dedup, CONTACTS), (jobs.signups_stream_upsert, SIGNUPS)], ids=["dedup", "upsert"])
 def test_state_of_ids_is_kept_on_disk(spark, tmp_path, job, name):
     """A row for every id ever seen outgrows the executors' memory; the session's own settings stay as they were."""
     made_up(spark, name).write.parquet(f"{tmp_path}/{name}")
