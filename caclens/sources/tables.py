@@ -1,6 +1,6 @@
 """Stored tables that are replaced whole or not at all.
 
-Each run writes its tables as plain Parquet into new folders,
+Each run writes its tables as plain Parquet, packed with zstd, into new folders,
 ``<root>/<table>/<run>``, and marks them as finished once all are written.
 Readers take the last finished folder, so they see the complete previous or
 the complete new contents, and a run that stops midway changes nothing.
@@ -36,7 +36,7 @@ class TableStore:
         run = new_run_id()
         folders = {name: f"{self.root}/{name}/{run}" for name in tables}
         for name, df in tables.items():
-            df.write.parquet(folders[name], partitionBy=partition_by)
+            df.write.parquet(folders[name], partitionBy=partition_by, compression="zstd")
         for folder in folders.values():
             files, path = self._locate(f"{folder}/{FINISHED}")
             files.create(path).close()
